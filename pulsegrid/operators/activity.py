@@ -37,6 +37,9 @@ def parsed_events(messages: DataFrame, zone: str = "UTC") -> DataFrame:
         F.col("j.page.page_id").alias("page_id"),
         F.col("j.page.last_page_id").alias("last_page_id"),
         F.col("j.page").isNotNull().alias("has_page"),
+        F.col("j.page.item").alias("page_item"),
+        F.col("j.page.item_type").alias("page_item_type"),
+        F.col("j.err").isNotNull().alias("has_err"),
         F.col("j.start").isNotNull().alias("is_start"),
         F.col("j.err.error_code").alias("error_code_raw"),
         "ts", "is_object", "reason",
