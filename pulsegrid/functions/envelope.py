@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulsegrid.functions.pagelog import CORRUPT_FIELD, integer_text_to_long
+from pulsegrid.functions.projection import evaluate_once
 
 ENVELOPE_SCHEMA = T.StructType([
     T.StructField("table", T.StringType()),
@@ -57,7 +58,7 @@ def envelope_columns(messages: DataFrame) -> DataFrame:
     """Parsed envelopes: message id, arrival, JSON-object flag and typed envelope fields."""
     e = messages.withColumn("e", parse_envelope(F.col("value")))
     obj = is_json_object(F.col("value"), F.col("e"))
-    return e.select(
+    return evaluate_once(e.select(
         "topic", "partition", "offset", F.col("timestamp").alias("arrival"), "value",
         obj.alias("is_object"),
         F.when(obj, F.col("e.table")).alias("table_name"),
@@ -67,7 +68,7 @@ def envelope_columns(messages: DataFrame) -> DataFrame:
         F.col("e.data").alias("data"),
         F.col("e.old").alias("old"),
         integer_text_to_long(F.col("e.es")).alias("es"),
-        integer_text_to_long(F.col("e.ts")).alias("ts"))
+        integer_text_to_long(F.col("e.ts")).alias("ts")))
 
 
 def has_table() -> Column:

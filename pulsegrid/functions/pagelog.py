@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulsegrid.functions.projection import evaluate_once
+
 _S = T.StringType()
 
 
@@ -85,9 +87,9 @@ def parse_page_log(messages: DataFrame) -> DataFrame:
               .when(F.col("j.common.mid").isNull(), F.lit(MISSING_MID))
               .when(ts_raw.isNull(), F.lit(MISSING_TS))
               .when(F.col("ts").isNull(), F.lit(BAD_TS)))
-    return (df.withColumn("is_object", is_obj)
-              .withColumn("ts", ts)
-              .withColumn("reason", reason))
+    return evaluate_once(df.withColumn("is_object", is_obj)
+                         .withColumn("ts", ts)
+                         .withColumn("reason", reason))
 
 
 def is_session_entry() -> Column:
