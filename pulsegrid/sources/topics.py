@@ -40,7 +40,17 @@ def replay_topic_archive(spark: SparkSession, path: str,
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(stream_glob(path))
+
+
+def stream_glob(path: str) -> str:
+    """A glob matching exactly ``path``, so a single Parquet file can be a stream source.
+
+    The file stream source requires a folder unless its path is a glob; a glob
+    that matches a folder still lists every file below it.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
