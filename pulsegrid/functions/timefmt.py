@@ -46,3 +46,17 @@ def local_day_hour(ts_ms: Column, zone: str = "UTC") -> tuple[Column, Column]:
 
 def local_day(ts_ms: Column, zone: str = "UTC") -> Column:
     return local_day_hour(ts_ms, zone)[0]
+
+
+def _two_digits(c: Column) -> Column:
+    return F.lpad(c.cast("string"), 2, "0")
+
+
+def utc_datetime_text(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of a TIMESTAMP in UTC, fraction dropped, whatever the session zone."""
+    secs = F.unix_seconds(ts)
+    day = F.date_from_unix_date(F.floor(secs / 86_400).cast("int")).cast("string")
+    sod = F.pmod(secs, F.lit(86_400))
+    clock = F.concat_ws(":", _two_digits(F.floor(sod / 3600)), _two_digits(F.floor(F.pmod(sod, 3600) / 60)),
+                        _two_digits(F.pmod(sod, 60)))
+    return F.when(ts.isNotNull(), F.concat_ws(" ", day, clock))
