@@ -50,3 +50,8 @@ def top_pages_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sku_views_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return engagement.sku_views(page_log(spark, base_dir), read_table(spark, base_dir, "sku_info"))
+
+
+def device_identity_graph(spark: SparkSession, base_dir: str) -> DataFrame:
+    from pulsegrid.operators.identity import identity_graph
+    return identity_graph(page_log(spark, base_dir))
