@@ -10,12 +10,18 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: adaptive execution re-plans shuffles at run
 # time (coalescing small partitions, splitting skewed join partitions), and a
 # UTC session zone keeps timestamp rendering independent of the machine.
+# Streaming state lives in RocksDB (off the JVM heap, spilled to local disk)
+# with changelog checkpoints, so a daily dedup over many devices neither
+# fills executor memory nor rewrites whole snapshots every micro-batch.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
