@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 import pytest
 
 from helpers import assert_same, duck
@@ -98,10 +99,9 @@ def test_dau_stream_reports_counts_per_batch(spark, data_root, tmp_path):
                    on_batch=lambda df, i: runs.append_batch(df, i, out), available_now=True)
     runs.run_to_end(q)
     counts = dau.batch_dedup_counts(q.recentProgress)
-    entries = activity.entry_event_records(spark, folder).count()
     assert sum(c["entries_after"] for c in counts) == activity.dau_daily_devices(spark, folder).count()
-    # Copies of a message pass the stream as repeats, so the count before is at least the distinct entries.
-    assert sum(c["entries_before"] for c in counts) >= entries
+    # Copies of a message reach the dedup as repeats, so the count before covers every distinct entry.
+    assert sum(c["entries_before"] for c in counts) >= activity.entry_event_records(spark, folder).count()
 
 
 def test_router_restart_equals_batch_routing(spark, data_root, tmp_path):
@@ -119,3 +119,56 @@ def test_router_restart_equals_batch_routing(spark, data_root, tmp_path):
     want = cdc.cdc_route_changes(spark, folder)
     cols = ["kind", "target", "src_partition", "src_offset", "row_pos"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+
+
+class _FailAfterDims(Exception):
+    """Raised by the test to stop a micro-batch between two of its writes."""
+
+
+def test_router_survives_failure_between_sink_writes(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.01")
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    _split_archive(os.path.join(folder, "change_log.parquet"), str(inbox), 4)
+    root = str(tmp_path / "router")
+    calls = []
+
+    def dims_then_fail(batch, batch_id):
+        # Writes the dimension rows of the second batch, then fails before the fact rows.
+        if batch_id == 1 and not calls:
+            calls.append(batch_id)
+            from pulsegrid.functions import envelope as env
+            from pulsegrid.operators import cdc as cdc_ops
+            e = cdc_ops.envelopes(batch)
+            dims = cdc_ops.dim_images(e.where(env.has_table())).where("pk IS NOT NULL").select(
+                F.col("store_key").alias("key"), env.image_json(F.col("image")).alias("value"),
+                F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
+                F.col("row_pos").cast("int").alias("row_pos"), "op_type")
+            runs.append_batch(dims, batch_id, f"{root}/dim_store")
+            raise _FailAfterDims()
+        cdc_stream.route_batch(batch, batch_id, root)
+
+    source = replay_topic_archive(spark, str(inbox), max_files_per_trigger=1)
+    failing = runs.start(source, f"{root}/checkpoint", on_batch=dims_then_fail, available_now=True)
+    with pytest.raises(Exception):
+        runs.run_to_end(failing)
+    runs.run_to_end(cdc_stream.start_router(replay_topic_archive(spark, str(inbox), 1), root, available_now=True))
+    got = cdc_stream.routed_view(spark, root)
+    want = cdc.cdc_route_changes(spark, folder)
+    cols = ["kind", "target", "value", "src_partition", "src_offset", "row_pos"]
+    assert sorted(map(repr, got.select(*cols).collect())) == sorted(map(repr, want.select(*cols).collect()))
+
+
+def test_daily_records_do_not_depend_on_partitioning(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd folder")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = sorted(map(repr, activity.dau_daily_devices(spark, folder).collect()))
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = sorted(map(repr, activity.dau_daily_devices(spark, folder).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
