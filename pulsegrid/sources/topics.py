@@ -83,8 +83,13 @@ def distinct_messages(df: DataFrame, id_columns: list[str] | None = None) -> Dat
     """One row per message id. Copies are identical, so any survivor is the same row.
 
     Project to the columns you need before calling this: the shuffle then
-    carries only those columns.
+    carries only those columns. When the projection holds the message id,
+    copies are equal in every column and a plain ``distinct`` removes them
+    with a hash aggregate; keeping the first of other columns per id would
+    need a sort-based aggregate for text columns.
     """
+    if id_columns is None and all(c in df.columns for c in MESSAGE_ID):
+        return df.distinct()
     return df.dropDuplicates(id_columns or MESSAGE_ID)
 
 
