@@ -18,19 +18,22 @@ from pyspark.sql import functions as F
 
 from pulsegrid.operators.activity import parsed_events
 from pulsegrid.session import checkpoint_dir
-from pulsegrid.sources.topics import MESSAGE_ID, distinct_messages
 
 
 def identity_edges(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(nodes, edges): ``mid:``/``uid:`` nodes of valid messages and one edge per linked pair."""
+    """(nodes, edges): ``mid:``/``uid:`` nodes of valid messages and one edge per linked pair.
+
+    The distinct (mid, uid) pairs are checkpointed once, so the log is parsed
+    a single time for both the edges and the node list.
+    """
+    checkpoint_dir(messages.sparkSession)
     ev = parsed_events(messages).where(F.col("reason").isNull())
-    ev = distinct_messages(ev.select(*MESSAGE_ID, "mid", "uid"))
+    links = ev.select("mid", "uid").distinct().checkpoint()
     mid_node = F.concat(F.lit("mid:"), F.col("mid"))
     uid_node = F.concat(F.lit("uid:"), F.col("uid"))
-    pairs = ev.where(F.col("uid").isNotNull()).select(mid_node.alias("a"), uid_node.alias("b")).distinct()
-    nodes = ev.select(mid_node.alias("node")).unionByName(
-        ev.where(F.col("uid").isNotNull()).select(uid_node.alias("node"))).distinct()
-    edges = pairs.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+    linked = links.where(F.col("uid").isNotNull())
+    nodes = links.select(mid_node.alias("node")).unionByName(linked.select(uid_node.alias("node"))).distinct()
+    edges = linked.select(F.greatest(mid_node, uid_node).alias("hi"), F.least(mid_node, uid_node).alias("lo"))
     return nodes, edges
 
 
