@@ -75,14 +75,14 @@ def has_table() -> Column:
     return F.coalesce(F.length(F.col("table_name")) > 0, F.lit(False))
 
 
-def is_dim_table(table: Column | None = None) -> Column:
-    return (table if table is not None else F.col("table_name")).isin(*DIM_TABLES)
+def is_dim_table(table: Column | None = None, dim_tables: tuple[str, ...] = DIM_TABLES) -> Column:
+    return (table if table is not None else F.col("table_name")).isin(*dim_tables)
 
 
-def branch() -> Column:
+def branch(dim_tables: tuple[str, ...] = DIM_TABLES) -> Column:
     """'dim', 'fact' or 'reject' from the table name alone."""
     return (F.when(~F.col("is_object") | ~has_table(), F.lit("reject"))
-            .when(is_dim_table(), F.lit("dim"))
+            .when(is_dim_table(dim_tables=dim_tables), F.lit("dim"))
             .otherwise(F.lit("fact")))
 
 

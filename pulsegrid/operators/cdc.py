@@ -40,14 +40,14 @@ def ingest(messages: DataFrame) -> DataFrame:
         F.transform("data", lambda x: F.to_json(x)).alias("images"))
 
 
-def dim_fact_split(messages: DataFrame) -> DataFrame:
+def dim_fact_split(messages: DataFrame, dim_tables: tuple[str, ...] = env.DIM_TABLES) -> DataFrame:
     e = envelopes(messages)
-    return e.select("partition", "offset", "table_name", "op_type", env.branch().alias("branch"))
+    return e.select("partition", "offset", "table_name", "op_type", env.branch(dim_tables).alias("branch"))
 
 
-def dml_filter(messages: DataFrame) -> DataFrame:
+def dml_filter(messages: DataFrame, dim_tables: tuple[str, ...] = env.DIM_TABLES) -> DataFrame:
     """Fact envelopes of exactly INSERT, UPDATE or DELETE, with code and topic."""
-    e = envelopes(messages).where(env.branch() == "fact")
+    e = envelopes(messages).where(env.branch(dim_tables) == "fact")
     e = e.withColumn("op_code", env.op_code()).where(F.col("op_code").isNotNull())
     return e.select(
         "partition", "offset", "table_name", "op_type", "op_code",
@@ -74,8 +74,8 @@ def with_pk(images: DataFrame) -> DataFrame:
             .withColumn("store_key", env.store_key(F.col("table_name"), F.col("pk"))))
 
 
-def dim_images(e: DataFrame) -> DataFrame:
-    return with_pk(explode_images(e.where(env.branch() == "dim")))
+def dim_images(e: DataFrame, dim_tables: tuple[str, ...] = env.DIM_TABLES) -> DataFrame:
+    return with_pk(explode_images(e.where(env.branch(dim_tables) == "dim")))
 
 
 def dim_store_keys(messages: DataFrame) -> DataFrame:
@@ -110,9 +110,9 @@ def dim_latest_state_with_deletes(messages: DataFrame) -> DataFrame:
     return out.select("store_key", "table_name", "pk", "value")
 
 
-def fact_rows(e: DataFrame) -> DataFrame:
+def fact_rows(e: DataFrame, dim_tables: tuple[str, ...] = env.DIM_TABLES) -> DataFrame:
     """Images of fact envelopes of exactly INSERT, UPDATE or DELETE, with their topic."""
-    f = e.where(env.branch() == "fact").withColumn("op_code", env.op_code()).where(F.col("op_code").isNotNull())
+    f = e.where(env.branch(dim_tables) == "fact").withColumn("op_code", env.op_code()).where(F.col("op_code").isNotNull())
     x = explode_images(f)
     return x.select(
         env.fact_topic(F.col("table_name"), F.col("op_type"), F.col("op_code")).alias("topic"),
@@ -133,21 +133,21 @@ def store_refresh(store: DataFrame, latest: DataFrame) -> DataFrame:
     return kept.unionByName(new)
 
 
-def route_changes(messages: DataFrame) -> DataFrame:
+def route_changes(messages: DataFrame, dim_tables: tuple[str, ...] = env.DIM_TABLES) -> DataFrame:
     """Both outputs of the router: latest dimension images and routed fact rows."""
     e = envelopes(messages).where(F.col("is_object") & env.has_table())
-    dims = latest_images(dim_images(e)).select(
+    dims = latest_images(dim_images(e, dim_tables)).select(
         F.lit("dim").alias("kind"), F.col("store_key").alias("target"), "value",
         "src_partition", "src_offset", "row_pos")
-    facts = fact_rows(e).select(F.lit("fact").alias("kind"), F.col("topic").alias("target"), "value",
+    facts = fact_rows(e, dim_tables).select(F.lit("fact").alias("kind"), F.col("topic").alias("target"), "value",
                                 "src_partition", "src_offset", "row_pos")
     return dims.unionByName(facts)
 
 
-def rejects(messages: DataFrame) -> DataFrame:
+def rejects(messages: DataFrame, dim_tables: tuple[str, ...] = env.DIM_TABLES) -> DataFrame:
     """Envelopes and dimension images the router cannot use, with a reason."""
     e = envelopes(messages)
-    is_dim = env.is_dim_table()
+    is_dim = env.is_dim_table(dim_tables=dim_tables)
     is_dml = env.op_code().isNotNull()
     pk_missing = F.coalesce(F.size("pk_names"), F.lit(0)) <= 0
     reason = (F.when(~F.col("is_object"), F.lit("malformed_json"))

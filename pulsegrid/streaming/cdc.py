@@ -21,28 +21,29 @@ from pulsegrid.operators import cdc
 from pulsegrid.streaming import runs
 
 
-def route_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+def route_batch(batch: DataFrame, batch_id: int, root: str, dim_tables: tuple[str, ...] = env.DIM_TABLES) -> None:
     """Routes one micro-batch of change messages to store, fact topics and quarantine.
 
     The batch is cached for the three writes, so the source is read once.
     """
     batch.persist()
     e = cdc.envelopes(batch).where(F.col("is_object") & env.has_table())
-    dims = cdc.dim_images(e).where(F.col("pk").isNotNull()).select(
+    dims = cdc.dim_images(e, dim_tables).where(F.col("pk").isNotNull()).select(
         F.col("store_key").alias("key"), env.image_json(F.col("image")).alias("value"),
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
         F.col("row_pos").cast("int").alias("row_pos"), "op_type")
-    facts = cdc.fact_rows(e).select("topic", "value", "src_partition", "src_offset", "row_pos")
+    facts = cdc.fact_rows(e, dim_tables).select("topic", "value", "src_partition", "src_offset", "row_pos")
     runs.append_batch(dims, batch_id, f"{root}/dim_store")
     runs.append_batch(facts, batch_id, f"{root}/fact_topics", ["topic"])
-    runs.append_batch(cdc.rejects(batch), batch_id, f"{root}/rejects")
+    runs.append_batch(cdc.rejects(batch, dim_tables), batch_id, f"{root}/rejects")
     batch.unpersist()
 
 
-def start_router(messages: DataFrame, root: str, available_now: bool = False):
+def start_router(messages: DataFrame, root: str, available_now: bool = False,
+                 dim_tables: tuple[str, ...] = env.DIM_TABLES, trigger_interval: str = runs.DEFAULT_TRIGGER):
     """Starts the router on a change-message stream; state and outputs live under ``root``."""
-    return runs.start(messages, f"{root}/checkpoint",
-                      on_batch=lambda df, i: route_batch(df, i, root), available_now=available_now)
+    return runs.start(messages, f"{root}/checkpoint", on_batch=lambda df, i: route_batch(df, i, root, dim_tables),
+                      available_now=available_now, trigger_interval=trigger_interval)
 
 
 def store_view(spark: SparkSession, root: str) -> DataFrame:
