@@ -68,7 +68,8 @@ def envelope_columns(messages: DataFrame) -> DataFrame:
         F.col("e.data").alias("data"),
         F.col("e.old").alias("old"),
         integer_text_to_long(F.col("e.es")).alias("es"),
-        integer_text_to_long(F.col("e.ts")).alias("ts")))
+        integer_text_to_long(F.col("e.ts")).alias("ts")),
+        ["is_object", "table_name", "op_type", "is_ddl", "pk_names", "data", "old", "es", "ts"])
 
 
 def has_table() -> Column:

@@ -87,9 +87,8 @@ def parse_page_log(messages: DataFrame) -> DataFrame:
               .when(F.col("j.common.mid").isNull(), F.lit(MISSING_MID))
               .when(ts_raw.isNull(), F.lit(MISSING_TS))
               .when(F.col("ts").isNull(), F.lit(BAD_TS)))
-    return evaluate_once(df.withColumn("is_object", is_obj)
-                         .withColumn("ts", ts)
-                         .withColumn("reason", reason))
+    return evaluate_once(df.withColumn("is_object", is_obj).withColumn("ts", ts).withColumn("reason", reason),
+                         ["j", "is_object", "ts", "reason"])
 
 
 def is_session_entry() -> Column:

@@ -13,6 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def evaluate_once(df: DataFrame) -> DataFrame:
-    """The same rows and columns, with every column computed exactly once per row."""
-    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+def evaluate_once(df: DataFrame, computed: list[str]) -> DataFrame:
+    """The same rows and columns, with the ``computed`` columns evaluated exactly once per row.
+
+    Only the computed columns pass through the generator; the other columns
+    stay plain references, so columns nobody reads are still pruned from the
+    scan.
+    """
+    plain = [F.col(f"`{c}`") for c in df.columns if c not in computed]
+    once = F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in computed])))
+    return df.select(*plain, once).select(*df.columns)

@@ -23,7 +23,8 @@ from pulsegrid.sources.topics import distinct_messages
 
 def envelopes(messages: DataFrame) -> DataFrame:
     """One parsed envelope per distinct message."""
-    return env.envelope_columns(distinct_messages(messages))
+    msgs = messages.select("topic", "partition", "offset", "timestamp", "value")
+    return env.envelope_columns(distinct_messages(msgs))
 
 
 def parsed_envelopes_with_copies(messages: DataFrame) -> DataFrame:
