@@ -21,10 +21,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import RobustScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.operators.activity import parsed_events
+from pulsegrid.session import checkpoint_dir
 from pulsegrid.sources.topics import MESSAGE_ID, distinct_messages
 
 DEVICE_DAY_FEATURES = ["messages", "entries", "page_views", "errors", "starts", "active_hours",
@@ -78,14 +79,14 @@ def observed_days(day_features: DataFrame, min_day_share: float = 0.05) -> DataF
     """Per event day: active devices and whether the day is observed.
 
     One row per calendar day, so the day table is bounded by the length of
-    the time span, not by the data volume.
+    the time span, not by the data volume, and the busiest day is found by
+    one window over that small table instead of a second pass over the log.
     """
     daily = (day_features.where(F.col("entries") > 0).groupBy("dt")
              .agg(F.count(F.lit(1)).alias("active_devices")))
-    peak = daily.agg(F.max("active_devices").alias("_peak")).withColumn("_k", F.lit(1))
-    daily = daily.withColumn("_k", F.lit(1)).join(F.broadcast(peak), "_k")
+    peak = F.max("active_devices").over(Window.partitionBy())
     return daily.select("dt", "active_devices",
-                        (F.col("active_devices") >= F.lit(min_day_share) * F.col("_peak")).alias("observed"))
+                        (F.col("active_devices") >= F.lit(min_day_share) * peak).alias("observed"))
 
 
 def _log_features(df: DataFrame, names: list[str]) -> DataFrame:
@@ -105,8 +106,12 @@ def device_return_scores(messages: DataFrame, zone: str = "UTC", min_day_share:
     whose next day is not observed are scored with ``split = "unlabeled"``.
     Labelled rows of a stable hash share of devices are held out from
     training (``split = "holdout"``) to measure accuracy on unseen devices.
+    The device-day rows are checkpointed once in the session's checkpoint
+    folder: the observed days, the next-day labels and the scored rows all
+    read them, and the optimiser passes over them many times.
     """
-    feats = device_day_features(messages, zone).where(F.col("entries") > 0)
+    checkpoint_dir(messages.sparkSession)
+    feats = device_day_features(messages, zone).where(F.col("entries") > 0).checkpoint()
     days = observed_days(feats, min_day_share).where("observed").select("dt")
     next_day_known = F.broadcast(days.select(F.date_sub(F.to_date("dt"), 1).alias("_d")).distinct())
     active_next = feats.select("mid", F.date_format(F.date_sub(F.to_date("dt"), 1), "yyyy-MM-dd").alias("dt"),
@@ -132,28 +137,33 @@ def device_return_scores(messages: DataFrame, zone: str = "UTC", min_day_share:
 
 
 def device_activity_features(messages: DataFrame, zone: str = "UTC") -> DataFrame:
-    """One row per device over the whole span.
-
-    ``hour_entropy`` is the entropy of the device's messages over the 24
-    hours of the day, normalised to [0, 1]: a probe sending on a timer is
-    near 1, a person active in a few hours is low. It is computed from
-    per-(device, hour) counts as ``ln n - sum(c ln c) / n``, two grouped
-    aggregates instead of a per-device sort.
+    """One row per device over the whole span, from one pass over the log.
+
+    Messages are first grouped by device and hour of the day (at most 24
+    rows per device), each group keeping its counts and HyperLogLog sketches
+    of its days and pages; the device rows then sum the counts and merge the
+    sketches. ``hour_entropy`` is the entropy of the device's messages over
+    the 24 hours, normalised to [0, 1]: a probe sending on a timer is near 1,
+    a person active in a few hours is low. It is ``ln n - sum(c ln c) / n``
+    over the per-hour counts ``c``.
     """
     ev = _valid_events(messages, zone)
-    per_hour = ev.groupBy("mid", "hr").agg(F.count(F.lit(1)).alias("c"))
-    entropy = per_hour.groupBy("mid").agg(
-        ((F.log(F.sum("c")) - F.sum(F.col("c") * F.log("c")) / F.sum("c")) / F.log(F.lit(24.0)))
-        .alias("hour_entropy"))
-    per_device = ev.groupBy("mid").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.approx_count_distinct("dt", 0.02).alias("active_days"),
-        F.bit_count(F.bit_or(_hour_bit(F.col("hr")))).cast("long").alias("active_hours"),
-        (F.count(F.when(F.col("is_entry"), 1)) / F.count(F.lit(1))).alias("entry_share"),
-        (F.count(F.when(F.col("has_err"), 1)) / F.count(F.lit(1))).alias("error_share"),
-        (F.approx_count_distinct("page_id", 0.02) / F.count(F.lit(1))).alias("pages_per_message"))
-    return (per_device.join(entropy, "mid")
-            .withColumn("messages_per_day", F.col("messages") / F.greatest(F.col("active_days"), F.lit(1))))
+    per_hour = ev.groupBy("mid", "hr").agg(
+        F.count(F.lit(1)).alias("c"),
+        F.count(F.when(F.col("is_entry"), 1)).alias("entries"),
+        F.count(F.when(F.col("has_err"), 1)).alias("errors"),
+        F.hll_sketch_agg("dt").alias("days"),
+        F.hll_sketch_agg("page_id").alias("pages"))
+    n = F.sum("c")
+    per_device = per_hour.groupBy("mid").agg(
+        n.alias("messages"),
+        F.hll_sketch_estimate(F.hll_union_agg("days")).alias("active_days"),
+        F.count(F.lit(1)).alias("active_hours"),
+        ((F.log(n) - F.sum(F.col("c") * F.log("c")) / n) / F.log(F.lit(24.0))).alias("hour_entropy"),
+        (F.sum("entries") / n).alias("entry_share"),
+        (F.sum("errors") / n).alias("error_share"),
+        (F.hll_sketch_estimate(F.hll_union_agg("pages")) / n).alias("pages_per_message"))
+    return per_device.withColumn("messages_per_day", F.col("messages") / F.greatest(F.col("active_days"), F.lit(1)))
 
 
 def device_anomaly_scores(messages: DataFrame, zone: str = "UTC", threshold: float = 4.0) -> DataFrame:
