@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.pagelog import common_fields, is_session_entry, parse_page_log
+from pulsegrid.functions.sketches import DEFAULT_LG_K, distinct_estimate
 from pulsegrid.functions.timefmt import local_day_hour
 from pulsegrid.sources.topics import distinct_messages
 
@@ -149,10 +150,10 @@ def first_visits_preview(messages: DataFrame, n: int = 100) -> DataFrame:
     return daily_active_records(messages).orderBy("dt", "ts", "mid").limit(n)
 
 
-def approx_active_devices(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_active_devices(messages: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """HyperLogLog estimate of distinct devices with an entry per (dt, ch), one pass."""
     return (entry_events(messages).groupBy("dt", "ch")
-            .agg(F.approx_count_distinct("mid", rsd).cast("double").alias("approx_devices")))
+            .agg(distinct_estimate("mid", lg_k).alias("approx_devices")))
 
 
 def backfill_day_hour(store: DataFrame, prefix: str = DAU_INDEX_PREFIX) -> DataFrame:
