@@ -38,13 +38,17 @@ def build_session(app_name: str = "pulsegrid", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    On a cluster this setting must point at storage every executor can reach.
-    Only when it is unset (local runs, tests) a fresh local folder is taken
-    and registered, so later calls in the same session reuse it.
+    On a cluster this setting must point at storage every executor can reach,
+    so a cluster session without it is refused. Only a local-mode session
+    (one machine, as in tests) that leaves it unset gets a fresh local folder,
+    registered so later calls in the same session reuse it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors; "
+                         "checkpoints and staged outputs of the jobs are written there")
     folder = tempfile.mkdtemp(prefix="pulsegrid-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
