@@ -28,12 +28,13 @@ def valid_messages(messages: DataFrame) -> DataFrame:
 def hot_devices(messages: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Devices whose valid messages are at least ``min_share`` of their day's valid messages.
 
-    Counts are exact. The per-day totals hold one row per day, so the join
-    that divides by them broadcasts a table bounded by the number of days.
+    Counts are exact. The per-day totals are summed from the per-device
+    counts, so the log is read and shuffled once; they hold one row per day,
+    so the join that divides by them broadcasts a table bounded by the
+    number of days.
     """
-    ev = valid_messages(messages)
-    per_device = ev.groupBy("dt", "mid").agg(F.count(F.lit(1)).alias("n"))
-    totals = ev.groupBy("dt").agg(F.count(F.lit(1)).alias("day_total"))
+    per_device = valid_messages(messages).groupBy("dt", "mid").agg(F.count(F.lit(1)).alias("n"))
+    totals = per_device.groupBy("dt").agg(F.sum("n").alias("day_total"))
     j = per_device.join(F.broadcast(totals), "dt")
     return (j.where(F.col("n") >= F.lit(min_share) * F.col("day_total"))
             .select("dt", "mid", F.col("n").cast("double").alias("approx_messages"),
