@@ -128,10 +128,16 @@ def fact_routing(messages: DataFrame) -> DataFrame:
 
 
 def store_refresh(store: DataFrame, latest: DataFrame) -> DataFrame:
-    """The key-value store after upserting the latest images: whole values replace."""
-    new = latest.select(F.col("store_key").alias("key"), "value")
-    kept = store.select("key", "value").join(new.select("key"), "key", "left_anti")
-    return kept.unionByName(new)
+    """The key-value store after upserting the latest images: whole values replace.
+
+    Stored and new rows are unioned with a source rank and grouped by key, so
+    the change feed behind ``latest`` is evaluated once and each key (unique on
+    either side) meets at most two rows in one shuffle.
+    """
+    new = latest.select(F.col("store_key").alias("key"), "value", F.lit(1).alias("_src"))
+    both = store.select("key", "value", F.lit(0).alias("_src")).unionByName(new)
+    merged = both.groupBy("key").agg(F.max(F.struct("_src", "value")).alias("_w"))
+    return merged.select("key", F.col("_w.value").alias("value"))
 
 
 def route_changes(messages: DataFrame, dim_tables: tuple[str, ...] = env.DIM_TABLES) -> DataFrame:

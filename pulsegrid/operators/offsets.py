@@ -54,19 +54,22 @@ def offset_ranges(messages: DataFrame, group_id: str) -> DataFrame:
 def consumer_lag(commits: DataFrame, topic_messages: DataFrame) -> DataFrame:
     """Committed position, partition end, lag and pending messages per group partition.
 
-    ``topic_messages`` holds ``topic, partition, offset`` of every topic whose
-    groups are measured.
+    ``commits`` holds the commit history of the measured topics and
+    ``topic_messages`` the ``topic, partition, offset`` of their messages. The
+    latest positions hold one row per group and topic partition, so they are
+    broadcast to the distinct offsets; each offset meets the positions of its
+    partition and one grouped pass, combined map-side, gives both the end of
+    the partition and the pending count. A partition without messages keeps
+    its row with a null end.
     """
     latest = latest_commits(commits).select(
         "topic", "group_id", "partition", F.col("next_offset").alias("committed"))
     offsets = topic_messages.select("topic", "partition", "offset").distinct()
-    ends = offsets.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    pending = (offsets.join(F.broadcast(latest), ["topic", "partition"], "inner")
-               .where(F.col("offset") >= F.col("committed"))
-               .groupBy("topic", "group_id", "partition").agg(F.count(F.lit(1)).alias("pending")))
-    measured = latest.join(topic_messages.select("topic").distinct(), "topic", "left_semi")
-    return (measured.join(ends, ["topic", "partition"], "left")
-            .join(pending, ["topic", "group_id", "partition"], "left")
+    per_group = (offsets.join(F.broadcast(latest), ["topic", "partition"], "inner")
+                 .groupBy("topic", "group_id", "partition")
+                 .agg((F.max("offset") + 1).alias("end_offset"),
+                      F.count(F.when(F.col("offset") >= F.col("committed"), 1)).alias("pending")))
+    return (latest.join(per_group, ["topic", "group_id", "partition"], "left")
             .select("topic", "group_id", "partition", "committed", "end_offset",
                     (F.col("end_offset") - F.col("committed")).alias("lag"),
                     F.coalesce("pending", F.lit(0)).cast("bigint").alias("pending")))
