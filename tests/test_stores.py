@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from helpers import assert_same, duck
-from pulsegrid.operators import stores
+from pulsegrid.operators import cdc as cdc_ops, stores
 from pulsegrid.plans import activity, stores as store_jobs, stores_sql
+from pulsegrid.plans.cdc import change_log
+from pulsegrid.sources.tables import read_table
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -110,3 +112,35 @@ def test_snapshot_envelopes_hold_at_most_max_rows_in_key_order(spark, folder):
         ids = [r["id"] for r in json.loads(e.value)["data"]]
         assert 0 < len(ids) == e.row_count <= 7
         assert ids == sorted(ids)
+
+
+def _bucket_files(path):
+    out = {}
+    for entry in sorted(os.listdir(path)):
+        if entry.startswith(stores.STORE_BUCKET + "="):
+            folder = os.path.join(path, entry)
+            out[entry] = sorted((f, os.path.getmtime(os.path.join(folder, f))) for f in os.listdir(folder))
+    return out
+
+
+def test_store_folder_refresh_rewrites_only_touched_buckets(spark, folder, tmp_path):
+    path = str(tmp_path / "dim_store")
+    store = read_table(spark, folder, "dim_store")
+    stores.write_dim_store(store, path, buckets=256)
+    before = _bucket_files(path)
+    latest = cdc_ops.dim_latest_state(change_log(spark, folder))
+    touched = stores.refresh_dim_store_folder(path, latest, buckets=256)
+    after = _bucket_files(path)
+    assert touched, "the change feed writes dimension keys"
+    untouched = [e for e in before if int(e.split("=", 1)[1]) not in touched]
+    assert untouched, "some stored buckets receive no keys"
+    for entry, files in before.items():
+        bucket = int(entry.split("=", 1)[1])
+        if bucket not in touched:
+            assert after.get(entry) == files, entry
+    want = sorted(tuple(r) for r in cdc_ops.store_refresh(store, latest).collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(path).select("key", "value").collect())
+    assert got == want
+    stores.refresh_dim_store_folder(path, latest, buckets=256)
+    again = sorted(tuple(r) for r in spark.read.parquet(path).select("key", "value").collect())
+    assert again == want
