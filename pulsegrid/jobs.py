@@ -52,7 +52,7 @@ def route_stream(args, spark) -> None:
 
 def daily_devices(args, spark) -> None:
     records = activity.daily_active_records(read_topic_archive(spark, args.log), args.zone)
-    stores.write_indexes(activity.with_index_routing(records), args.out)
+    stores.merge_into_index_folder(args.out, activity.with_index_routing(records))
 
 
 def dau_stream(args, spark) -> None:

@@ -10,6 +10,7 @@ import pytest
 
 from helpers import assert_same, duck
 from pulsegrid.operators import cdc as cdc_ops, stores
+from pulsegrid.operators.activity import with_index_routing
 from pulsegrid.plans import activity, stores as store_jobs, stores_sql
 from pulsegrid.plans.cdc import change_log
 from pulsegrid.sources.tables import read_table
@@ -144,3 +145,59 @@ def test_store_folder_refresh_rewrites_only_touched_buckets(spark, folder, tmp_p
     stores.refresh_dim_store_folder(path, latest, buckets=256)
     again = sorted(tuple(r) for r in spark.read.parquet(path).select("key", "value").collect())
     assert again == want
+
+
+def _index_files(path):
+    out = {}
+    for entry in sorted(os.listdir(path)):
+        if entry.startswith("index_name="):
+            folder = os.path.join(path, entry)
+            out[entry[len("index_name="):]] = sorted(
+                (f, os.path.getmtime(os.path.join(folder, f))) for f in os.listdir(folder))
+    return out
+
+
+def _store_rows(spark, path):
+    return sorted((tuple(r) for r in spark.read.parquet(path).select(*stores.STORE_COLUMNS).collect()), key=repr)
+
+
+def test_index_folder_merge_rewrites_only_receiving_indexes(spark, folder, tmp_path):
+    path = str(tmp_path / "dau_store")
+    store = read_table(spark, folder, "dau_store")
+    stores.write_indexes(store.select(*stores.STORE_COLUMNS), path)
+    before = _index_files(path)
+    new = with_index_routing(activity.dau_daily_devices(spark, folder))
+    touched = stores.merge_into_index_folder(path, new)
+    after = _index_files(path)
+    assert set(touched) == {r.index_name for r in new.select("index_name").distinct().collect()}
+    untouched = [i for i in before if i not in touched]
+    assert untouched, "some stored indexes receive no documents"
+    for index in untouched:
+        assert after[index] == before[index], index
+    want = sorted((tuple(r) for r in stores.upsert_documents(store, new).select(*stores.STORE_COLUMNS).collect()),
+                  key=repr)
+    assert _store_rows(spark, path) == want
+    assert stores.merge_into_index_folder(path, new) == touched
+    assert _store_rows(spark, path) == want
+    settled = _index_files(path)
+    assert stores.merge_into_index_folder(path, new.limit(0)) == []
+    assert _index_files(path) == settled
+
+
+def test_index_folder_backfill_rewrites_only_repaired_indexes(spark, folder, tmp_path):
+    path = str(tmp_path / "dau_store")
+    store = read_table(spark, folder, "dau_store").select(*stores.STORE_COLUMNS)
+    stores.write_indexes(store, path)
+    before = _index_files(path)
+    broken = {r.index_name for r in store.where("dt IS NULL OR hr IS NULL").select("index_name").distinct().collect()}
+    touched = stores.backfill_index_folder(spark, path)
+    assert set(touched) == broken
+    after = _index_files(path)
+    for index in before:
+        if index not in broken:
+            assert after[index] == before[index], index
+    want = sorted((tuple(r) for r in activity.dau_store_backfill_day_hour(spark, folder)
+                   .select(*stores.STORE_COLUMNS).collect()), key=repr)
+    assert _store_rows(spark, path) == want
+    assert stores.backfill_index_folder(spark, path) == sorted(
+        {r.index_name for r in spark.read.parquet(path).where("dt IS NULL OR hr IS NULL").collect()})
