@@ -4,6 +4,8 @@
         [--dim-tables user_info,sku_info,base_province]
     python -m pulsegrid.jobs route-stream --changes <archive or folder> --root <folder> [--once]
     python -m pulsegrid.jobs dau --log <archive> --out <folder> [--zone UTC]
+    python -m pulsegrid.jobs ingest --log <archive> --events <folder> --rejects <folder> --audit <folder> \
+        [--group dau_app] [--zone UTC]
     python -m pulsegrid.jobs dau-stream --log <archive or folder> --root <folder> [--bounded "25 hours"] [--once]
     python -m pulsegrid.jobs bootstrap --tables <data folder> --out <folder> [--max-rows 1000]
 
@@ -20,7 +22,8 @@ import argparse
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.envelope import DIM_TABLES
-from pulsegrid.operators import activity, cdc, stores
+from pulsegrid.functions.timefmt import local_day_hour
+from pulsegrid.operators import activity, cdc, offsets, stores
 from pulsegrid.session import build_session
 from pulsegrid.sinks.topics import write_topic_folders
 from pulsegrid.sources.tables import read_table
@@ -55,6 +58,23 @@ def daily_devices(args, spark) -> None:
     stores.merge_into_index_folder(args.out, activity.with_index_routing(records))
 
 
+def ingest(args, spark) -> None:
+    """Page-log archive to typed events by event day, rejects to quarantine, then the offset audit.
+
+    Events go to one folder per event day, rejects keep the raw message and
+    its reason, and the batch's offset ranges (taken before any filtering)
+    are appended to the audit folder only after both outputs are written, so
+    an audited range is always one whose events and rejects are stored.
+    Outputs are appended: a replayed batch adds its rows again, and readers
+    count each ``(partition, offset)`` once.
+    """
+    messages = read_topic_archive(spark, args.log)
+    dt, _ = local_day_hour(F.col("ts"), args.zone)
+    activity.ingest_events(messages).withColumn("dt", dt).write.mode("append").partitionBy("dt").parquet(args.events)
+    activity.rejects(messages).write.mode("append").parquet(args.rejects)
+    offsets.offset_ranges(messages, args.group).write.mode("append").parquet(args.audit)
+
+
 def dau_stream(args, spark) -> None:
     job = dau.DauStreamJob(spark, replay_topic_archive(spark, args.log), args.root, args.bounded)
     for q in job.start(available_now=args.once):
@@ -89,6 +109,14 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", required=True)
     p.add_argument("--zone", default="UTC")
     p.set_defaults(run=daily_devices)
+    p = sub.add_parser("ingest")
+    p.add_argument("--log", required=True)
+    p.add_argument("--events", required=True)
+    p.add_argument("--rejects", required=True)
+    p.add_argument("--audit", required=True)
+    p.add_argument("--group", default="dau_app")
+    p.add_argument("--zone", default="UTC")
+    p.set_defaults(run=ingest)
     p = sub.add_parser("dau-stream")
     p.add_argument("--log", required=True)
     p.add_argument("--root", required=True)

@@ -6,7 +6,7 @@ import os
 import pyarrow.parquet as pq
 
 from pulsegrid import jobs
-from pulsegrid.plans import activity, cdc
+from pulsegrid.plans import activity, cdc, offsets
 
 
 def test_route_job_writes_store_and_fact_topics(spark, data_root, tmp_path):
@@ -37,3 +37,22 @@ def test_dau_job_writes_one_folder_per_index(spark, data_root, tmp_path):
     jobs.daily_devices(args, spark)
     days = {r.dt for r in activity.dau_daily_devices(spark, folder).select("dt").distinct().collect()}
     assert {d for d in os.listdir(args.out) if d.startswith("index_name=")} == {f"index_name=dau_info{d}" for d in days}
+
+
+def test_ingest_job_writes_events_by_day_rejects_and_audit(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "odd")
+    args = argparse.Namespace(log=os.path.join(folder, "page_log.parquet"), events=str(tmp_path / "events"),
+                              rejects=str(tmp_path / "rejects"), audit=str(tmp_path / "audit"),
+                              group="dau_app", zone="UTC")
+    jobs.ingest(args, spark)
+    events = spark.read.parquet(args.events)
+    assert events.count() == activity.page_log_ingest(spark, folder).count()
+    days = {r.dt for r in events.select("dt").distinct().collect()}
+    assert {d for d in os.listdir(args.events) if d.startswith("dt=")} == {f"dt={d}" for d in days}
+    rejects = spark.read.parquet(args.rejects)
+    assert rejects.count() == activity.page_log_rejects(spark, folder).count()
+    assert rejects.where("reason IS NULL OR value IS NULL AND reason != 'malformed_json'").count() == 0
+    want = sorted(tuple(r) for r in offsets.offset_range_audit(spark, folder).where("group_id = 'dau_app'").collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(args.audit)
+                 .select("topic", "group_id", "partition", "from_offset", "until_offset", "messages").collect())
+    assert got == want
