@@ -7,7 +7,8 @@
     python -m pulsegrid.jobs ingest --log <archive> --events <folder> --rejects <folder> --audit <folder> \
         [--group dau_app] [--zone UTC]
     python -m pulsegrid.jobs dau-stream --log <archive or folder> --root <folder> [--bounded "25 hours"] [--once]
-    python -m pulsegrid.jobs bootstrap --tables <data folder> --out <folder> [--max-rows 1000]
+    python -m pulsegrid.jobs bootstrap (--tables <data folder> | --jdbc-url <url> [--jdbc-driver <class>]
+        [--jdbc-user <name>] [--jdbc-password-env <variable>] [--ranges 8]) --out <folder> [--max-rows 1000]
 
 Batch jobs write Parquet (documents by index, dimension images by key, fact
 rows by topic). Streaming jobs keep their checkpoints under ``--root`` and run
@@ -18,6 +19,7 @@ present and stop.
 from __future__ import annotations
 
 import argparse
+import os
 
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from pulsegrid.functions.timefmt import local_day_hour
 from pulsegrid.operators import activity, cdc, offsets, stores
 from pulsegrid.session import build_session
 from pulsegrid.sinks.topics import write_topic_folders
+from pulsegrid.sources.database import read_table_in_ranges
 from pulsegrid.sources.tables import read_table
 from pulsegrid.sources.topics import read_topic_archive, replay_topic_archive
 from pulsegrid.streaming import cdc as cdc_stream
@@ -81,10 +84,21 @@ def dau_stream(args, spark) -> None:
         runs.run_to_end(q)
 
 
+def _dimension_table(args, spark, name: str):
+    """A dimension table from the database in parallel key ranges, or from the Parquet folder."""
+    if args.jdbc_url:
+        props = {k: v for k, v in (("driver", args.jdbc_driver), ("user", args.jdbc_user),
+                                   ("password", os.environ.get(args.jdbc_password_env or "", None)))
+                 if v}
+        return read_table_in_ranges(spark, args.jdbc_url, name, "id", args.ranges, props)
+    return read_table(spark, args.tables, name)
+
+
 def bootstrap(args, spark) -> None:
+    """Dimension tables to INSERT change envelopes on the change topic, valid input for ``route``."""
     out = None
     for name in _tables(args.dim_tables):
-        part = stores.snapshot_envelopes(read_table(spark, args.tables, name), name, args.max_rows)
+        part = stores.snapshot_envelopes(_dimension_table(args, spark, name), name, args.max_rows)
         out = part if out is None else out.unionByName(part)
     write_topic_folders(out.select("topic", F.lit(None).cast("string").alias("key"), "value"), args.out)
 
@@ -124,7 +138,13 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--once", action="store_true")
     p.set_defaults(run=dau_stream)
     p = sub.add_parser("bootstrap")
-    p.add_argument("--tables", required=True)
+    src = p.add_mutually_exclusive_group(required=True)
+    src.add_argument("--tables")
+    src.add_argument("--jdbc-url")
+    p.add_argument("--jdbc-driver", default=None)
+    p.add_argument("--jdbc-user", default=None)
+    p.add_argument("--jdbc-password-env", default=None)
+    p.add_argument("--ranges", type=int, default=8)
     p.add_argument("--out", required=True)
     p.add_argument("--dim-tables", default=",".join(DIM_TABLES))
     p.add_argument("--max-rows", type=int, default=1000)
