@@ -69,13 +69,16 @@ def ingest(args, spark) -> None:
     are appended to the audit folder only after both outputs are written, so
     an audited range is always one whose events and rejects are stored.
     Outputs are appended: a replayed batch adds its rows again, and readers
-    count each ``(partition, offset)`` once.
+    count each ``(partition, offset)`` once. The parsed messages are
+    persisted so both outputs come from one parse of the log.
     """
     messages = read_topic_archive(spark, args.log)
+    parsed = activity.parsed_events(messages).persist()
     dt, _ = local_day_hour(F.col("ts"), args.zone)
-    activity.ingest_events(messages).withColumn("dt", dt).write.mode("append").partitionBy("dt").parquet(args.events)
-    activity.rejects(messages).write.mode("append").parquet(args.rejects)
+    activity.events_of(parsed).withColumn("dt", dt).write.mode("append").partitionBy("dt").parquet(args.events)
+    activity.rejects_of(parsed).write.mode("append").parquet(args.rejects)
     offsets.offset_ranges(messages, args.group).write.mode("append").parquet(args.audit)
+    parsed.unpersist()
 
 
 def dau_stream(args, spark) -> None:

@@ -50,7 +50,12 @@ def parsed_events(messages: DataFrame, zone: str = "UTC") -> DataFrame:
 
 def ingest_events(messages: DataFrame) -> DataFrame:
     """Valid page-log messages as typed events, one row per message."""
-    ev = parsed_events(messages).where(F.col("reason").isNull())
+    return events_of(parsed_events(messages))
+
+
+def events_of(parsed: DataFrame) -> DataFrame:
+    """The typed events among already parsed messages, one row per message."""
+    ev = parsed.where(F.col("reason").isNull())
     ev = ev.select("topic", "partition", "offset", "arrival", "mid", "uid", "ar", "ch", "vc",
                    "page_id", "last_page_id", "has_page", "is_start",
                    F.col("error_code_raw").try_cast("bigint").alias("error_code"), "ts")
@@ -59,7 +64,12 @@ def ingest_events(messages: DataFrame) -> DataFrame:
 
 def rejects(messages: DataFrame) -> DataFrame:
     """Messages that cannot become events, with the first reason that applies."""
-    r = parsed_events(messages).where(F.col("reason").isNotNull())
+    return rejects_of(parsed_events(messages))
+
+
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    """The rejected messages among already parsed messages, with their reason and text."""
+    r = parsed.where(F.col("reason").isNotNull())
     r = r.select("topic", "partition", "offset", "reason", "value", "arrival")
     return distinct_messages(r).drop("topic")
 
