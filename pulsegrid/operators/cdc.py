@@ -97,9 +97,13 @@ def latest_images(images: DataFrame) -> DataFrame:
         F.col("_last.row_pos").cast("int").alias("row_pos"))
 
 
-def dim_latest_state(messages: DataFrame) -> DataFrame:
-    """Last image per dimension key over every operation type (a delete stores its image)."""
-    out = latest_images(dim_images(parsed_envelopes_with_copies(messages)))
+def dim_latest_state(messages: DataFrame, dim_tables: tuple[str, ...] = env.DIM_TABLES) -> DataFrame:
+    """Last image per dimension key over every operation type (a delete stores its image).
+
+    ``dim_tables`` narrows the tables reduced, so a caller that needs one
+    dimension shuffles only that table's images.
+    """
+    out = latest_images(dim_images(parsed_envelopes_with_copies(messages), dim_tables))
     return out.select("table_name", "pk", "store_key", "op_type", "value",
                       "src_partition", "src_offset", "row_pos")
 
