@@ -39,20 +39,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     On a cluster this setting must point at storage every executor can reach,
-    so a cluster session without it is refused. Only a local-mode session
-    (one machine, as in tests) that leaves it unset gets a fresh local folder,
-    registered so later calls in the same session reuse it.
+    so a cluster session without it is refused. The setting is fixed when the
+    session starts; a folder registered later with ``setCheckpointDir`` is
+    used as it is. Only a local-mode session (one machine, as in tests) with
+    neither gets a fresh local folder, registered with the context so later
+    calls in the same session reuse it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured
+    registered = spark.sparkContext.getCheckpointDir()
+    if registered:
+        return registered
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors; "
                          "checkpoints and staged outputs of the jobs are written there")
     folder = tempfile.mkdtemp(prefix="pulsegrid-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir() or folder
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
