@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm import decontaminate, language_id, near_dedup, sentence_dedup, source_mix
+from pulsegrid.llm import (context_tree, decontaminate, language_id, license_scan, near_dedup, quality_rules, sentence_dedup,
+                           source_mix, suffix_dedup, url_filter)
 from pulsegrid.llm.tables import content_key
 from pulsegrid.sources.tables import read_table
 
 
+URL_RULES = [url_filter.Rule("net/", "block"), url_filter.Rule("example.net/en/", "allow"),
+             url_filter.Rule("example.com/de/", "block"), url_filter.Rule("org/fr/", "allow")]
+
+
 def id_remainder(divisor: int) -> Column:
     """The remainder of the id's CRC-32, which splits documents into fixed folds."""
     return F.crc32(F.col("doc_id").cast("string")) % divisor
@@ -48,3 +53,36 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, on two-word shingles."""
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block for every page's URL: by rule, else by a model that learnt from URLs the rules decide."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    ruled = url_filter.with_rule(url_filter.with_parts(pages), URL_RULES).where("rule is not null")
+    model = url_filter.fit(ruled.select("host", "path", F.col("rule_verdict").alias("verdict")))
+    return url_filter.judge(pages, URL_RULES, model)
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its text less the passages of 50 words or more that occur earlier in the corpus."""
+    cut = suffix_dedup.drop_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cut.select("row.doc_id", "text", "removed_words")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices of all documents, with where they stand and how their wording differs."""
+    return license_scan.scan(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a context-tree model and a word-level baseline."""
+    docs = read_table(spark, data_dir, "documents")
+    return context_tree.score(docs.select("doc_id", "text", F.coalesce(id_remainder(10) == 0, F.lit(False)).alias("held_out")))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality measures of every document and whether it is kept."""
+    judged = quality_rules.judge(read_table(spark, data_dir, "documents"))
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         base_failed.alias("base_failed"), (F.col("kept") & ~base_failed).alias("kept"), "failed_rules")
