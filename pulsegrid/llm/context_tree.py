@@ -1,13 +1,17 @@
 """Scoring texts with a byte-level context-tree weighting model.
 
 Every byte is coded as eight binary decisions. Each decision has a node for every
-context depth, from no context up to the three bytes before, with a
+context depth, from no context up to the six bytes before, with a
 Krichevsky-Trofimov estimate from its counts of zeros and ones. Context-tree
 weighting (Willems, Shtarkov and Tjalkens, 1995) mixes the estimates of all
 depths: a node's own estimate weighs as much as it explains the training counts
 better than its longer contexts do. The tree is learnt from counts over all
 training texts and then stays fixed, so every text is scored alike.
 
+The tree travels to every executor, so each of its tiers holds the commonest
+contexts, with ``max_grams`` grams at most. Counts after rarer contexts aren't
+lost: they pass to a shorter context, where they weigh as one more branch.
+
 Texts are followed by an end byte that UTF-8 never uses, which makes the scores of
 all texts add up to one.
 
@@ -34,23 +38,24 @@ from pyspark.sql import functions as F
 from pulsegrid.llm.tables import stored
 from pulsegrid.llm.tokens import LOWER, find_words, signed, slices, text_bytes
 
-DEPTH = 3
+DEPTH = 6
+_TIERS = (6, 4, 2)  # context depths at which rare contexts are shortened
 END = 0xFF
 _GRAM, _WORD = 0, 1
 _HELD = 2_000_000
 
 
 def byte_grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(grams, rows)``: each byte of each text and its end, led by the three bytes before, as one 32-bit value.
+    """``(grams, rows)``: each byte of each text and its end, led by the six bytes before, as one 64-bit value.
 
     Row ``r`` has the grams ``rows[r]:rows[r + 1]``. Before a text stand end bytes.
     """
     count = len(bounds) - 1
     spaced = np.full(len(data) + DEPTH * (count + 1), END, np.uint8)
     spaced[np.arange(len(data)) + DEPTH * np.repeat(np.arange(1, count + 1), np.diff(bounds))] = data
-    grams = np.zeros(len(spaced) - DEPTH, np.uint32)
+    grams = np.zeros(len(spaced) - DEPTH, np.uint64)
     for i in range(DEPTH + 1):
-        grams = grams << np.uint32(8) | spaced[i:len(spaced) - DEPTH + i]
+        grams = grams << np.uint64(8) | spaced[i:len(spaced) - DEPTH + i]
     scored = np.ones(len(grams), bool)
     for skipped in range(1, DEPTH):  # between two texts only the first end byte is predicted
         scored[bounds[1:] + DEPTH * np.arange(count) + skipped] = False
@@ -86,17 +91,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield flush(kind)
 
 
-def commonest(counts: DataFrame, limit: int) -> tuple[DataFrame, int]:
-    """The rows of ``counts`` (value, n) with at least some least count, at most ``limit`` of them, and that count."""
-    least, held = 1, 0
-    sizes = counts.groupBy("n").agg(F.count("*").alias("rows"))
-    # distinct counts of c words sum to at least c^2 / 2, so their number stays small however long the corpus is
-    for n, rows in sorted(((r["n"], r["rows"]) for r in sizes.collect()), reverse=True):
-        held += rows
+def least_count(counts: DataFrame, limit: int) -> int:
+    """The least ``n`` for which rows of ``counts`` (n, size) with that count or more have a total size within ``limit``."""
+    held = 0
+    sizes = counts.groupBy("n").agg(F.sum("size").alias("size"))
+    # distinct counts of c rows sum to at least c^2 / 2, so their number stays small however long the corpus is
+    for n, size in sorted(((r["n"], r["size"]) for r in sizes.collect()), reverse=True):
+        held += size
         if held > limit:
-            least = n + 1
-            break
-    return counts.where(F.col("n") >= least), least
+            return n + 1
+    return 1
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -111,30 +115,49 @@ def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
 
 
+def _last(grams: np.ndarray, depth: int) -> np.ndarray:
+    """Each gram's last byte with only ``depth`` bytes before it."""
+    return grams & np.uint64((1 << 8 * (depth + 1)) - 1)
+
+
 class ContextTree:
-    """The weighted tree: per depth, sorted node numbers with their estimate of a one and their weight."""
+    """The weighted tree: per depth and bit, sorted node numbers with their estimate of a one and their weight."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        """``grams``: the last ``DEPTH`` bytes and the next one as 32-bit values, with their counts."""
-        self.nodes: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        deeper: tuple[np.ndarray, np.ndarray] | None = None
+    def __init__(self, grams: dict[int, tuple[np.ndarray, np.ndarray]]):
+        """``grams``: by context depth, 64-bit values of a byte led by its context, with their counts."""
+        self.nodes: list[list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = []
+        held, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        deeper: list[tuple[np.ndarray, ...]] = []
         for depth in range(DEPTH, -1, -1):
-            ids, ones = zip(*(self._node(grams, depth, bit) for bit in range(8)))
-            nodes, place = np.unique(np.concatenate(ids), return_inverse=True)
-            one = np.bincount(place, np.concatenate(ones) * np.tile(counts, 8), len(nodes))
-            zero = np.bincount(place, ~np.concatenate(ones) * np.tile(counts, 8), len(nodes))
-            own = weighted = _log_kt(zero, one)
-            if deeper is not None:
-                parents = np.searchsorted(nodes, deeper[0] & np.uint64((1 << 8 * (depth + 1)) - 1))
-                weighted = math.log(0.5) + np.logaddexp(own, np.bincount(parents, deeper[1], len(nodes)))
-            share = np.exp(own - weighted + (math.log(0.5) if deeper is not None else 0))
-            self.nodes.append((nodes, ((one + 0.5) / (one + zero + 1)).astype(np.float32), share.astype(np.float32)))
-            deeper = nodes, weighted
-        self.slots = np.zeros(1 << 22, np.uint32)
+            more, n = grams.get(depth, (held[:0], counts[:0]))
+            held, place = np.unique(np.concatenate([_last(held, depth), more]), return_inverse=True)
+            counts = np.bincount(place, np.concatenate([counts, n]), len(held)).astype(np.int64)
+            level = [self._weighted(held, counts, depth, bit, deeper[bit] if deeper else None) for bit in range(8)]
+            self.nodes.append([(ids, estimate, share) for ids, estimate, share, *_ in level])
+            deeper = [(ids, *rest) for ids, _, _, *rest in level]
+        self.slots = np.zeros(1 << 22, np.uint64)
         self.scores = np.full(len(self.slots), np.nan, np.float32)
-        at = self._slot(grams)
-        self.slots[at] = grams
-        self.scores[at] = self.log10(self.slots[at])
+        known = grams.get(DEPTH, (held[:0],))[0]
+        self._keep(known, self.log10(known))
+
+    @classmethod
+    def _weighted(cls, grams: np.ndarray, counts: np.ndarray, depth: int, bit: int, deeper: tuple | None) -> tuple:
+        """``(ids, estimate, share, zeros, ones, log weighted probability)`` of the nodes deciding ``bit`` at ``depth``."""
+        ids, one = cls._node(grams, depth, bit)  # in order, as the grams are
+        nodes, first = np.unique(ids, return_index=True)
+        ones = np.add.reduceat(counts * one, first) if len(first) else counts
+        zeros = (np.add.reduceat(counts, first) if len(first) else counts) - ones
+        own = weighted = _log_kt(zeros, ones)
+        share = np.ones(len(nodes))
+        if deeper is not None:
+            below, below_zeros, below_ones, below_weighted = deeper
+            parent = np.searchsorted(nodes, _last(below, depth))
+            total = lambda values: np.bincount(parent, values, len(nodes))
+            shortened = _log_kt(zeros - total(below_zeros), ones - total(below_ones))
+            weighted = math.log(0.5) + np.logaddexp(own, total(below_weighted) + shortened)
+            share = np.exp(own - weighted + math.log(0.5))
+        estimate = (ones + 0.5) / (ones + zeros + 1)
+        return nodes, estimate.astype(np.float32), share.astype(np.float32), zeros, ones, weighted
 
     @staticmethod
     def _node(grams: np.ndarray, depth: int, bit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,21 +165,29 @@ class ContextTree:
 
         A node's number is its context of ``depth`` bytes, then a one and the bits decided before.
         """
-        byte = grams & np.uint32(0xFF)
-        context = grams.astype(np.uint64) >> np.uint64(8) & np.uint64((1 << 8 * depth) - 1)
-        return (context << np.uint64(8) | np.uint64(1 << bit) | byte >> np.uint32(8 - bit),
-                (byte >> np.uint32(7 - bit) & np.uint32(1)).astype(bool))
+        byte = grams & np.uint64(0xFF)
+        context = _last(grams, depth) ^ byte
+        return (context | np.uint64(1 << bit) | byte >> np.uint64(8 - bit),
+                (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(bool))
 
     @staticmethod
     def _slot(grams: np.ndarray) -> np.ndarray:
-        return grams * np.uint32(0x9E3779B1) >> np.uint32(10)
+        return grams * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(42)
+
+    def _keep(self, grams: np.ndarray, scores: np.ndarray) -> None:
+        """Remembers scores; where two grams share a slot, one of them stays."""
+        at = self._slot(grams)
+        self.slots[at] = grams
+        mine = self.slots[at] == grams
+        self.scores[at[mine]] = scores[mine]
 
     def log10(self, grams: np.ndarray) -> np.ndarray:
         """Log10 probability of each gram's last byte after the bytes before it, worked out bit by bit."""
         total = np.zeros(len(grams))
         for bit in range(8):
             chance, deeper = np.full(len(grams), 0.5), np.zeros(len(grams), bool)
-            for depth, (nodes, estimate, share) in zip(range(DEPTH, -1, -1), self.nodes):
+            for depth, level in zip(range(DEPTH, -1, -1), self.nodes):
+                nodes, estimate, share = level[bit]
                 ids, ones = self._node(grams, depth, bit)
                 at = np.minimum(np.searchsorted(nodes, ids), max(len(nodes) - 1, 0))
                 if not len(nodes):
@@ -169,12 +200,14 @@ class ContextTree:
         return total
 
     def score(self, grams: np.ndarray) -> np.ndarray:
-        """As ``log10``, with grams of the training texts looked up."""
+        """As ``log10``, but grams met before are looked up."""
         at = self._slot(grams)
         scores = self.scores[at].astype(np.float64)
         new = np.flatnonzero((self.slots[at] != grams) | np.isnan(scores))
         values, place = np.unique(grams[new], return_inverse=True)
-        scores[new] = self.log10(values)[place]
+        found = self.log10(values)
+        scores[new] = found[place]
+        self._keep(values, found)
         return scores
 
 
@@ -203,6 +236,24 @@ def _score(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return run
 
 
+def fit_tree(counts: DataFrame, max_grams: int) -> ContextTree:
+    """The tree of all byte grams in ``counts`` (value, n)."""
+    def gathered(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        rows = rows.toPandas()
+        return rows["value"].to_numpy(np.int64).astype(np.uint64), rows["n"].to_numpy(np.int64)
+
+    grams, rest = {}, counts
+    for depth, shorter in zip(_TIERS, (*_TIERS[1:], 0)):
+        contexts = stored(rest.groupBy(F.shiftright("value", 8).alias("context")).agg(
+            F.sum("n").alias("n"), F.count("*").alias("size"), F.collect_list(F.struct("value", "n")).alias("grams")), "contexts")
+        least = least_count(contexts, max_grams)
+        grams[depth] = gathered(contexts.where(F.col("n") >= least).select(F.inline("grams")))
+        tail = F.col("value").bitwiseAND(F.lit((1 << 8 * (shorter + 1)) - 1))
+        rest = (contexts.where(F.col("n") < least).select(F.inline("grams"))
+                .groupBy(tail.alias("value")).agg(F.sum("n").alias("n")))
+    return ContextTree(grams | {0: gathered(rest)})
+
+
 def score(docs: DataFrame, max_grams: int = 1_000_000, max_common_words: int = 1_000_000) -> DataFrame:
     """Scores every row of ``docs`` (doc_id, text, held_out), learning from those that aren't held out.
 
@@ -218,10 +269,9 @@ def score(docs: DataFrame, max_grams: int = 1_000_000, max_common_words: int = 1
     tokens, vocabulary = totals["n"] + ends, totals["words"] + (ends > 0)
     below = tokens + 0.1 * (vocabulary + 1)
 
-    grams = commonest(counts.where(F.col("kind") == _GRAM).select("value", "n"), max_grams)[0].toPandas()
-    tree = ContextTree(grams["value"].to_numpy(np.int64).astype(np.uint32), grams["n"].to_numpy(np.int64))
-    common, least = commonest(words, max_common_words)
-    common = common.toPandas().astype("int64")
+    tree = fit_tree(counts.where(F.col("kind") == _GRAM).select("value", "n"), max_grams)
+    least = least_count(words.withColumn("size", F.lit(1)), max_common_words)
+    common = words.where(F.col("n") >= least).toPandas().astype("int64")
     # a last entry that no word matches keeps lookups simple
     hashes = np.append(common["value"].to_numpy().view(np.uint64), np.iinfo(np.uint64).max)
     order = np.argsort(hashes)

@@ -9,6 +9,7 @@ import pytest
 from texts import ODD_TEXTS, documents, prose
 
 from pulsegrid.llm import context_tree
+from pulsegrid.llm.context_tree import DEPTH
 from pulsegrid.llm.tokens import LOWER, text_bytes
 
 
@@ -22,19 +23,19 @@ def grams_of(texts):
 
 
 def plain_grams(text):
-    raw = b"\xff" * 3 + lowered(text).encode() + b"\xff"
-    return [int.from_bytes(raw[i:i + 4], "big") for i in range(len(raw) - 3)]
+    raw = b"\xff" * DEPTH + lowered(text).encode() + b"\xff"
+    return [int.from_bytes(raw[i:i + DEPTH + 1], "big") for i in range(len(raw) - DEPTH)]
 
 
 def plain_tree(counts):
     """Log10 probability of a byte after a context, straight from the definition."""
     nodes = Counter()
     for gram, n in counts.items():
-        raw = gram.to_bytes(4, "big")
-        bits = f"{raw[3]:08b}"
-        for depth in range(4):
+        raw = gram.to_bytes(DEPTH + 1, "big")
+        bits = f"{raw[DEPTH]:08b}"
+        for depth in range(DEPTH + 1):
             for i in range(8):
-                nodes[raw[3 - depth:3], bits[:i], bits[i]] += n
+                nodes[raw[DEPTH - depth:DEPTH], bits[:i], bits[i]] += n
 
     def own(context, prefix):
         a, b = nodes[context, prefix, "0"], nodes[context, prefix, "1"]
@@ -43,21 +44,21 @@ def plain_tree(counts):
 
     def weighted(context, prefix):
         log_own = own(context, prefix)[0]
-        if len(context) == 3:
+        if len(context) == DEPTH:
             return log_own
         longer = sum(weighted(c, p) for c, p in seen if p == prefix and len(c) == len(context) + 1 and c.endswith(context))
         return math.log(.5) + np.logaddexp(log_own, longer)
 
     def score(gram):
-        raw, total = gram.to_bytes(4, "big"), 0.0
-        bits = f"{raw[3]:08b}"
+        raw, total = gram.to_bytes(DEPTH + 1, "big"), 0.0
+        bits = f"{raw[DEPTH]:08b}"
         for i in range(8):
             chance, deeper = .5, False
-            for depth in (3, 2, 1, 0):
-                node = raw[3 - depth:3], bits[:i]
+            for depth in range(DEPTH, -1, -1):
+                node = raw[DEPTH - depth:DEPTH], bits[:i]
                 if node in seen:
                     log_own, one = own(*node)
-                    share = math.exp(log_own - weighted(*node) + (math.log(.5) if depth < 3 else 0)) if deeper else 1
+                    share = math.exp(log_own - weighted(*node) + (math.log(.5) if depth < DEPTH else 0)) if deeper else 1
                     chance, deeper = share * one + (1 - share) * chance, True
             total += math.log10(chance if bits[i] == "1" else 1 - chance)
         return total
@@ -69,11 +70,11 @@ def test_tree_equals_the_definition_and_sums_to_one():
     grams, rows = grams_of(texts)
     assert [grams[a:b].tolist() for a, b in zip(rows, rows[1:])] == [plain_grams(t) for t in texts]
     values, counts = np.unique(grams, return_counts=True)
-    tree, plain = context_tree.ContextTree(values, counts), plain_tree(dict(zip(values.tolist(), counts.tolist())))
-    probes = np.array(values.tolist() + plain_grams("bca ab ñ"), np.uint32)
+    tree, plain = context_tree.ContextTree({DEPTH: (values, counts)}), plain_tree(dict(zip(values.tolist(), counts.tolist())))
+    probes = np.array(values.tolist() + plain_grams("bca ab ñ"), np.uint64)
     assert tree.score(probes) == pytest.approx([plain(g) for g in probes.tolist()], abs=1e-5)
-    for context in (0xFFFFFF00, int.from_bytes(b"ab\0", "big") << 0, int.from_bytes(b"zzz\0", "big")):
-        every = np.arange(256, dtype=np.uint32) | np.uint32(context)
+    for context in (b"\xff" * DEPTH, b"\xffabba ", b"zzzzzz"):
+        every = np.arange(256, dtype=np.uint64) | np.uint64(int.from_bytes(context + b"\0", "big"))
         assert (10.0 ** tree.score(every)).sum() == pytest.approx(1, abs=1e-4)
 
 
@@ -93,6 +94,18 @@ def test_scores_and_baseline_over_whole_texts(spark, common):
     assert all(r["score"] > -1.0 * len(lowered(texts[r["doc_id"]])) for r in held)  # far better than the 2.4 digits of a blind guess
 
 
+def test_rare_contexts_are_shortened_without_losing_counts(spark):
+    rng = random.Random(3)
+    texts = [prose(rng, 60, 40) for _ in range(40)]
+    values, counts = np.unique(grams_of(texts)[0], return_counts=True)
+    table = spark.createDataFrame(list(zip(values.astype(np.int64).tolist(), counts.tolist())), "value long, n long")
+    whole, small = context_tree.fit_tree(table, 10 ** 6), context_tree.fit_tree(table, 200)
+    assert sum(len(bit[0]) for bit in small.nodes[0]) < sum(len(bit[0]) for bit in whole.nodes[0]) / 2
+    unseen = np.unique(grams_of([prose(rng, 300, 40)])[0])
+    assert small.score(unseen).sum() > 1.1 * whole.score(unseen).sum()  # both are negative: little is lost
+    assert (10.0 ** small.score(np.arange(256, dtype=np.uint64) | values[:1] & ~np.uint64(255))).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_empty_and_untrained_tables(spark):
     docs = documents(spark, ["a b"]).selectExpr("doc_id", "text", "true as held_out")
     assert context_tree.score(docs.limit(0)).count() == 0
