@@ -26,6 +26,7 @@ texts every decision is even.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Callable, Iterator
 
@@ -121,24 +122,31 @@ def _last(grams: np.ndarray, depth: int) -> np.ndarray:
 
 
 class ContextTree:
-    """The weighted tree: per depth and bit, sorted node numbers with their estimate of a one and their weight."""
+    """The weighted tree, worked out at its first use, so that only the grams' counts travel to the executors."""
 
     def __init__(self, grams: dict[int, tuple[np.ndarray, np.ndarray]]):
         """``grams``: by context depth, 64-bit values of a byte led by its context, with their counts."""
-        self.nodes: list[list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = []
+        self.grams = grams
+
+    @functools.cached_property
+    def nodes(self) -> list[list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+        """Per depth, from the longest contexts on, and bit: sorted node numbers, their estimates of a one and weights."""
+        levels = []
         held, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         deeper: list[tuple[np.ndarray, ...]] = []
         for depth in range(DEPTH, -1, -1):
-            more, n = grams.get(depth, (held[:0], counts[:0]))
+            more, n = self.grams.get(depth, (held[:0], counts[:0]))
             held, place = np.unique(np.concatenate([_last(held, depth), more]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, n]), len(held)).astype(np.int64)
             level = [self._weighted(held, counts, depth, bit, deeper[bit] if deeper else None) for bit in range(8)]
-            self.nodes.append([(ids, estimate, share) for ids, estimate, share, *_ in level])
+            levels.append([(ids, estimate, share) for ids, estimate, share, *_ in level])
             deeper = [(ids, *rest) for ids, _, _, *rest in level]
-        self.slots = np.zeros(1 << 22, np.uint64)
-        self.scores = np.full(len(self.slots), np.nan, np.float32)
-        known = grams.get(DEPTH, (held[:0],))[0]
-        self._keep(known, self.log10(known))
+        return levels
+
+    @functools.cached_property
+    def met(self) -> tuple[np.ndarray, np.ndarray]:
+        """Grams scored before and their scores, each pair in the slot of its gram's hash."""
+        return np.zeros(1 << 22, np.uint64), np.full(1 << 22, np.nan, np.float32)
 
     @classmethod
     def _weighted(cls, grams: np.ndarray, counts: np.ndarray, depth: int, bit: int, deeper: tuple | None) -> tuple:
@@ -170,17 +178,6 @@ class ContextTree:
         return (context | np.uint64(1 << bit) | byte >> np.uint64(8 - bit),
                 (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(bool))
 
-    @staticmethod
-    def _slot(grams: np.ndarray) -> np.ndarray:
-        return grams * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(42)
-
-    def _keep(self, grams: np.ndarray, scores: np.ndarray) -> None:
-        """Remembers scores; where two grams share a slot, one of them stays."""
-        at = self._slot(grams)
-        self.slots[at] = grams
-        mine = self.slots[at] == grams
-        self.scores[at[mine]] = scores[mine]
-
     def log10(self, grams: np.ndarray) -> np.ndarray:
         """Log10 probability of each gram's last byte after the bytes before it, worked out bit by bit."""
         total = np.zeros(len(grams))
@@ -201,13 +198,18 @@ class ContextTree:
 
     def score(self, grams: np.ndarray) -> np.ndarray:
         """As ``log10``, but grams met before are looked up."""
-        at = self._slot(grams)
-        scores = self.scores[at].astype(np.float64)
-        new = np.flatnonzero((self.slots[at] != grams) | np.isnan(scores))
+        slots, kept = self.met
+        slot = lambda values: values * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(42)
+        at = slot(grams)
+        scores = kept[at].astype(np.float64)
+        new = np.flatnonzero((slots[at] != grams) | np.isnan(scores))
         values, place = np.unique(grams[new], return_inverse=True)
         found = self.log10(values)
         scores[new] = found[place]
-        self._keep(values, found)
+        at = slot(values)
+        slots[at] = values
+        mine = slots[at] == values  # where two share a slot, one of them stays
+        kept[at[mine]] = found[mine]
         return scores
 
 
