@@ -241,8 +241,8 @@ def _score(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
 def fit_tree(counts: DataFrame, max_grams: int) -> ContextTree:
     """The tree of all byte grams in ``counts`` (value, n)."""
     def gathered(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        rows = rows.toPandas()
-        return rows["value"].to_numpy(np.int64).astype(np.uint64), rows["n"].to_numpy(np.int64)
+        rows = rows.toArrow()
+        return rows["value"].to_numpy().astype(np.uint64), rows["n"].to_numpy()
 
     grams, rest = {}, counts
     for depth, shorter in zip(_TIERS, (*_TIERS[1:], 0)):
@@ -273,7 +273,7 @@ def score(docs: DataFrame, max_grams: int = 1_000_000, max_common_words: int = 1
 
     tree = fit_tree(counts.where(F.col("kind") == _GRAM).select("value", "n"), max_grams)
     least = least_count(words.withColumn("size", F.lit(1)), max_common_words)
-    common = words.where(F.col("n") >= least).toPandas().astype("int64")
+    common = words.where(F.col("n") >= least).toArrow()
     # a last entry that no word matches keeps lookups simple
     hashes = np.append(common["value"].to_numpy().view(np.uint64), np.iinfo(np.uint64).max)
     order = np.argsort(hashes)
