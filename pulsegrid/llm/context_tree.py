@@ -44,6 +44,7 @@ _TIERS = (6, 4, 2)  # context depths at which rare contexts are shortened
 END = 0xFF
 _GRAM, _WORD = 0, 1
 _HELD = 2_000_000
+_BEYOND = np.uint64(2 ** 64 - 1)  # ends sorted lists, so that every lookup has a place
 
 
 def byte_grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,18 +131,63 @@ class ContextTree:
 
     @functools.cached_property
     def nodes(self) -> list[list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
-        """Per depth, from the longest contexts on, and bit: sorted node numbers, their estimates of a one and weights."""
+        """Per bit and context depth: sorted node numbers, with the log10 chances of a zero and a one there.
+
+        The chances hold where no longer context is known; they mix the estimates of the node and all shorter contexts.
+        """
         levels = []
         held, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        deeper: list[tuple[np.ndarray, ...]] = []
         for depth in range(DEPTH, -1, -1):
             more, n = self.grams.get(depth, (held[:0], counts[:0]))
             held, place = np.unique(np.concatenate([_last(held, depth), more]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, n]), len(held)).astype(np.int64)
-            level = [self._weighted(held, counts, depth, bit, deeper[bit] if deeper else None) for bit in range(8)]
-            levels.append([(ids, estimate, share) for ids, estimate, share, *_ in level])
-            deeper = [(ids, *rest) for ids, _, _, *rest in level]
-        return levels
+            levels.append((held, counts))
+        return [self._chances(levels, bit) for bit in range(8)]
+
+    @classmethod
+    def _chances(cls, levels: list[tuple[np.ndarray, np.ndarray]], bit: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        built: list[tuple[np.ndarray, ...]] = []
+        nodes = zeros = ones = weighted = None
+        for depth, (grams, counts) in zip(range(DEPTH, -1, -1), levels):
+            below, below_zeros, below_ones, below_weighted = nodes, zeros, ones, weighted
+            ids, one = cls._node(grams, depth, bit)  # in order, as the grams are
+            nodes, first = np.unique(ids, return_index=True)
+            ones = np.add.reduceat(counts * one, first) if len(first) else counts
+            zeros = (np.add.reduceat(counts, first) if len(first) else counts) - ones
+            own = weighted = _log_kt(zeros, ones)
+            share, parent = np.ones(len(nodes)), None
+            if below is not None:
+                parent = np.searchsorted(nodes, _last(below, depth))
+                total = lambda values: np.bincount(parent, values, len(nodes))
+                shortened = _log_kt(zeros - total(below_zeros), ones - total(below_ones))
+                weighted = math.log(0.5) + np.logaddexp(own, total(below_weighted) + shortened)
+                share = np.exp(own - weighted + math.log(0.5))
+            built.append((nodes, zeros + 0.5, ones + 0.5, share, parent))
+        found = []
+        for depth in range(DEPTH + 1):  # from no context on: what shorter contexts say, and how much they leave to longer ones
+            nodes, zero, one, share, _ = built[DEPTH - depth]
+            zero, one = zero / (zero + one), one / (zero + one)
+            if depth:
+                parent = built[DEPTH - depth + 1][4]
+                said_zero, said_one, left = said_zero[parent], said_one[parent], left[parent]
+            else:
+                said_zero = said_one = np.zeros(len(nodes))
+                left = np.ones(len(nodes))
+            found.append((np.append(nodes, _BEYOND), np.log10(said_zero + left * zero).astype(np.float32),
+                          np.log10(said_one + left * one).astype(np.float32)))
+            said_zero, said_one, left = said_zero + left * share * zero, said_one + left * share * one, left * (1 - share)
+        return found
+
+    @staticmethod
+    def _node(grams: np.ndarray, depth: int, bit: int) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the nodes that decide ``bit`` of each gram's last byte, and whether the bit is one.
+
+        A node's number is its context of ``depth`` bytes, then a one and the bits decided before.
+        """
+        byte = grams & np.uint64(0xFF)
+        context = _last(grams, depth) ^ byte
+        return (context | np.uint64(1 << bit) | byte >> np.uint64(8 - bit),
+                (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(bool))
 
     @functools.cached_property
     def met(self) -> tuple[np.ndarray, np.ndarray]:
@@ -180,20 +226,22 @@ class ContextTree:
 
     def log10(self, grams: np.ndarray) -> np.ndarray:
         """Log10 probability of each gram's last byte after the bytes before it, worked out bit by bit."""
-        total = np.zeros(len(grams))
-        for bit in range(8):
-            chance, deeper = np.full(len(grams), 0.5), np.zeros(len(grams), bool)
-            for depth, level in zip(range(DEPTH, -1, -1), self.nodes):
-                nodes, estimate, share = level[bit]
-                ids, ones = self._node(grams, depth, bit)
-                at = np.minimum(np.searchsorted(nodes, ids), max(len(nodes) - 1, 0))
-                if not len(nodes):
-                    continue
+        total, reach = np.zeros(len(grams)), np.full(len(grams), DEPTH)
+        for bit, levels in enumerate(self.nodes):
+            open_ = np.arange(len(grams))
+            for depth in range(DEPTH, -1, -1):
+                nodes, zero, one = levels[depth]
+                within = reach[open_] >= depth  # a context unknown for the bits before is unknown for this one
+                tried = open_[within]
+                ids, ones = self._node(grams[tried], depth, bit)
+                at = np.searchsorted(nodes, ids)
                 known = nodes[at] == ids
-                weight = np.where(deeper, share[at], 1)  # the deepest node seen in training stands alone
-                chance = np.where(known, weight * estimate[at] + (1 - weight) * chance, chance)
-                deeper |= known
-            total += np.log10(np.where(ones, chance, 1 - chance))
+                hit, at = tried[known], at[known]
+                total[hit] += np.where(ones[known], one[at], zero[at])
+                reach[hit] = depth
+                open_ = np.concatenate([open_[~within], tried[~known]])
+            total[open_] += math.log10(0.5)
+            reach[open_] = -1
         return total
 
     def score(self, grams: np.ndarray) -> np.ndarray:
@@ -274,8 +322,7 @@ def score(docs: DataFrame, max_grams: int = 1_000_000, max_common_words: int = 1
     tree = fit_tree(counts.where(F.col("kind") == _GRAM).select("value", "n"), max_grams)
     least = least_count(words.withColumn("size", F.lit(1)), max_common_words)
     common = words.where(F.col("n") >= least).toArrow()
-    # a last entry that no word matches keeps lookups simple
-    hashes = np.append(common["value"].to_numpy().view(np.uint64), np.iinfo(np.uint64).max)
+    hashes = np.append(common["value"].to_numpy().view(np.uint64), _BEYOND)
     order = np.argsort(hashes)
     log_known = np.log10((np.append(common["n"].to_numpy(), 0) + 0.1) / below)
     shared = spark.sparkContext.broadcast((tree, hashes[order], log_known[order]))
