@@ -10,10 +10,11 @@ signature length.
 
 Nodes that share a band meet in the band's bucket. A bucket's least node is
 its hub. Hubs are compared with their buckets' members on the full shingle
-sets; members their hub doesn't link are then compared with all other members
-of that hub, so every pair that shares a band is either checked or already
-joined through the hub. Comparisons run in blocks of a bounded number of
-shingles, so no task holds a whole group.
+sets. Members that are then in another group than their hub are compared with
+all other members of that hub, so every pair that shares a band is either checked
+or already in one group. Comparisons run in blocks of a bounded number of
+shingles, so no task holds a whole group, and a block reports the links that
+join its documents, not every pair.
 
 Defined results: a null or wordless text has no shingles and links with
 nothing; a text of fewer words than a shingle is one shingle; rows repeating
@@ -102,9 +103,18 @@ def _sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     return run
 
 
+def _roots(parent: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The root of each row's group; paths to it are shortened on the way."""
+    top = parent[rows]
+    while not np.array_equal(up := parent[top], top):
+        top = up
+    parent[rows] = top
+    return top
+
+
 def _matches(percent: int) -> Callable[[pa.Table], pa.Table]:
     def run(block: pa.Table) -> pa.Table:
-        """Links between the block's asking rows and its other rows of the same hub and cell."""
+        """Links that join the block's asking rows with its other rows of the same hub and cell."""
         sets = [np.frombuffer(s, np.uint64) for s in block["shingles"].to_pylist()]
         sizes = np.array([len(s) for s in sets])
         cell = mix(block["hub"].to_numpy().view(np.uint64) ^ mix(block["cell"].to_numpy().view(np.uint64)))
@@ -115,6 +125,8 @@ def _matches(percent: int) -> Callable[[pa.Table], pa.Table]:
         others = others[np.argsort(values[others])]
         known, owner = values[others], np.repeat(np.arange(len(sets)), sizes)[others]
         node, left, right = block["node"].to_numpy(), [], []
+        _, first, place = np.unique(node, return_index=True, return_inverse=True)
+        parent = first[place]  # union-find over the block's rows; rows of one node start together
         for row in np.flatnonzero(asks):
             mine = values[cuts[row]:cuts[row + 1]]
             low, high = np.searchsorted(known, mine), np.searchsorted(known, mine, "right")
@@ -122,7 +134,10 @@ def _matches(percent: int) -> Callable[[pa.Table], pa.Table]:
             at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
             found, shared = np.unique(owner[at], return_counts=True)
             near = found[100 * shared >= percent * (sizes[row] + sizes[found] - shared)]
-            near = near[node[near] != node[row]]
+            top, own = _roots(parent, near), _roots(parent, np.array([row]))
+            tops, first = np.unique(top, return_index=True)
+            near = near[first[tops != own]]
+            parent[top] = own
             left.append(np.full(len(near), node[row]))
             right.append(node[near])
         a, b = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right))
@@ -161,6 +176,12 @@ def _compare(asking: DataFrame, members: DataFrame, sets: DataFrame, percent: in
             .groupBy("bin").applyInArrow(_matches(percent), "hi long, lo long").distinct())
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """``node, component`` of all nodes with links."""
+    ends = links.select(F.col("hi").alias("node")).unionByName(links.select(F.col("lo").alias("node"))).distinct()
+    return connected_components(ends, links)
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` of every row of ``docs`` (doc_id, text).
 
@@ -184,15 +205,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     hub_rows = stars.select("hub", F.col("hub").alias("node")).distinct()
     to_hub = stored(_compare(hub_rows, stars, sets, percent), "near-hub-links")
-    linked = to_hub.select(F.col("hi").alias("hub"), F.col("lo").alias("node")).unionByName(
-        to_hub.select(F.col("lo").alias("hub"), F.col("hi").alias("node")))
-    apart = stars.join(linked, ["hub", "node"], "left_anti")
-    shared = stars.join(stars.groupBy("hub").agg(F.count("*").alias("n")).where("n > 1").select("hub"), "hub")
-    others = _compare(apart.join(shared, ["hub", "node"], "left_semi"), shared, sets, percent)
-
-    links = to_hub.unionByName(others).distinct()
-    ends = links.select(F.col("hi").alias("node")).unionByName(links.select(F.col("lo").alias("node"))).distinct()
-    roots = connected_components(ends, links).withColumnRenamed("component", "root")
+    group = stored(_components(to_hub), "near-groups")
+    own = lambda column: group.select(F.col("node").alias(column), F.col("component").alias(f"{column}_group"))
+    grouped = stars.join(own("node"), "node", "left").join(own("hub"), "hub", "left")
+    apart = stored(grouped.where(F.coalesce("node_group", "node") != F.coalesce("hub_group", "hub"))
+                   .select("hub", "node"), "near-apart")
+    others = _compare(apart, stars.join(apart.select("hub").distinct(), "hub", "left_semi"), sets, percent)
+
+    joined = (others.join(own("hi"), "hi", "left").join(own("lo"), "lo", "left")
+              .select(F.coalesce("hi_group", "hi").alias("a"), F.coalesce("lo_group", "lo").alias("b")).where("a != b")
+              .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct())
+    merged = _components(stored(joined, "near-group-links")).select(F.col("node").alias("group"), F.col("component").alias("root"))
+    lone = merged.join(group.select(F.col("component").alias("group")).distinct(), "group", "left_anti")
+    roots = (group.join(merged, F.col("component") == F.col("group"), "left")
+             .select("node", F.coalesce("root", "component").alias("root"))
+             .unionByName(lone.select(F.col("group").alias("node"), "root")))
     rooted = stored(sketch.select("doc_id", "n_shingles", "node").join(roots, "node", "left")
                     .select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root")), "near-roots")
     least = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
