@@ -35,15 +35,25 @@ def local_day_hour(ts_ms: Column, zone: str = "UTC") -> tuple[Column, Column]:
     """(dt, hr): local ``yyyy-MM-dd`` and zero-padded ``HH`` of an epoch-ms column."""
     offset = fixed_offset_millis(zone)
     if offset is not None:
-        local = ts_ms + F.lit(offset)
-        day = F.date_from_unix_date(F.floor(local / MS_PER_DAY).cast("int")).cast("string")
+        local = F.try_add(ts_ms, F.lit(offset))
+        day = F.date_from_unix_date(F.floor(local / MS_PER_DAY).try_cast("int")).cast("string")
         hour = F.lpad(F.floor(F.pmod(local, F.lit(MS_PER_DAY)) / MS_PER_HOUR).cast("string"), 2, "0")
         return day, hour
-    ntz = F.timestampadd("MILLISECOND", ts_ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    ntz = F.timestamp_add("MILLISECOND", F.when(in_calendar(ts_ms), ts_ms), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     text = F.convert_timezone(F.lit("UTC"), F.lit(zone), ntz).cast("string")
     return F.substring(text, 1, 10), F.substring(text, 12, 2)
 
 
+def in_calendar(ts_ms: Column) -> Column:
+    """Whether an epoch-ms value lies in the years 1 to 9999; one in nanoseconds doesn't."""
+    return ts_ms.between(-62_135_596_800_000, 253_402_300_799_999)
+
+
+def utc_hour(ts: Column) -> Column:
+    """The start of a TIMESTAMP's UTC hour, whatever the session zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
 def local_day(ts_ms: Column, zone: str = "UTC") -> Column:
     return local_day_hour(ts_ms, zone)[0]
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.timefmt import local_day
 from pulsegrid.operators.activity import parsed_events
 from pulsegrid.sources.topics import MESSAGE_ID, distinct_messages
 
@@ -22,7 +23,7 @@ def valid_messages(messages: DataFrame) -> DataFrame:
     ev = parsed_events(messages).where(F.col("reason").isNull())
     ev = distinct_messages(ev.select(*MESSAGE_ID, "mid", "ts", "dt", "arrival"))
     return ev.withColumn("arrival_ms", F.unix_millis("arrival")).withColumn(
-        "arrival_dt", F.date_format(F.col("arrival"), "yyyy-MM-dd"))
+        "arrival_dt", local_day(F.unix_millis("arrival")))
 
 
 def hot_devices(messages: DataFrame, min_share: float = 0.01) -> DataFrame:

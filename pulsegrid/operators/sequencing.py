@@ -1,31 +1,28 @@
 """Running counts per key that stay balanced when one key holds a large share of rows.
 
 A window partitioned by the key alone sends every row of a key to one task.
-Here rows are first range-partitioned on ``(key, order)``: the sampled range
-bounds split a hot key over several tasks, each holding a contiguous stretch
-of its ordered rows. Each stretch is numbered locally, and the totals of the
-earlier stretches of the same key (one small row per key and stretch) are
-added as an offset. The result equals a running count over the whole key.
+Here the caller names a ``chunk`` of the order, such as the hour of a timestamp.
+Rows are counted within ``(key, chunk)``, and the totals of the key's earlier
+chunks (one small row each) are added as an offset. The chunk comes from the row
+itself, so the result doesn't depend on how Spark lays out its partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_count(df: DataFrame, keys: list[str], order: list[str], flag: str, out: str,
-                  partitions: int | None = None) -> DataFrame:
+def running_count(df: DataFrame, keys: list[str], order: list[str], chunk: Column, flag: str, out: str) -> DataFrame:
     """Adds ``out`` = number of rows with ``flag`` true up to and including this row, per key.
 
-    ``order`` must make rows unique within a key so the count is repeatable.
+    ``order`` must make rows unique within a key so the count is repeatable;
+    ``chunk`` must never decrease along it.
     """
-    ordered = (df.repartitionByRange(*( [partitions] if partitions else []), *keys, *order)
-               .withColumn("_chunk", F.spark_partition_id())
-               .withColumn("_f", F.col(flag).cast("long")))
+    marked = df.withColumn("_chunk", chunk).withColumn("_f", F.col(flag).cast("long"))
     local = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    numbered = ordered.withColumn("_local", F.sum("_f").over(local))
-    totals = numbered.groupBy(*keys, "_chunk").agg(F.sum("_f").alias("_t"))
+    numbered = marked.withColumn("_local", F.sum("_f").over(local))
+    totals = marked.groupBy(*keys, "_chunk").agg(F.sum("_f").alias("_t"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(before), F.lit(0))).drop("_t")
     return (numbered.join(offsets, [*keys, "_chunk"], "inner")
@@ -33,6 +30,6 @@ def running_count(df: DataFrame, keys: list[str], order: list[str], flag: str, o
             .drop("_chunk", "_f", "_local", "_off"))
 
 
-def row_numbers(df: DataFrame, keys: list[str], order: list[str], out: str) -> DataFrame:
+def row_numbers(df: DataFrame, keys: list[str], order: list[str], chunk: Column, out: str) -> DataFrame:
     """1-based position of each row within its key in ``order``."""
-    return running_count(df.withColumn("_one", F.lit(True)), keys, order, "_one", out).drop("_one")
+    return running_count(df.withColumn("_one", F.lit(True)), keys, order, chunk, "_one", out).drop("_one")
