@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulsegrid.functions.pagelog import CORRUPT_FIELD, integer_text_to_long
+from pulsegrid.functions.nested_json import json_value
+from pulsegrid.functions.pagelog import integer_text_to_long
 from pulsegrid.functions.projection import evaluate_once
 
 ENVELOPE_SCHEMA = T.StructType([
-    T.StructField("table", T.StringType()),
+    T.StructField("table", T.VariantType()),
     T.StructField("type", T.StringType()),
     T.StructField("pkNames", T.ArrayType(T.StringType())),
     T.StructField("data", T.ArrayType(T.VariantType())),
@@ -26,7 +27,6 @@ ENVELOPE_SCHEMA = T.StructType([
     T.StructField("database", T.StringType()),
     T.StructField("es", T.StringType()),
     T.StructField("ts", T.StringType()),
-    T.StructField(CORRUPT_FIELD, T.StringType()),
 ])
 
 # The tables routed to the dimension store; every other table is a fact.
@@ -36,33 +36,15 @@ DIM_TABLES = ("user_info", "sku_info", "base_province")
 # The three data-manipulation operations and their one-letter codes.
 DML_CODES = {"INSERT": "I", "UPDATE": "U", "DELETE": "D"}
 
-_TOP = [f.name for f in ENVELOPE_SCHEMA.fields if f.name != CORRUPT_FIELD]
-
-
-def parse_envelope(value: Column) -> Column:
-    return F.from_json(value, ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
-
-
-def is_json_object(value: Column, parsed: Column) -> Column:
-    """True when ``value`` is a JSON object (see the page-log parser for the rule)."""
-    any_field = F.lit(False)
-    for name in _TOP:
-        any_field = any_field | parsed[name].isNotNull()
-    return (F.when(value.isNull(), F.lit(False))
-            .when(parsed[CORRUPT_FIELD].isNull(), F.lit(True))
-            .when(any_field, F.lit(True))
-            .otherwise(F.try_parse_json(value).isNotNull() & F.ltrim(value).startswith("{")))
-
-
 def envelope_columns(messages: DataFrame) -> DataFrame:
     """Parsed envelopes: message id, arrival, JSON-object flag and typed envelope fields."""
-    e = messages.withColumn("e", parse_envelope(F.col("value")))
-    obj = is_json_object(F.col("value"), F.col("e"))
+    e = evaluate_once(messages.withColumn("e", json_value(F.col("value"), ENVELOPE_SCHEMA)), ["e"])
+    table = F.when(F.schema_of_variant("e.table") == "STRING", F.try_variant_get("e.table", "$", "string"))
     return evaluate_once(e.select(
         "topic", "partition", "offset", F.col("timestamp").alias("arrival"), "value",
-        obj.alias("is_object"),
-        F.when(obj, F.col("e.table")).alias("table_name"),
-        F.when(obj, F.col("e.type")).alias("op_type"),
+        F.col("e").isNotNull().alias("is_object"),
+        table.alias("table_name"),
+        F.col("e.type").alias("op_type"),
         F.col("e.isDdl").alias("is_ddl"),
         F.col("e.pkNames").alias("pk_names"),
         F.col("e.data").alias("data"),

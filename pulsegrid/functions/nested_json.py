@@ -1,19 +1,32 @@
 """Nested JSON: encoding structs and arrays of structs, schema-less path reads, typed decoding.
 
-Schema-less reads parse the text once into a VARIANT (``try_parse_json``:
-null for invalid JSON) and navigate it with ``try_variant_get``, which also
-casts (a rating written as "8.5" reads as the double 8.5).
+Schema-less reads parse the text once into a VARIANT (null for invalid JSON) and
+navigate it with ``try_variant_get``, which also casts (a rating written as "8.5" reads as the double 8.5).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def json_value(text: Column, data_type: T.DataType) -> Column:
+    """The single JSON value a text consists of, read as ``data_type``; null for anything else.
+
+    Spark's parser stops after the first value and ignores what follows. The text
+    is therefore read as the first of two array elements: a text that holds more than
+    one value, or closes the array, doesn't leave exactly two.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(data_type), _STRICT)
+    return F.get(F.transform(F.array(pair), lambda p: F.when(F.size(p) == 2, F.get(p, F.lit(0)))), F.lit(0))
 
 
 def parse_object(text: Column) -> Column:
     """VARIANT of a JSON object; null for null, invalid JSON or a non-object root."""
-    return F.when(F.ltrim(text).startswith("{"), F.try_parse_json(text))
+    return F.when(F.ltrim(text).startswith("{"), json_value(text, T.VariantType()))
 
 
 def path_text(variant: Column, path: str) -> Column:

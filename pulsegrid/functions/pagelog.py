@@ -2,9 +2,9 @@
 
 A page-log message value is one JSON object:
 ``{"common": {...}, "page": {...} | "start": {...}, "displays": [...],
-"actions": [...], "err": {...}, "ts": <epoch ms>}``. All leaf fields are read
-as text so that a field of an unexpected JSON type never voids its neighbours;
-numbers are cast afterwards with ``try_cast``.
+"actions": [...], "err": {...}, "ts": <epoch ms>}``. The leaf fields that jobs
+read are taken as text so that a field of an unexpected JSON type never voids
+its neighbours; numbers are cast afterwards with ``try_cast``.
 
 A message is *valid* when its value is a JSON object with a non-null
 ``common.mid`` and a ``ts`` that is an integer or a string of digits. A valid
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulsegrid.functions.nested_json import json_value
 from pulsegrid.functions.projection import evaluate_once
 
 _S = T.StringType()
@@ -27,18 +28,13 @@ def _struct(*names: str) -> T.StructType:
     return T.StructType([T.StructField(n, _S) for n in names])
 
 
-CORRUPT_FIELD = "_corrupt_record"
-
 PAGE_LOG_SCHEMA = T.StructType([
     T.StructField("common", _struct("ar", "ba", "ch", "is_new", "md", "mid", "os", "uid", "vc")),
     T.StructField("page", _struct("page_id", "last_page_id", "during_time", "item", "item_type",
                                   "source_type")),
     T.StructField("start", _struct("entry", "loading_time")),
     T.StructField("err", _struct("error_code", "msg")),
-    T.StructField("displays", T.ArrayType(_struct("display_type", "item", "item_type", "order", "pos_id"))),
-    T.StructField("actions", T.ArrayType(_struct("action_id", "item", "item_type", "ts"))),
-    T.StructField("ts", _S),
-    T.StructField(CORRUPT_FIELD, _S),
+    T.StructField("ts", T.VariantType()),
 ])
 
 # Rejection reasons, in the order they are tested.
@@ -47,25 +43,6 @@ MISSING_MID = "missing_mid"
 MISSING_TS = "missing_ts"
 BAD_TS = "bad_ts"
 
-_TOP_FIELDS = [f.name for f in PAGE_LOG_SCHEMA.fields if f.name != CORRUPT_FIELD]
-
-
-def _is_json_object(value: Column, parsed: Column) -> Column:
-    """True when ``value`` is a JSON object.
-
-    ``from_json`` sets the corrupt-record field both for malformed text and for
-    a field of an unexpected type. A record with any declared field parsed is
-    an object; only the rare record with every declared field null and the
-    corrupt field set is re-checked with a full parse.
-    """
-    any_field = F.lit(False)
-    for name in _TOP_FIELDS:
-        any_field = any_field | parsed[name].isNotNull()
-    return (F.when(value.isNull(), F.lit(False))
-            .when(parsed[CORRUPT_FIELD].isNull(), F.lit(True))
-            .when(any_field, F.lit(True))
-            .otherwise(F.try_parse_json(value).isNotNull() & F.ltrim(value).startswith("{")))
-
 
 def integer_text_to_long(raw: Column) -> Column:
     """BIGINT when the text is an integer (optionally signed), else null."""
@@ -78,11 +55,11 @@ def parse_page_log(messages: DataFrame) -> DataFrame:
     ``reason`` is null for valid messages, else the first rejection reason
     that applies: malformed_json, missing_mid, missing_ts, bad_ts.
     """
-    j = F.from_json(F.col("value"), PAGE_LOG_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
-    df = messages.withColumn("j", j)
-    is_obj = _is_json_object(F.col("value"), F.col("j"))
-    ts_raw = F.col("j.ts")
-    ts = F.when(is_obj, integer_text_to_long(ts_raw))
+    df = evaluate_once(messages.withColumn("j", json_value(F.col("value"), PAGE_LOG_SCHEMA)), ["j"])
+    is_obj = F.col("j").isNotNull()
+    ts_raw = F.try_variant_get("j.ts", "$", "string")
+    digits = F.when((F.schema_of_variant("j.ts") == "BIGINT") | ts_raw.rlike(r"^[0-9]+\z"), ts_raw)
+    ts = digits.try_cast("bigint")
     reason = (F.when(~is_obj, F.lit(MALFORMED_JSON))
               .when(F.col("j.common.mid").isNull(), F.lit(MISSING_MID))
               .when(ts_raw.isNull(), F.lit(MISSING_TS))

@@ -12,7 +12,7 @@ large share of all messages never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.pagelog import common_fields, is_session_entry, parse_page_log
@@ -147,12 +147,12 @@ def active_devices_by_hour(messages: DataFrame) -> DataFrame:
 def dedup_counts(messages: DataFrame) -> DataFrame:
     """Per source partition: entry events before and survivors after the daily dedup."""
     ev = distinct_messages(entry_events(messages).select("topic", "partition", "offset", "dt", "mid", "ts"))
-    before = ev.groupBy("partition").agg(F.count(F.lit(1)).alias("entries_before"))
-    after = (first_entry_per_day(ev, []).groupBy("partition")
-             .agg(F.count(F.lit(1)).alias("entries_after")))
-    return (before.join(after, "partition", "left")
-            .select("partition", "entries_before",
-                    F.coalesce("entries_after", F.lit(0)).cast("bigint").alias("entries_after")))
+    per_device = ev.groupBy("dt", "mid", "partition").agg(F.count(F.lit(1)).alias("n"),
+                                                          F.min(F.struct("ts", "partition", "offset")).alias("first"))
+    # at most one row per partition for each device and day
+    day_first = F.min("first").over(Window.partitionBy("dt", "mid"))
+    return (per_device.withColumn("survives", (F.col("first") == day_first).cast("bigint")).groupBy("partition")
+            .agg(F.sum("n").alias("entries_before"), F.sum("survives").alias("entries_after")))
 
 
 def first_visits_preview(messages: DataFrame, n: int = 100) -> DataFrame:

@@ -19,7 +19,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _json_number(text):
     d = decimal.Decimal(text)
-    return int(d) if d == d.to_integral_value() else d.normalize()
+    return int(d) if d == d.to_integral_value() else d.normalize(decimal.Context(prec=60))
 
 
 def norm(v):
@@ -32,7 +32,7 @@ def norm(v):
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return v.normalize(decimal.Context(prec=60))
     if isinstance(v, datetime.datetime):
         return v if v.tzinfo is None else v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
