@@ -1,9 +1,9 @@
 """Command-line entry points of the production jobs.
 
-    python -m pulsegrid.jobs route --changes <archive> --store <folder> --facts <folder> \
+    python -m pulsegrid.jobs route --changes <archive> --store <folder> --facts <folder> --rejects <folder> \
         [--dim-tables user_info,sku_info,base_province]
     python -m pulsegrid.jobs route-stream --changes <archive or folder> --root <folder> [--once]
-    python -m pulsegrid.jobs dau --log <archive> --out <folder> [--zone UTC]
+    python -m pulsegrid.jobs dau --log <archive> --out <folder> --rejects <folder> [--zone UTC]
     python -m pulsegrid.jobs ingest --log <archive> --events <folder> --rejects <folder> --audit <folder> \
         [--group dau_app] [--zone UTC]
     python -m pulsegrid.jobs dau-stream --log <archive or folder> --root <folder> [--bounded "25 hours"] [--once]
@@ -40,14 +40,20 @@ def _tables(text: str) -> tuple[str, ...]:
 
 
 def route(args, spark) -> None:
-    """Change archive to the latest dimension images and per-topic fact rows."""
-    routed = cdc.route_changes(read_topic_archive(spark, args.changes), _tables(args.dim_tables))
-    routed = routed.persist()
-    (routed.where(F.col("kind") == "dim").select(F.col("target").alias("key"), "value")
-     .write.mode("append").parquet(args.store))
-    write_topic_folders(routed.where(F.col("kind") == "fact").select(
-        F.col("target").alias("topic"), F.lit(None).cast("string").alias("key"), "value"), args.facts)
-    routed.unpersist()
+    """Change archive to the dimension store, per-topic fact rows and quarantined envelopes.
+
+    The store keeps the image with the latest source position per key, so a
+    repeated or older batch leaves it as it is. Fact rows and rejects are appended.
+    """
+    messages, dim_tables = read_topic_archive(spark, args.changes), _tables(args.dim_tables)
+    routed = cdc.route_changes(messages, dim_tables).persist()
+    try:
+        stores.refresh_dim_store_folder(args.store, routed.where(F.col("kind") == "dim").withColumnRenamed("target", "store_key"))
+        write_topic_folders(routed.where(F.col("kind") == "fact").select(
+            F.col("target").alias("topic"), F.lit(None).cast("string").alias("key"), "value"), args.facts)
+        cdc.rejects(messages, dim_tables).write.mode("append").parquet(args.rejects)
+    finally:
+        routed.unpersist()
 
 
 def route_stream(args, spark) -> None:
@@ -57,8 +63,11 @@ def route_stream(args, spark) -> None:
 
 
 def daily_devices(args, spark) -> None:
-    records = activity.daily_active_records(read_topic_archive(spark, args.log), args.zone)
+    """Page-log archive to daily documents by index, and quarantined messages with their reason."""
+    messages = read_topic_archive(spark, args.log)
+    records = activity.daily_active_records(messages, args.zone)
     stores.merge_into_index_folder(args.out, activity.with_index_routing(records))
+    activity.rejects_of(activity.parsed_events(messages)).write.mode("append").parquet(args.rejects)
 
 
 def ingest(args, spark) -> None:
@@ -113,6 +122,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--changes", required=True)
     p.add_argument("--store", required=True)
     p.add_argument("--facts", required=True)
+    p.add_argument("--rejects", required=True)
     p.add_argument("--dim-tables", default=",".join(DIM_TABLES))
     p.set_defaults(run=route)
     p = sub.add_parser("route-stream")
@@ -124,6 +134,7 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("dau")
     p.add_argument("--log", required=True)
     p.add_argument("--out", required=True)
+    p.add_argument("--rejects", required=True)
     p.add_argument("--zone", default="UTC")
     p.set_defaults(run=daily_devices)
     p = sub.add_parser("ingest")

@@ -191,48 +191,39 @@ def device_anomaly_scores(messages: DataFrame, zone: str = "UTC", threshold: flo
                     (score >= F.lit(threshold)).alias("is_suspect"))
 
 
-def daily_active_forecast(messages: DataFrame, horizon: int = 7, zone: str = "UTC",
-                          min_day_share: float = 0.05, weekly_min_days: int = 14) -> DataFrame:
-    """Forecast the daily active devices of the ``horizon`` days after the last observed day.
-
-    A least-squares model of the observed days: a linear trend in the day
-    number, plus one indicator per weekday when at least
-    ``weekly_min_days`` days are observed; with fewer than three days, the
-    mean level. The 95% band is the forecast plus or minus 1.96 times the
-    residual root-mean-square error. The daily series has one row per day,
-    so fitting it is small whatever the data volume; the work that grows is
-    the device-day aggregation feeding it.
+def daily_active_forecast(messages: DataFrame, horizon: int = 7, zone: str = "UTC") -> DataFrame:
+    """Forecast the daily active devices of the ``horizon`` days after the last day with an entry."""
+    features = device_day_features(messages, zone).where(F.col("entries") > 0)
+    return forecast_series(features.groupBy("dt").agg(F.count(F.lit(1)).alias("active_devices")), horizon)
+
+
+def forecast_series(daily: DataFrame, horizon: int = 7, reg_param: float = 0.01) -> DataFrame:
+    """The ``horizon`` days after the last one of ``daily`` (dt, active_devices), with a 95% band.
+
+    One ridge regression for series of any length: a linear trend in the day
+    number plus one indicator per weekday, whose penalty keeps short series
+    near their mean. A day weighs as much as it has devices, so days that only a
+    few late or misdated events reach hardly move the fit. The band is the
+    forecast plus or minus 1.96 times the residual root-mean-square error. The
+    series has one row per day, so fitting it is small whatever the data volume.
     """
-    daily = observed_days(device_day_features(messages, zone), min_day_share).where("observed")
     daily = _calendar(daily.withColumn("_date", F.to_date("dt"))).withColumn(
         "label", F.col("active_devices").cast("double")).persist()
-    stats = daily.agg(F.count(F.lit(1)).alias("n"), F.max("_date").alias("last")).first()
-    n_days = stats["n"]
-    if n_days == 0:
-        return daily.select(F.lit(None).cast("string").alias("dt"), F.lit(None).cast("int").alias("horizon"),
-                            *[F.lit(None).cast("double").alias(c) for c in
-                              ("forecast_active_devices", "lower_95", "upper_95")],
-                            F.lit(None).cast("string").alias("method")).limit(0)
+    last = daily.agg(F.max("_date")).first()[0]
+    if last is None:
+        return daily.select("dt", F.lit(0).alias("horizon"), *[F.lit(0.0).alias(c) for c in (
+            "forecast_active_devices", "lower_95", "upper_95")], F.lit("").alias("method"))
     future = daily.sparkSession.range(1, horizon + 1).select(F.col("id").cast("int").alias("horizon"))
-    future = _calendar(future.withColumn("_date", F.date_add(F.lit(stats["last"]), F.col("horizon"))))
-    if n_days < 3:
-        level = daily.agg(F.avg("label").alias("_f"), F.coalesce(F.stddev_samp("label"), F.lit(0.0)).alias("_e"))
-        pred = future.withColumn("_k", F.lit(1)).join(F.broadcast(level.withColumn("_k", F.lit(1))), "_k")
-        method = "level"
-    else:
-        inputs = ["_t"] + (WEEKDAYS if n_days >= weekly_min_days else [])
-        method = "trend_weekday" if len(inputs) > 1 else "trend"
-        assembler = VectorAssembler(inputCols=inputs, outputCol="_features")
-        fit = LinearRegression(featuresCol="_features", labelCol="label", predictionCol="_f",
-                               solver="normal").fit(assembler.transform(daily))
-        rmse = fit.summary.rootMeanSquaredError
-        pred = fit.transform(assembler.transform(future)).withColumn("_e", F.lit(rmse))
+    future = _calendar(future.withColumn("_date", F.date_add(F.lit(last), F.col("horizon"))))
+    assembler = VectorAssembler(inputCols=["_t", *WEEKDAYS], outputCol="_features")
+    fit = LinearRegression(featuresCol="_features", labelCol="label", predictionCol="_f", weightCol="label",
+                           regParam=reg_param, solver="normal").fit(assembler.transform(daily))
+    band = F.lit(1.96 * fit.summary.rootMeanSquaredError)
     f = F.greatest(F.col("_f"), F.lit(0.0))
-    return pred.select(F.date_format("_date", "yyyy-MM-dd").alias("dt"), "horizon",
-                       f.alias("forecast_active_devices"),
-                       F.greatest(F.col("_f") - F.lit(1.96) * F.col("_e"), F.lit(0.0)).alias("lower_95"),
-                       (f + F.lit(1.96) * F.col("_e")).alias("upper_95"),
-                       F.lit(method).alias("method"))
+    return fit.transform(assembler.transform(future)).select(
+        F.date_format("_date", "yyyy-MM-dd").alias("dt"), "horizon", f.alias("forecast_active_devices"),
+        F.greatest(F.col("_f") - band, F.lit(0.0)).alias("lower_95"), (f + band).alias("upper_95"),
+        F.lit("trend_weekday").alias("method"))
 
 
 def _calendar(df: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pulsegrid.plans import activity, cdc, offsets
 def test_route_job_writes_store_and_fact_topics(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.01")
     args = argparse.Namespace(changes=os.path.join(folder, "change_log.parquet"), store=str(tmp_path / "store"),
-                              facts=str(tmp_path / "facts"), dim_tables="user_info,sku_info,base_province")
+                              facts=str(tmp_path / "facts"),
+                              rejects=str(tmp_path / "rejects"), dim_tables="user_info,sku_info,base_province")
     jobs.route(args, spark)
     routed = cdc.cdc_route_changes(spark, folder)
     assert pq.read_table(args.store).num_rows == routed.where("kind = 'dim'").count()
@@ -23,10 +24,31 @@ def test_route_job_writes_store_and_fact_topics(spark, data_root, tmp_path):
     assert {d.split("=", 1)[1] for d in os.listdir(args.facts) if d.startswith("topic=")} == topics
 
 
+def test_route_job_keeps_one_row_per_key_and_ignores_an_older_batch(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    log = spark.read.parquet(os.path.join(folder, "change_log.parquet"))
+    middle = log.selectExpr("percentile_approx(offset, 0.5)").first()[0]
+    log.where(log["offset"] <= middle).write.parquet(str(tmp_path / "older"))
+    args = argparse.Namespace(changes=os.path.join(folder, "change_log.parquet"), store=str(tmp_path / "store"),
+                              facts=str(tmp_path / "facts"), rejects=str(tmp_path / "rejects"),
+                              dim_tables="user_info,sku_info,base_province")
+    stored = lambda: sorted(zip(*[pq.read_table(args.store).column(c).to_pylist() for c in ("key", "value")]))
+    jobs.route(args, spark)
+    first = stored()
+    assert len({k for k, _ in first}) == len(first) > 0
+    jobs.route(args, spark)
+    assert stored() == first
+    args.changes = str(tmp_path / "older")
+    jobs.route(args, spark)
+    assert stored() == first
+    assert spark.read.parquet(args.rejects).where("reason is null").count() == 0
+
+
 def test_route_job_takes_the_dimension_table_list(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.01")
     args = argparse.Namespace(changes=os.path.join(folder, "change_log.parquet"), store=str(tmp_path / "store"),
-                              facts=str(tmp_path / "facts"), dim_tables="base_province")
+                              facts=str(tmp_path / "facts"),
+                              rejects=str(tmp_path / "rejects"), dim_tables="base_province")
     jobs.route(args, spark)
     keys = [k for k in pq.read_table(args.store).column("key").to_pylist()]
     assert keys and all(k.startswith("MID:BASE_PROVINCE:") for k in keys)
@@ -34,7 +56,8 @@ def test_route_job_takes_the_dimension_table_list(spark, data_root, tmp_path):
 
 def test_dau_job_writes_one_folder_per_index(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.01")
-    args = argparse.Namespace(log=os.path.join(folder, "page_log.parquet"), out=str(tmp_path / "dau"), zone="UTC")
+    args = argparse.Namespace(log=os.path.join(folder, "page_log.parquet"), out=str(tmp_path / "dau"),
+                              rejects=str(tmp_path / "rejects"), zone="UTC")
     jobs.daily_devices(args, spark)
     days = {r.dt for r in activity.dau_daily_devices(spark, folder).select("dt").distinct().collect()}
     assert {d for d in os.listdir(args.out) if d.startswith("index_name=")} == {f"index_name=dau_info{d}" for d in days}

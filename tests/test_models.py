@@ -99,35 +99,20 @@ def test_anomaly_features_are_exact_and_scores_monotone(spark, folder):
                 assert got[a].anomaly_score >= got[b].anomaly_score - 1e-9
 
 
-def test_forecast_matches_direct_least_squares(spark, folder):
-    observed = _observed_days(duck(folder))
-    got = sorted(models.dau_forecast(spark, folder).collect(), key=lambda r: r.horizon)
-    if not observed:
-        assert got == []
-        return
-    days = sorted(observed)
-    dates = [datetime.date.fromisoformat(d) for d in days]
-    y = np.array([observed[d] for d in days], dtype=float)
-
-    def design(ds, weekly):
-        cols = [np.ones(len(ds)), np.array([(d - datetime.date(1970, 1, 1)).days for d in ds], dtype=float)]
-        if weekly:
-            cols += [np.array([float(d.isoweekday() % 7 + 1 == k) for d in ds]) for k in range(2, 8)]
-        return np.column_stack(cols)
-
-    future = [dates[-1] + datetime.timedelta(days=h) for h in range(1, 8)]
-    if len(days) < 3:
-        want = np.full(7, y.mean())
-        err = y.std(ddof=1) if len(y) > 1 else 0.0
-    else:
-        weekly = len(days) >= 14
-        x = design(dates, weekly)
-        beta = np.linalg.lstsq(x, y, rcond=None)[0]
-        err = float(np.sqrt(np.mean((x @ beta - y) ** 2)))
-        want = design(future, weekly) @ beta
-    assert [r.dt for r in got] == [d.isoformat() for d in future]
-    scale = max(1.0, y.max())
-    for r, f in zip(got, want):
-        assert abs(r.forecast_active_devices - max(f, 0.0)) <= 1e-6 * scale
-        assert abs(r.upper_95 - (max(f, 0.0) + 1.96 * err)) <= 1e-6 * scale
-        assert abs(r.lower_95 - max(f - 1.96 * err, 0.0)) <= 1e-6 * scale
+@pytest.mark.parametrize("days", [1, 2, 5, 13, 60])
+def test_forecast_follows_trend_and_weekdays_at_any_length(spark, days):
+    start = datetime.date(2026, 1, 5)
+    level = lambda i: 1000 + 5 * i + 100 * ((start + datetime.timedelta(days=i)).weekday() == 5)
+    series = [((start + datetime.timedelta(days=i)).isoformat(), level(i)) for i in range(days)]
+    got = sorted(model_ops.forecast_series(spark.createDataFrame(series, "dt string, active_devices long")).collect(), key=lambda r: r.horizon)
+    assert [r.dt for r in got] == [(start + datetime.timedelta(days=days + h)).isoformat() for h in range(7)]
+    for h, r in enumerate(got):
+        assert abs(r.forecast_active_devices - level(days + h)) <= (30 if days > 14 else 200)
+        assert r.lower_95 <= r.forecast_active_devices <= r.upper_95
+
+
+def test_forecast_counts_every_day_and_takes_an_empty_log(spark, folder):
+    got = models.dau_forecast(spark, folder)
+    last = activity.dau_by_date(spark, folder).agg({"dt": "max"}).first()[0]
+    assert got.count() == 7 and got.agg({"dt": "min"}).first()[0] > last
+    assert model_ops.forecast_series(spark.createDataFrame([], "dt string, active_devices long")).count() == 0
