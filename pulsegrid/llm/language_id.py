@@ -67,11 +67,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Model:
     """Log frequencies per language; a word's scores are looked up or derived once, then remembered."""
 
-    def __init__(self, languages: list[str], entries: dict[tuple[int, str], np.ndarray]):
+    def __init__(self, languages: list[str], entries: dict[int, dict[str, tuple[float, ...]]]):
+        """``entries``: by length, the scores of each known word or n-gram, one per language."""
         self.languages, self.entries = languages, entries
-        self.seen: dict[str, np.ndarray] = {}
+        self.seen: dict[str, tuple[float, ...]] = {}
 
-    def word(self, word: str) -> np.ndarray:
+    def word(self, word: str) -> tuple[float, ...]:
         scores = self.seen.get(word)
         if scores is None:
             if len(self.seen) >= _CACHE_WORDS:
@@ -79,21 +80,22 @@ class Model:
             scores = self.seen[word] = self._word(word)
         return scores
 
-    def _word(self, word: str) -> np.ndarray:
-        known = self.entries.get((_WHOLE, word))
-        for length in _GRAMS if known is None else ():
-            found = [self.entries[length, g] for g in grams(word, length) if (length, g) in self.entries]
+    def _word(self, word: str) -> tuple[float, ...]:
+        if word in self.entries[_WHOLE]:
+            return self.entries[_WHOLE][word]
+        for length in _GRAMS:
+            known = self.entries[length]
+            found = [known[g] for g in grams(word, length) if g in known]
             if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages)) if known is None else known
+                return tuple(sum(scores) / len(found) for scores in zip(*found))
+        return (0.0,) * len(self.languages)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         words = _WORD.findall(text.lower()) if text else []
         if not self.languages or not any(w.isalpha() or any(map(str.isalpha, w)) for w in words):
             return UNDETERMINED, 0.0
-        total = np.zeros(len(self.languages))
-        for word, n in Counter(words).items():
-            total += n * self.word(word)
+        counts = Counter(words)
+        total = np.array(list(counts.values()), float) @ np.array([self.word(w) for w in counts])
         share = np.exp(total - total.max())
         return self.languages[int(total.argmax())], float(1 / share.sum())
 
@@ -108,7 +110,7 @@ def fit(labelled: DataFrame, sample_per_language: int = 3000, max_entries: int =
               .groupBy("lang", "length", "part").agg(F.sum("n").alias("n")))
     commonest = Window.partitionBy("lang", "length").orderBy(F.desc("n"), "part")
     kept = counts.withColumn("total", F.sum("n").over(Window.partitionBy("lang", "length")))
-    kept = kept.withColumn("rank", F.row_number().over(commonest)).where(F.col("rank") <= max_entries).toPandas()
+    kept = kept.withColumn("rank", F.row_number().over(commonest)).where(F.col("rank") <= max_entries).toArrow().to_pandas()
     languages = sorted(kept["lang"].unique())
     number = {lang: i for i, lang in enumerate(languages)}
     totals_of = kept.groupby(["length", "lang"])["total"].first()
@@ -117,7 +119,10 @@ def fit(labelled: DataFrame, sample_per_language: int = 3000, max_entries: int =
              for length in (_WHOLE, *_GRAMS)}
     for lang, length, part, n, total in kept[["lang", "length", "part", "n", "total"]].itertuples(index=False):
         entries.setdefault((length, part), floor[length].copy())[number[lang]] = np.log((n + 0.1) / (total + 1))
-    return Model(languages, entries)
+    by_length: dict[int, dict[str, tuple[float, ...]]] = {length: {} for length in floor}
+    for (length, part), scores in entries.items():
+        by_length[length][part] = tuple(scores.tolist())
+    return Model(languages, by_length)
 
 
 def _predict(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -27,9 +27,7 @@ def test_held_out_accuracy_with_unseen_words(spark):
 
 
 def test_backoff_uses_words_then_the_longest_known_grams():
-    import numpy as np
-    entries = {(0, "abc"): np.array([0.0, -9.0]), (3, "abc"): np.array([-9.0, 0.0]), (1, "z"): np.array([-1.0, -2.0]),
-               (2, "yz"): np.array([-4.0, -3.0])}
+    entries = {0: {"abc": (0.0, -9.0)}, 1: {"z": (-1.0, -2.0)}, 2: {"yz": (-4.0, -3.0)}, 3: {"abc": (-9.0, 0.0)}, 4: {}, 5: {}}
     model = language_id.Model(["aa", "bb"], entries)
     assert model.predict("ABC")[0] == "aa"
     assert model.predict("abcd")[0] == "bb"
