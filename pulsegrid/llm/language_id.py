@@ -105,7 +105,7 @@ def fit(labelled: DataFrame, sample_per_language: int = 3000, max_entries: int =
     rows = labelled.where("lang is not null and text is not null").select("lang", "text")
     totals = rows.groupBy("lang").count().withColumn("rate", F.lit(sample_per_language) / F.col("count"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = rows.join(totals.select("lang", "rate"), "lang").where(draw < F.col("rate")).select("lang", "text")
+    sample = rows.join(F.broadcast(totals.select("lang", "rate")), "lang")  # a row per language.where(draw < F.col("rate")).select("lang", "text")
     counts = (sample.mapInArrow(_count, "lang string, length int, part string, n long")
               .groupBy("lang", "length", "part").agg(F.sum("n").alias("n")))
     commonest = Window.partitionBy("lang", "length").orderBy(F.desc("n"), "part")
