@@ -43,7 +43,7 @@ DEPTH = 6
 _TIERS = (6, 4, 2)  # context depths at which rare contexts are shortened
 END = 0xFF
 _GRAM, _WORD = 0, 1
-_HELD = 2_000_000
+_HELD = 1_000_000
 _BEYOND = np.uint64(2 ** 64 - 1)  # ends sorted lists, so that every lookup has a place
 
 
