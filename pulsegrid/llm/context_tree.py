@@ -45,6 +45,8 @@ END = 0xFF
 _GRAM, _WORD = 0, 1
 _HELD = 1_000_000
 _BEYOND = np.uint64(2 ** 64 - 1)  # ends sorted lists, so that every lookup has a place
+# how many bits of a byte two grams of one context decide at the same nodes, by the bytes' XOR; 256: another context
+_DECISIONS = np.array([8] + [9 - apart.bit_length() for apart in range(1, 257)])
 
 
 def byte_grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,25 +132,30 @@ class ContextTree:
         self.grams = grams
 
     @functools.cached_property
-    def nodes(self) -> list[list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
-        """Per bit and context depth: sorted node numbers, with the log10 chances of a zero and a one there.
+    def levels(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """By context depth, from none on: the sorted grams, and per bit the log odds of a one where each gram decides it.
 
-        The chances hold where no longer context is known; they mix the estimates of the node and all shorter contexts.
+        The odds hold where no longer context is known; they mix the estimates of the node and all shorter contexts.
         """
-        levels = []
+        counted = []
         held, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for depth in range(DEPTH, -1, -1):
             more, n = self.grams.get(depth, (held[:0], counts[:0]))
             held, place = np.unique(np.concatenate([_last(held, depth), more]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, n]), len(held)).astype(np.int64)
-            levels.append((held, counts))
-        return [self._chances(levels, bit) for bit in range(8)]
+            counted.append((held, counts))
+        odds = [np.zeros((8, len(held)), np.float32) for held, _ in reversed(counted)]
+        for bit in range(8):
+            for level, found in zip(odds, self._odds(counted, bit)):
+                level[bit] = found
+        return [(held, level) for (held, _), level in zip(reversed(counted), odds)]
 
     @classmethod
-    def _chances(cls, levels: list[tuple[np.ndarray, np.ndarray]], bit: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        built: list[tuple[np.ndarray, ...]] = []
+    def _odds(cls, counted: list[tuple[np.ndarray, np.ndarray]], bit: int) -> Iterator[np.ndarray]:
+        """The log odds of one bit for each gram of each depth, from no context on; ``counted`` begins with the longest."""
+        built = []
         nodes = zeros = ones = weighted = None
-        for depth, (grams, counts) in zip(range(DEPTH, -1, -1), levels):
+        for depth, (grams, counts) in zip(range(DEPTH, -1, -1), counted):
             below, below_zeros, below_ones, below_weighted = nodes, zeros, ones, weighted
             ids, one = cls._node(grams, depth, bit)  # in order, as the grams are
             nodes, first = np.unique(ids, return_index=True)
@@ -157,26 +164,21 @@ class ContextTree:
             own = weighted = _log_kt(zeros, ones)
             share, parent = np.ones(len(nodes)), None
             if below is not None:
-                parent = np.searchsorted(nodes, _last(below, depth))
+                parent = np.searchsorted(nodes, _last(below, depth)).astype(np.int32)
                 total = lambda values: np.bincount(parent, values, len(nodes))
                 shortened = _log_kt(zeros - total(below_zeros), ones - total(below_ones))
                 weighted = math.log(0.5) + np.logaddexp(own, total(below_weighted) + shortened)
                 share = np.exp(own - weighted + math.log(0.5))
-            built.append((nodes, zeros + 0.5, ones + 0.5, share, parent))
-        found = []
-        for depth in range(DEPTH + 1):  # from no context on: what shorter contexts say, and how much they leave to longer ones
-            nodes, zero, one, share, _ = built[DEPTH - depth]
-            zero, one = zero / (zero + one), one / (zero + one)
-            if depth:
-                parent = built[DEPTH - depth + 1][4]
-                said_zero, said_one, left = said_zero[parent], said_one[parent], left[parent]
-            else:
-                said_zero = said_one = np.zeros(len(nodes))
-                left = np.ones(len(nodes))
-            found.append((np.append(nodes, _BEYOND), np.log10(said_zero + left * zero).astype(np.float32),
-                          np.log10(said_one + left * one).astype(np.float32)))
-            said_zero, said_one, left = said_zero + left * share * zero, said_one + left * share * one, left * (1 - share)
-        return found
+            built.append((np.diff(first, append=len(grams)), (ones + 0.5) / (zeros + ones + 1), share, parent))
+        # what shorter contexts say, and how much they leave to longer ones
+        said_zero, said_one, left = np.zeros(1), np.zeros(1), np.ones(1)
+        longer = None
+        while built:
+            grams_each, one, share, parent = built.pop()
+            at = np.zeros(len(one), np.int32) if longer is None else longer
+            said_zero, said_one, left, longer = said_zero[at], said_one[at], left[at], parent
+            yield np.repeat(np.log(said_one + left * one) - np.log(said_zero + left * (1 - one)), grams_each)
+            said_zero, said_one, left = said_zero + left * share * (1 - one), said_one + left * share * one, left * (1 - share)
 
     @staticmethod
     def _node(grams: np.ndarray, depth: int, bit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -194,55 +196,31 @@ class ContextTree:
         """Grams scored before and their scores, each pair in the slot of its gram's hash."""
         return np.zeros(1 << 22, np.uint64), np.full(1 << 22, np.nan, np.float32)
 
-    @classmethod
-    def _weighted(cls, grams: np.ndarray, counts: np.ndarray, depth: int, bit: int, deeper: tuple | None) -> tuple:
-        """``(ids, estimate, share, zeros, ones, log weighted probability)`` of the nodes deciding ``bit`` at ``depth``."""
-        ids, one = cls._node(grams, depth, bit)  # in order, as the grams are
-        nodes, first = np.unique(ids, return_index=True)
-        ones = np.add.reduceat(counts * one, first) if len(first) else counts
-        zeros = (np.add.reduceat(counts, first) if len(first) else counts) - ones
-        own = weighted = _log_kt(zeros, ones)
-        share = np.ones(len(nodes))
-        if deeper is not None:
-            below, below_zeros, below_ones, below_weighted = deeper
-            parent = np.searchsorted(nodes, _last(below, depth))
-            total = lambda values: np.bincount(parent, values, len(nodes))
-            shortened = _log_kt(zeros - total(below_zeros), ones - total(below_ones))
-            weighted = math.log(0.5) + np.logaddexp(own, total(below_weighted) + shortened)
-            share = np.exp(own - weighted + math.log(0.5))
-        estimate = (ones + 0.5) / (ones + zeros + 1)
-        return nodes, estimate.astype(np.float32), share.astype(np.float32), zeros, ones, weighted
-
-    @staticmethod
-    def _node(grams: np.ndarray, depth: int, bit: int) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the nodes that decide ``bit`` of each gram's last byte, and whether the bit is one.
+    def log10(self, grams: np.ndarray) -> np.ndarray:
+        """Log10 probability of each gram's last byte after the bytes before it.
 
-        A node's number is its context of ``depth`` bytes, then a one and the bits decided before.
+        Each bit is decided where the longest context knows the bits before it. Of
+        all known grams, a neighbour in sorted order shares the most bits with the wanted one.
         """
-        byte = grams & np.uint64(0xFF)
-        context = _last(grams, depth) ^ byte
-        return (context | np.uint64(1 << bit) | byte >> np.uint64(8 - bit),
-                (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(bool))
-
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        """Log10 probability of each gram's last byte after the bytes before it, worked out bit by bit."""
-        total, reach = np.zeros(len(grams)), np.full(len(grams), DEPTH)
-        for bit, levels in enumerate(self.nodes):
-            open_ = np.arange(len(grams))
-            for depth in range(DEPTH, -1, -1):
-                nodes, zero, one = levels[depth]
-                within = reach[open_] >= depth  # a context unknown for the bits before is unknown for this one
-                tried = open_[within]
-                ids, ones = self._node(grams[tried], depth, bit)
-                at = np.searchsorted(nodes, ids)
-                known = nodes[at] == ids
-                hit, at = tried[known], at[known]
-                total[hit] += np.where(ones[known], one[at], zero[at])
-                reach[hit] = depth
-                open_ = np.concatenate([open_[~within], tried[~known]])
-            total[open_] += math.log10(0.5)
-            reach[open_] = -1
-        return total
+        total, decided = np.zeros(len(grams)), np.zeros(len(grams), np.int64)
+        open_ = np.arange(len(grams))
+        for depth in range(DEPTH, -1, -1):
+            known, odds = self.levels[depth]
+            if not len(known):
+                continue
+            wanted = _last(grams[open_], depth)
+            after = np.searchsorted(known, wanted)
+            before, after = np.maximum(after - 1, 0), np.minimum(after, len(known) - 1)
+            near = np.where(known[before] ^ wanted < known[after] ^ wanted, before, after)
+            reach = _DECISIONS[np.minimum(known[near] ^ wanted, np.uint64(256)).astype(np.int64)]
+            for bit in range(8):
+                now = np.flatnonzero((decided[open_] <= bit) & (bit < reach))
+                one = (wanted[now] >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
+                ahead = odds[bit, near[now]].astype(np.float64)
+                total[open_[now]] -= np.logaddexp(0, np.where(one, -ahead, ahead))
+            decided[open_] = np.maximum(decided[open_], reach)
+            open_ = open_[decided[open_] < 8]
+        return total / math.log(10) - (8 - decided) * math.log10(2)
 
     def score(self, grams: np.ndarray) -> np.ndarray:
         """As ``log10``, but grams met before are looked up."""

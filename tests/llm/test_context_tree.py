@@ -100,7 +100,7 @@ def test_rare_contexts_are_shortened_without_losing_counts(spark):
     values, counts = np.unique(grams_of(texts)[0], return_counts=True)
     table = spark.createDataFrame(list(zip(values.astype(np.int64).tolist(), counts.tolist())), "value long, n long")
     whole, small = context_tree.fit_tree(table, 10 ** 6), context_tree.fit_tree(table, 200)
-    assert len(small.nodes[0][DEPTH][0]) < len(whole.nodes[0][DEPTH][0]) / 2
+    assert len(small.levels[DEPTH][0]) < len(whole.levels[DEPTH][0]) / 2
     unseen = np.unique(grams_of([prose(rng, 300, 40)])[0])
     assert small.score(unseen).sum() > 1.1 * whole.score(unseen).sum()  # both are negative: little is lost
     assert (10.0 ** small.score(np.arange(256, dtype=np.uint64) | values[:1] & ~np.uint64(255))).sum() == pytest.approx(1, abs=1e-4)
