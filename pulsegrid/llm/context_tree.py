@@ -43,7 +43,9 @@ DEPTH = 6
 _TIERS = (6, 4, 2)  # context depths at which rare contexts are shortened
 END = 0xFF
 _GRAM, _WORD = 0, 1
-_HELD = 1_000_000
+_BUFFERED = {_GRAM: 1 << 23, _WORD: 1 << 21}  # values sorted and counted at a time
+_BATCH_ROWS = 1 << 17
+_SLICE_BYTES = 1 << 19
 _BEYOND = np.uint64(2 ** 64 - 1)  # ends sorted lists, so that every lookup has a place
 # how many bits of a byte two grams of one context decide at the same nodes, by the bytes' XOR; 256: another context
 _DECISIONS = np.array([8] + [9 - apart.bit_length() for apart in range(1, 257)])
@@ -67,32 +69,35 @@ def byte_grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of byte grams and word hashes, added up over as much of the partition as memory allows."""
-    held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {_GRAM: [], _WORD: []}
-
-    def total(kind: int) -> tuple[np.ndarray, np.ndarray]:
-        values, place = np.unique(np.concatenate([v for v, _ in held[kind]]), return_inverse=True)
-        return values, np.bincount(place, np.concatenate([n for _, n in held[kind]])).astype(np.int64)
-
-    def flush(kind: int) -> pa.RecordBatch:
-        values, counts = total(kind)
-        held[kind] = []
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(values), kind, np.int32)), pa.array(signed(values)),
-                                           pa.array(counts)], ["kind", "value", "n"])
-
-    for part in slices(batches, "text"):
+    """Counts of byte grams and word hashes, added up whenever as many values as a buffer holds have come in."""
+    buffers = {kind: np.empty(size, np.uint64) for kind, size in _BUFFERED.items()}
+    filled = dict.fromkeys(buffers, 0)
+
+    def flush(kind: int) -> Iterator[pa.RecordBatch]:
+        values = buffers[kind][:filled[kind]]
+        values.sort()
+        first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+        counts = np.diff(first, append=len(values))
+        filled[kind] = 0
+        for begin in range(0, len(first), _BATCH_ROWS):
+            at = first[begin:begin + _BATCH_ROWS]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), kind, np.int32)), pa.array(signed(values[at])),
+                                              pa.array(counts[begin:begin + _BATCH_ROWS])], ["kind", "value", "n"])
+
+    for part in slices(batches, "text", _SLICE_BYTES):
         data, bounds = text_bytes(part.column("text"))
         data = LOWER[data]
         for kind, values in ((_GRAM, byte_grams(data, bounds)[0]), (_WORD, find_words(data, bounds).hashes)):
-            values, counts = np.unique(values, return_counts=True)
-            held[kind].append((values.astype(np.uint64), counts))
-            if sum(len(v) for v, _ in held[kind]) > _HELD:
-                held[kind] = [total(kind)]
-                if len(held[kind][0][0]) > _HELD // 2:
-                    yield flush(kind)
-    for kind in held:
-        if held[kind]:
-            yield flush(kind)
+            while len(values):
+                room = buffers[kind][filled[kind]:]
+                taken, values = values[:len(room)], values[len(room):]
+                room[:len(taken)] = taken
+                filled[kind] += len(taken)
+                if len(taken) == len(room):
+                    yield from flush(kind)
+    for kind in buffers:
+        if filled[kind]:
+            yield from flush(kind)
 
 
 def least_count(counts: DataFrame, limit: int) -> int:
@@ -243,7 +248,7 @@ def _score(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, known, log_known = shared.value
         random = np.random.default_rng()
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", _SLICE_BYTES):
             data, bounds = text_bytes(part.column("text"))
             data = LOWER[data]
             grams, rows = byte_grams(data, bounds)
