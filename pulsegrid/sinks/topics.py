@@ -27,10 +27,6 @@ def keyed_messages(records: DataFrame, topic: str | Column, key: Column, fields:
         *[F.col(c) for c in (extra or [c for c in ("dt",) if c in records.columns])])
 
 
-def unkeyed_messages(rows: DataFrame, topic: Column, value: Column) -> DataFrame:
-    return rows.select(topic.alias("topic"), F.lit(None).cast("string").alias("key"), value.alias("value"))
-
-
 def write_topic_folders(messages: DataFrame, output_root: str) -> None:
     """Append messages to one folder per topic value (at-least-once)."""
     messages.write.mode("append").partitionBy("topic").parquet(output_root)

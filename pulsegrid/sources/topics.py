@@ -1,4 +1,4 @@
-"""Topic sources: archived topic folders, live Kafka topics, and offset-based resumption.
+"""Topic sources: archived topic folders, and live Kafka topics.
 
 A topic message has the columns ``key, value, topic, partition, offset,
 timestamp``; ``(topic, partition, offset)`` identifies a message. Archives may
@@ -9,7 +9,7 @@ message with :func:`distinct_messages`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,20 +97,3 @@ def offsets_json(offsets: dict[str, dict[int, int]]) -> str:
     """Per-partition starting offsets in the Kafka source's JSON form."""
     import json
     return json.dumps({t: {str(p): o for p, o in parts.items()} for t, parts in offsets.items()})
-
-
-def from_offsets(messages: DataFrame, start_offsets: DataFrame) -> DataFrame:
-    """Messages at or after each partition's start offset (inclusive).
-
-    ``start_offsets`` has ``topic, partition, next_offset``; it holds one row
-    per topic partition, so it is tiny next to the messages and broadcast.
-    Partitions without a start row are read from their beginning.
-    """
-    starts = start_offsets.select("topic", "partition", F.col("next_offset").alias("_start"))
-    joined = messages.join(F.broadcast(starts), ["topic", "partition"], "left")
-    return joined.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).drop("_start")
-
-
-def epoch_millis(ts: Column) -> Column:
-    """Epoch milliseconds of a TIMESTAMP column."""
-    return F.unix_millis(ts)

@@ -1,14 +1,15 @@
 """Streaming change router: change topic to the dimension store and per-table fact topics.
 
 Each micro-batch is routed with the batch operators (the batch is a static
-DataFrame inside ``foreachBatch``): dimension images go to the store folder,
-fact rows to one folder per fact topic, unusable envelopes to quarantine.
-Offsets are checkpointed, so a restart resumes after the last committed batch.
-
-A batch replayed after a failure appends its rows again. The store view keeps
-the image with the greatest ``(partition, offset, row_pos)`` per key, so the
-store is idempotent under replay; fact topics are at-least-once and their view
-counts each source row once.
+DataFrame inside ``foreachBatch``): the latest dimension images are upserted into
+the bucketed store folder, fact rows go to one folder per fact topic, unusable
+envelopes to quarantine. Offsets are checkpointed, so a restart resumes after the
+last committed batch.
+
+The store holds one row per key, the image with the greatest ``(partition, offset,
+row_pos)``, so a batch replayed after a failure leaves it as it is. Fact topics
+are at-least-once; their view counts each source row once. Should the process die
+while it replaces bucket folders, build the store anew under a fresh ``root``.
 """
 
 from __future__ import annotations
@@ -17,26 +18,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.functions import envelope as env
-from pulsegrid.operators import cdc
+from pulsegrid.operators import cdc, stores
 from pulsegrid.streaming import runs
 
 
 def route_batch(batch: DataFrame, batch_id: int, root: str, dim_tables: tuple[str, ...] = env.DIM_TABLES) -> None:
     """Routes one micro-batch of change messages to store, fact topics and quarantine.
 
-    The batch is cached for the three writes, so the source is read once.
+    The batch and its routed rows are cached, so it is read and routed once for all writes.
     """
     batch.persist()
-    e = cdc.envelopes(batch).where(F.col("is_object") & env.has_table())
-    dims = cdc.dim_images(e, dim_tables).where(F.col("pk").isNotNull()).select(
-        F.col("store_key").alias("key"), env.image_json(F.col("image")).alias("value"),
-        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
-        F.col("row_pos").cast("int").alias("row_pos"), "op_type")
-    facts = cdc.fact_rows(e, dim_tables).select("topic", "value", "src_partition", "src_offset", "row_pos")
-    runs.append_batch(dims, batch_id, f"{root}/dim_store")
-    runs.append_batch(facts, batch_id, f"{root}/fact_topics", ["topic"])
-    runs.append_batch(cdc.rejects(batch, dim_tables), batch_id, f"{root}/rejects")
-    batch.unpersist()
+    routed = cdc.route_changes(batch, dim_tables).persist()
+    try:
+        stores.refresh_dim_store_folder(f"{root}/dim_store", routed.where("kind = 'dim'").withColumnRenamed("target", "store_key"))
+        facts = routed.where("kind = 'fact'").withColumnRenamed("target", "topic").drop("kind")
+        runs.append_batch(facts, batch_id, f"{root}/fact_topics", ["topic"])
+        runs.append_batch(cdc.rejects(batch, dim_tables), batch_id, f"{root}/rejects")
+    finally:
+        routed.unpersist()
+        batch.unpersist()
 
 
 def start_router(messages: DataFrame, root: str, available_now: bool = False,
@@ -48,10 +48,7 @@ def start_router(messages: DataFrame, root: str, available_now: bool = False,
 
 def store_view(spark: SparkSession, root: str) -> DataFrame:
     """Dimension store: per key the image with the greatest change order, whatever its type."""
-    rows = spark.read.parquet(f"{root}/dim_store")
-    last = rows.groupBy("key").agg(F.max(F.struct("src_partition", "src_offset", "row_pos", "value")).alias("_l"))
-    return last.select("key", F.col("_l.value").alias("value"), F.col("_l.src_partition").alias("src_partition"),
-                       F.col("_l.src_offset").alias("src_offset"), F.col("_l.row_pos").alias("row_pos"))
+    return stores.read_dim_store(spark, f"{root}/dim_store")
 
 
 def fact_view(spark: SparkSession, root: str) -> DataFrame:

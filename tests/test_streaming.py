@@ -1,7 +1,10 @@
 """Streaming jobs: final results equal the batch definitions, also across a stop and restart."""
 
+import json
 import os
+from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 import pytest
@@ -115,43 +118,33 @@ def test_router_restart_equals_batch_routing(spark, data_root, tmp_path):
     for f in files:
         os.rename(f, inbox / os.path.basename(f))
         runs.run_to_end(cdc_stream.start_router(replay_topic_archive(spark, str(inbox)), root, available_now=True))
+    stored = spark.read.parquet(f"{root}/dim_store")
+    assert stored.count() == stored.select("key").distinct().count()
     got = cdc_stream.routed_view(spark, root)
     want = cdc.cdc_route_changes(spark, folder)
     cols = ["kind", "target", "src_partition", "src_offset", "row_pos"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
 
 
-class _FailAfterDims(Exception):
-    """Raised by the test to stop a micro-batch between two of its writes."""
-
-
-def test_router_survives_failure_between_sink_writes(spark, data_root, tmp_path):
+def test_router_survives_failure_between_sink_writes(spark, data_root, tmp_path, monkeypatch):
     folder = os.path.join(data_root, "sf0.01")
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     _split_archive(os.path.join(folder, "change_log.parquet"), str(inbox), 4)
     root = str(tmp_path / "router")
-    calls = []
-
-    def dims_then_fail(batch, batch_id):
-        # Writes the dimension rows of the second batch, then fails before the fact rows.
-        if batch_id == 1 and not calls:
-            calls.append(batch_id)
-            from pulsegrid.functions import envelope as env
-            from pulsegrid.operators import cdc as cdc_ops
-            e = cdc_ops.envelopes(batch)
-            dims = cdc_ops.dim_images(e.where(env.has_table())).where("pk IS NOT NULL").select(
-                F.col("store_key").alias("key"), env.image_json(F.col("image")).alias("value"),
-                F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
-                F.col("row_pos").cast("int").alias("row_pos"), "op_type")
-            runs.append_batch(dims, batch_id, f"{root}/dim_store")
-            raise _FailAfterDims()
-        cdc_stream.route_batch(batch, batch_id, root)
+    append = runs.append_batch
+
+    def fail_in_second_batch(df, batch_id, path, partition_by=None):
+        # The dimension rows of the batch are stored by now, its fact rows aren't.
+        if batch_id == 1:
+            raise OSError("made-up failure between two writes")
+        append(df, batch_id, path, partition_by)
 
+    monkeypatch.setattr(runs, "append_batch", fail_in_second_batch)
     source = replay_topic_archive(spark, str(inbox), max_files_per_trigger=1)
-    failing = runs.start(source, f"{root}/checkpoint", on_batch=dims_then_fail, available_now=True)
-    with pytest.raises(Exception):
-        runs.run_to_end(failing)
+    with pytest.raises(Exception, match="made-up failure"):
+        runs.run_to_end(cdc_stream.start_router(source, root, available_now=True))
+    monkeypatch.undo()
     runs.run_to_end(cdc_stream.start_router(replay_topic_archive(spark, str(inbox), 1), root, available_now=True))
     got = cdc_stream.routed_view(spark, root)
     want = cdc.cdc_route_changes(spark, folder)
@@ -172,3 +165,25 @@ def test_daily_records_do_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_fast_clock_does_not_make_others_late(spark, tmp_path):
+    """Made-up log, one file per micro-batch of (device, hour of its clock, hour of arrival)."""
+    batches = [[("fast", 240, 0), ("a", 0, 0)], [("b", 1, 1)], [("c", 60, 60)], [("d", 61, 61)], [("late", 2, 62)]]
+    inbox = tmp_path / "log"
+    inbox.mkdir()
+    start = datetime(2026, 3, 1, tzinfo=timezone.utc)
+    for i, events in enumerate(batches):
+        rows = [{"key": None, "topic": "log", "partition": 0, "offset": 10 * i + n, "timestamp": start + timedelta(hours=arrived),
+                 "value": json.dumps({"common": {"mid": mid}, "page": {"page_id": "home"},
+                                      "ts": int((start + timedelta(hours=clock)).timestamp() * 1000)})}
+                for n, (mid, clock, arrived) in enumerate(events)]
+        table = pa.Table.from_pylist(rows, pa.schema([
+            ("key", pa.string()), ("value", pa.string()), ("topic", pa.string()), ("partition", pa.int32()),
+            ("offset", pa.int64()), ("timestamp", pa.timestamp("us", "UTC"))]))
+        pq.write_table(table, inbox / f"{i}.parquet")
+        os.utime(inbox / f"{i}.parquet", (i + 1, i + 1))  # the source takes files by age
+    job = dau.DauStreamJob(spark, replay_topic_archive(spark, str(inbox), 1), str(tmp_path / "job"), "25 hours")
+    for query in job.start(available_now=True):
+        runs.run_to_end(query)
+    assert {r.mid for r in job.store_view().collect()} == {"fast", "a", "b", "c", "d"}
