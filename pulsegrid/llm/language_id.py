@@ -6,8 +6,7 @@ model knows is scored by its word frequencies; any other by its longest n-grams
 that are known in any language, down to single characters; a word without any
 known part says nothing. Scores add up over the whole text.
 
-The model is fitted on at most about ``sample_per_language`` labelled documents
-per language, picked by a hash, and keeps ``max_entries`` entries per language
+The model is fitted on all labelled documents and keeps ``max_entries`` entries per language
 and n-gram length, which bounds what is sent to the executors. Every document is
 scored in full.
 
@@ -100,13 +99,10 @@ class Model:
         return self.languages[int(total.argmax())], float(1 / share.sum())
 
 
-def fit(labelled: DataFrame, sample_per_language: int = 3000, max_entries: int = 20_000) -> Model:
+def fit(labelled: DataFrame, max_entries: int = 20_000) -> Model:
     """A model from the rows of ``labelled`` (text, lang) that have both."""
     rows = labelled.where("lang is not null and text is not null").select("lang", "text")
-    totals = rows.groupBy("lang").count().withColumn("rate", F.lit(sample_per_language) / F.col("count"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = rows.join(F.broadcast(totals.select("lang", "rate")), "lang")  # a row per language.where(draw < F.col("rate")).select("lang", "text")
-    counts = (sample.mapInArrow(_count, "lang string, length int, part string, n long")
+    counts = (rows.mapInArrow(_count, "lang string, length int, part string, n long")
               .groupBy("lang", "length", "part").agg(F.sum("n").alias("n")))
     commonest = Window.partitionBy("lang", "length").orderBy(F.desc("n"), "part")
     kept = counts.withColumn("total", F.sum("n").over(Window.partitionBy("lang", "length")))
