@@ -20,16 +20,19 @@ def sentences(text):
     return out
 
 
-def expected(texts, run=3, min_words=10):
-    """Remaining words of every text after removing runs seen before."""
+def expected(texts, run=2, min_words=10, alone=25):
+    """Remaining words of every text after removing runs of sentences seen before."""
     seen, gone = set(), [set() for _ in texts]
     for i, text in enumerate(texts):
         parts = sentences(text)
-        for at in range(len(parts) - run + 1):
-            words = tuple(w.lower() for s in parts[at:at + run] for w in s)
-            if len(words) >= min_words:
+        for at in range(len(parts)):
+            end = at + 1
+            while len(parts[at]) < alone and (end - at < run or sum(map(len, parts[at:end])) < min_words) and end <= len(parts):
+                end += 1
+            if end <= len(parts):
+                words = tuple(w.lower() for s in parts[at:end] for w in s)
                 if words in seen:
-                    gone[i].update(range(at, at + run))
+                    gone[i].update(range(at, end))
                 seen.add(words)
     return [[w for k, s in enumerate(sentences(t)) if k not in gone[i] for w in s] for i, t in enumerate(texts)]
 
@@ -70,3 +73,26 @@ def test_empty_repeated_and_unnamed_rows(spark):
     assert [r["removed_words"] for r in drop_repeated_sentences(docs.unionByName(docs)).collect()] == [0, 0]
     unnamed = docs.selectExpr("cast(null as long) doc_id", "text").unionByName(docs.select("doc_id", "text"))
     assert {r["row"]["doc_id"]: r["removed_words"] > 0 for r in drop_repeated_sentences(unnamed).collect()} == {None: True, 0: False}
+
+
+def test_every_shared_passage_of_fifty_words_is_found(spark):
+    rng = random.Random(6)
+    plain = lambda words: " ".join(f"v{rng.randrange(10 ** 6)}" for _ in range(words))
+    texts, shared = [], []
+    for stops in ([], [25], [20, 45], [3, 47], list(range(4, 50, 4))) * 4:
+        passage = plain(50).split(" ")
+        for at in stops:
+            passage[at] += "."
+        for _ in "ab":
+            texts.append(f"{plain(rng.randint(0, 40))} {' '.join(passage)} {plain(rng.randint(0, 40))}")
+        shared.append(set(passage))
+    rows = {r["row"]["doc_id"]: r for r in drop_repeated_sentences(documents(spark, texts)).collect()}
+    for i, passage in enumerate(shared):
+        assert rows[2 * i]["removed_words"] == 0
+        lost = set(texts[2 * i + 1].split()) - set(rows[2 * i + 1]["text"].split())
+        assert len(lost) >= 8 and lost <= passage
+
+
+def test_overlapping_repeats_keep_the_first(spark):
+    row = drop_repeated_sentences(documents(spark, ["w1 " * 3000])).first()
+    assert row["text"].split() == ["w1"] * 25
