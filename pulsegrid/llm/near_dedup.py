@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.tables import stored
+from pulsegrid.llm.tables import content_key, stored, without_rows
 from pulsegrid.llm.tokens import LOWER, find_words, hash_windows, mix, signed, slices, text_bytes
 from pulsegrid.operators.identity import connected_components
 
@@ -229,7 +229,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, all columns unchanged."""
-    gone = near_duplicates(docs, shingle_words, percent).where("not kept").select(F.col("doc_id").alias("gone")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"))
-    return rows.join(gone, F.col("row_id").eqNullSafe(F.col("gone")), "left_anti").select("row.*")
+    """``docs`` with one document of each group of near-duplicates, all columns unchanged.
+
+    The least id stays; rows without an id come last, and rows that share an id go by their content key.
+    """
+    row_id = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), content_key().alias("key"))
+    found = near_duplicates(docs.select(row_id.alias("doc_id"), "text"), shingle_words, percent)
+    fates = found.groupBy("doc_id.key").agg(F.first("kept").alias("kept"), F.sum(F.sign("n_shingles")).alias("n"))
+    fates = stored(fates.where("not kept or n > 1"), "near-fates")
+    rows = docs.select(F.struct("*").alias("row"), content_key().alias("key"))
+    equal = rows.join(fates.where("kept").select("key"), "key", "left_semi")  # rows equal in id and text
+    return without_rows(docs, fates).union(equal.dropDuplicates(["key"]).select("row.*"))

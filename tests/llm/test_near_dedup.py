@@ -74,3 +74,13 @@ def test_empty_and_repeated_rows(spark):
     twice = near_dedup.near_duplicates(docs.unionByName(docs)).collect()
     assert sorted((r["doc_id"], r["component_id"]) for r in twice) == [(0, 0), (0, 0), (1, 0), (1, 0)]
     assert near_dedup.near_duplicates(docs.selectExpr("cast(null as long) doc_id", "text")).count() == 2
+
+
+def test_dropping_goes_by_row_where_ids_are_missing_or_reused(spark):
+    rng = random.Random(7)
+    a, b, c, d, e = (prose(rng, 100) for _ in range(5))
+    rows = [(1, a), (None, a), (None, b), (2, a), (2, c), (None, d), (None, d), (None, edited(rng, d, 1)), (3, e), (3, e), (None, None), (None, None)]
+    kept = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2).collect()
+    left = [(r["doc_id"], r["text"]) for r in kept]
+    assert sorted(left, key=str) == sorted([(1, a), (None, b), (2, c), *[r for r in left if r[1] in (d, rows[7][1])], (3, e), (None, None), (None, None)], key=str)
+    assert sum(text in (d, rows[7][1]) for _, text in left) == 1
