@@ -16,9 +16,9 @@ from pulsegrid.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the documents whose language can be told; texts without letters go."""
+    """Keeps the documents whose language can be told; texts without letters, or without any part known to the model, go."""
     found = language_id.identify(docs.select("doc_id", content_key().alias("key"), "text"), language_id.fit(docs))
-    return without_rows(docs, found.where(F.col("lang_pred") == language_id.UNDETERMINED))
+    return without_rows(docs, found.where((F.col("lang_pred") == language_id.UNDETERMINED) | ~F.col("known")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

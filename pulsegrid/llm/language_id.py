@@ -89,6 +89,10 @@ class Model:
                 return tuple(sum(scores) / len(found) for scores in zip(*found))
         return (0.0,) * len(self.languages)
 
+    def knows(self, text: str | None) -> bool:
+        """Whether any word of the text, or any part of one, occurs in some language."""
+        return any(any(self.word(w[0])) for w in _WORD.finditer((text or "").lower()))
+
     def predict(self, text: str | None) -> tuple[str, float]:
         words = _WORD.findall(text.lower()) if text else []
         if not self.languages or not any(w.isalpha() or any(map(str.isalpha, w)) for w in words):
@@ -125,16 +129,20 @@ def _predict(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for part in slices(batches, "text"):
-            found = [model.predict(text.as_py()) for text in part.column("text")]
+            found = [(*model.predict(text), model.knows(text)) for text in part.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("key"), pa.array([f[0] for f in found], pa.string()),
-                 pa.array([f[1] for f in found], pa.float64())], ["doc_id", "key", "lang_pred", "score"])
+                 pa.array([f[1] for f in found], pa.float64()), pa.array([f[2] for f in found], pa.bool_())],
+                ["doc_id", "key", "lang_pred", "score", "known"])
     return run
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id, key, lang_pred, score`` of every row of ``docs`` (doc_id, key, text)."""
+    """``doc_id, key, lang_pred, score, known`` of every row of ``docs`` (doc_id, key, text).
+
+    ``known`` tells whether the model knows any part of the text; if not, all languages tie.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "key", "text").mapInArrow(
-        _predict(shared), f"doc_id {id_type}, key long, lang_pred string, score double")
+        _predict(shared), f"doc_id {id_type}, key long, lang_pred string, score double, known boolean")

@@ -3,6 +3,7 @@ import random
 from pyspark.sql import functions as F
 from texts import ODD_TEXTS, documents
 
+import corpus_pipeline
 from pulsegrid.llm import language_id
 
 SYLLABLES = {"en": "th er ing on ly wh", "de": "ung sch ei zu ver ä", "fr": "eau é oi ment que aux"}
@@ -45,3 +46,10 @@ def test_odd_texts_and_empty_tables(spark):
     nothing = language_id.fit(docs.limit(0))
     assert nothing.predict("some words") == ("und", 0.0)
     assert language_id.identify(docs.limit(0).withColumn("key", F.col("doc_id")), nothing).count() == 0
+
+
+def test_stage_drops_texts_without_any_known_part(spark):
+    clean = labelled(spark, random.Random(9)).select("doc_id", "text", "lang")
+    unknown = spark.createDataFrame([(1000, "漢字 かな", None), (1001, "123", None)], clean.schema)
+    kept = corpus_pipeline.identify_language(spark, clean.unionByName(unknown), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(300))
