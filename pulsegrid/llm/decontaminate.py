@@ -6,7 +6,7 @@ words is looked up from its locally rarest word: that word's postings, shifted
 by its place in the window, are the candidate starts, and the other words' lists,
 each shifted by its own place, are intersected with them from the next rarest
 on. An exact match needs every word at its place. A proximity match needs every word
-of a block within ``near_span`` consecutive words, in any order.
+of a window within ``near_span`` consecutive words, in any order.
 
 The benchmark goes to the executors in blocks of at most ``block_words`` words,
 so a larger benchmark means more blocks, not a larger broadcast.
@@ -108,8 +108,8 @@ class Postings:
         return np.where((at < len(self.keys)) & (key // self.stride == term), key % self.stride, 4 * self.stride)
 
 
-def _windows(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``(terms, windows, item, place)`` of benchmark texts: sorted word hashes, and rows of term numbers."""
+def _windows(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(terms, windows, item)`` of benchmark texts: sorted word hashes, and rows of term numbers."""
     data, bounds = text_bytes(texts)
     words = find_words(LOWER[data], bounds, SEPARATOR)
     terms, number = np.unique(words.hashes, return_inverse=True)
@@ -117,15 +117,14 @@ def _windows(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.nd
     item = np.searchsorted(words.rows, starts, "right") - 1
     at = starts[:, None] + np.arange(width)
     windows = np.where(at < words.rows[item + 1][:, None], np.append(number, -1)[np.minimum(at, len(number))], -1)
-    return terms, windows, item, starts - words.rows[item]
+    return terms, windows, item
 
 
 def _search(block: Broadcast, width: int, span: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts = block.value
-        terms, windows, item, place = _windows(pa.array(texts, pa.string()), width)
+        terms, windows, item = _windows(pa.array(texts, pa.string()), width)
         lengths = (windows >= 0).sum(axis=1)
-        blocks = np.flatnonzero(place % width == 0)
         for part in slices(batches, "text"):
             data, bounds = text_bytes(part.column("text"))
             words = find_words(LOWER[data], bounds, SEPARATOR)
@@ -152,8 +151,8 @@ def _search(block: Broadcast, width: int, span: int) -> Callable[[Iterator[pa.Re
                     hits[r].append({"begin": begin - base, "end": end - base})
                 for r, i in zip(row.tolist(), item[window].tolist()):
                     items[r].add(ids[i])
-                window, near = index.near(windows[blocks], span)
-                for r, i in zip(row_of[np.searchsorted(slot, near)].tolist(), item[blocks[window]].tolist()):
+                window, near = index.near(windows, span)
+                for r, i in zip(row_of[np.searchsorted(slot, near)].tolist(), item[window].tolist()):
                     close[r].add(ids[i])
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("key"), pa.array(np.diff(words.rows).astype(np.int64)),

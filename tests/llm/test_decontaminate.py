@@ -26,8 +26,8 @@ def exact(text, item, width=10):
 def near(text, item, width=10, span=15):
     text, item = words(text), words(item)
     width = min(width, len(item))
-    blocks = [set(item[i:i + 10]) for i in range(0, max(0, len(item) - width + 1), 10)]
-    return any(b and b <= set(text[i:i + span]) for b in blocks for i in range(len(text)))
+    windows = [set(item[i:i + width]) for i in range(len(item) - width + 1)]
+    return any(w and w <= set(text[i:i + span]) for w in windows for i in range(len(text)))
 
 
 @pytest.fixture(scope="module")
@@ -38,9 +38,9 @@ def tables(spark):
     for item in items[:5]:
         part = item.split(" ")
         texts.append(f"{prose(rng, 9, 60)} {' '.join(part[:11]).upper()} {prose(rng, 9, 60)} {' '.join(part[-10:])}")
-        shuffled = part[:10]
-        rng.shuffle(shuffled)
-        texts.append(f"{prose(rng, 9, 60)} {' '.join(shuffled)}")
+        for shuffled in (part[:10], part[3:13], part[-10:]):
+            rng.shuffle(shuffled)
+            texts.append(f"{prose(rng, 9, 60)} {' '.join(shuffled)}")
     benchmark = spark.createDataFrame(list(enumerate(items, 7)) + [(None, texts[0])], "item_id long, text string")
     return texts, items, documents(spark, texts), benchmark
 
