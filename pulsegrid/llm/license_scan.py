@@ -1,14 +1,14 @@
-"""Licence notices in documents, found by how well a template explains the wording.
+"""Licence notices in documents, confirmed by their exact wording and ranked by how well a template explains them.
 
-A block around each licence cue is compressed alone and with every template as
-a zstandard raw dictionary. Templates rank by the bytes they save. The best ones are
-then confirmed by their exact wording: the template's words are aligned with the
-block's, and the missing and inserted words are listed. A notice is reported for the
-first template in rank order with few enough differences.
+In a block around licence cues, the words of every template are aligned with the
+block's wherever a part of the template stands, and the missing and inserted words
+are listed. Places with few enough differences are notices. Where several templates
+claim the same words, these are compressed alone and with each template as a zstandard raw
+dictionary, and the template that saves the most bytes is reported.
 
 Defined results: null and empty texts have no notices; repeated notices are
-reported at each place; a block that no template explains is reported without a
-licence, so that unknown notices can be reviewed.
+reported at each place, and so are different notices that stand close together; what is left of a block
+around its notices is reported without a licence if it holds a cue, so that unknown notices can be reviewed.
 """
 
 from __future__ import annotations
@@ -85,16 +85,62 @@ def differences(wording: list[str], block: list[str]) -> list[str]:
         f"+{block[i]}" for i in range(same[0].b, same[-1].b + same[-1].size) if i not in used]
 
 
-def best_template(block: str, allowed: float = 0.1) -> tuple[str | None, int, list[str]]:
-    """``(licence, bytes saved, wording differences)`` of the best-ranked template whose wording is confirmed."""
-    raw, words = block.lower().encode(), _WORD.findall(block.lower())
+def savings(text: str) -> list[int]:
+    """The bytes each template saves when ``text`` is compressed."""
+    raw = text.lower().encode()
     size = len(_alone().compress(raw))
-    ranked = sorted(((size - len(c.compress(raw)), name, wording) for name, wording, c in _templates()),
-                    key=lambda t: (-t[0], t[1], t[2]))
-    for saved, name, wording in ranked:
-        if saved > 0 and len(found := differences(wording, words)) <= allowed * len(wording):
-            return name, saved, found
-    return None, max(0, ranked[0][0]), []
+    return [size - len(compressor.compress(raw)) for _, _, compressor in _templates()]
+
+
+def places(wording: list[str], words: list[str], at: dict[str, list[int]], allowed: float = 0.1) -> Iterator[tuple[int, int, list[str]]]:
+    """``(begin, end, differences)``, in words, wherever the wording stands with few enough differences.
+
+    ``at`` has the positions of each word. So many differences leave at least one of one more parts of the wording intact.
+    """
+    slack = int(allowed * len(wording))
+    cuts = [len(wording) * i // (slack + 1) for i in range(slack + 2)]
+    tried = set()
+    for low, high in zip(cuts, cuts[1:]):
+        for start in at.get(wording[low], []):
+            if start - low not in tried and words[start:start + high - low] == wording[low:high]:
+                tried.add(start - low)
+                first = max(0, start - low - slack)
+                near = words[first:start - low + len(wording) + slack]
+                found = differences(wording, near)
+                if len(found) <= slack:
+                    same = [m for m in SequenceMatcher(None, wording, near, autojunk=False).get_matching_blocks() if m.size]
+                    yield first + same[0].b, first + same[-1].b + same[-1].size, found
+
+
+def notices(block: str) -> Iterator[tuple[int, int, str | None, int, list[str]]]:
+    """``(begin, end, licence, bytes saved, differences)`` of each notice in a block and of unexplained rests with cues."""
+    spans = [m.span() for m in _WORD.finditer(block)]
+    words = [block[a:b].lower() for a, b in spans]
+    at: dict[str, list[int]] = {}
+    for i, word in enumerate(words):
+        at.setdefault(word, []).append(i)
+    claims = sorted({(begin, end, number, tuple(found)) for number, (_, wording, _) in enumerate(_templates())
+                     for begin, end, found in places(wording, words, at)})
+    taken, next_ = [], 0
+    while next_ < len(claims):
+        first, reach = next_, 0  # claims that overlap are settled together
+        while next_ < len(claims) and (next_ == first or claims[next_][0] < reach):
+            reach, next_ = max(reach, claims[next_][1]), next_ + 1
+        group = claims[first:next_]
+        # with the next word, as a claim ends before a last word that differs
+        saved = savings(block[spans[group[0][0]][0]:spans[min(reach, len(spans) - 1)][1]])
+        held: list[tuple[int, int]] = []
+        for begin, end, number, found in sorted(group, key=lambda c: (-saved[c[2]], len(c[3]), c)):
+            if all(end <= a or b <= begin for a, b in held):
+                held.append((begin, end))
+                taken.append((spans[begin][0], spans[end - 1][1], _templates()[number][0], max(0, saved[number]), list(found)))
+    done = 0
+    for notice in [*sorted(taken), (len(block), len(block), None, 0, [])]:
+        if _CUES.search(block, done, notice[0]):
+            yield done, notice[0], None, max(0, *savings(block[done:notice[0]])), []
+        if notice[2]:
+            yield notice
+        done = notice[1]
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +149,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, text in enumerate(part.column("text")):
             text = text.as_py() or ""
             for begin, end in blocks(text):
-                rows.append((row, begin, end, *best_template(text[begin:end])))
+                rows += [(row, begin + a, begin + b, *found) for a, b, *found in notices(text[begin:end])]
         row, begin, end, name, saved, found = zip(*rows) if rows else ([],) * 6
         yield pa.RecordBatch.from_arrays(
             [part.column("doc_id").take(pa.array(row, pa.int64())), pa.array(begin, pa.int64()), pa.array(end, pa.int64()),
@@ -112,7 +158,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """One row per licence block of ``docs`` (doc_id, text): its characters, licence, bytes saved and differences."""
+    """One row per licence notice of ``docs`` (doc_id, text): its characters, licence, bytes saved and differences."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
         _scan, f"doc_id {id_type}, begin long, end long, license string, saved_bytes long, differences array<string>")

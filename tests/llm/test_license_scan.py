@@ -29,3 +29,19 @@ def test_differences_list_missing_and_inserted_words():
 def test_blocks_join_where_they_overlap():
     text = "license " + "x " * 50 + "license " + "y " * 400 + "license"
     assert len(list(license_scan.blocks(text))) == 2
+
+
+def test_notices_that_stand_close_together_are_all_reported(spark):
+    wordings = [(name, text) for name, texts in license_scan.TEMPLATES.items() for text in texts]
+    listed = "\n".join(text for _, text in wordings)
+    dual = "Licensed under the MIT License. Or: licensed under the Apache License, Version 2.0. Or the XYZ licence."
+    found = {0: [], 1: []}
+    for r in license_scan.scan(documents(spark, [listed, dual])).orderBy("begin").collect():
+        found[r["doc_id"]].append((r["license"], (listed, dual)[r["doc_id"]][r["begin"]:r["end"]], r["differences"]))
+    assert found[0] == [(name, text.rstrip("."), []) for name, text in wordings]
+    assert [f[0] for f in found[1]] == ["MIT", "Apache-2.0", None]
+
+
+def test_a_changed_word_is_listed_beside_another_notice():
+    text = license_scan.TEMPLATES["BSD"][0].replace("permitted", "allowed") + ". Licensed under CC BY 4.0."
+    assert [(n[2], n[4]) for n in license_scan.notices(text)] == [("BSD", ["-permitted", "+allowed"]), ("CC-BY-4.0", [])]
