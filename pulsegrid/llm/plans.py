@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm import (context_tree, decontaminate, language_id, license_scan, near_dedup, quality_rules, sentence_dedup,
-                           source_mix, suffix_dedup, url_filter)
+from pulsegrid.llm import (context_tree, decontaminate, hard_negatives, language_id, license_scan, near_dedup, piece_codec, quality_rules,
+                           sentence_dedup, source_mix, suffix_dedup, token_alignment, url_filter)
 from pulsegrid.llm.tables import content_key
 from pulsegrid.sources.tables import read_table
 
@@ -86,3 +88,28 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          base_failed.alias("base_failed"), (F.col("kept") & ~base_failed).alias("kept"), "failed_rules")
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; one label in seven is moved on, so that some neighbours have another label."""
+    rows = read_table(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(rows.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def piece_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every text encoded with a SentencePiece vocabulary and decoded again, as counts and digests."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = piece_codec.decode(piece_codec.encode(read_table(spark, data_dir, "documents"), model), model)
+    return texts.select("doc_id", piece_codec.id_count().alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut every text, and how common its token pairs are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align(read_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                    os.path.join(folder, "piece_bpe_32k.model"), digest=True)
+    found = token_alignment.with_pair_counts(aligned)
+    return found.select("doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum",
+                        F.col("groups").alias("groups_sha256"))
