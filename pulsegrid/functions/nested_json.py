@@ -16,12 +16,14 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def json_value(text: Column, data_type: T.DataType) -> Column:
     """The single JSON value a text consists of, read as ``data_type``; null for anything else.
 
-    Spark's parser stops after the first value and ignores what follows. The text
-    is therefore read as the first of two array elements: a text that holds more than
-    one value, or closes the array, doesn't leave exactly two.
+    Spark's parser stops after the first value and ignores what follows. The text is
+    therefore read as the first of two members of an object, the second named by a hash of
+    the text. A text that holds more than one value, or closes the object itself, can't
+    leave exactly these two, as it would have to contain its own hash.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(data_type), _STRICT)
-    return F.get(F.transform(F.array(pair), lambda p: F.when(F.size(p) == 2, F.get(p, F.lit(0)))), F.lit(0))
+    seal = F.xxhash64(text).cast("string")
+    members = F.from_json(F.concat(F.lit('{"":'), text, F.lit(',"'), seal, F.lit('":null}')), T.MapType(T.StringType(), data_type), _STRICT)
+    return F.get(F.transform(F.array(members), lambda m: F.when((F.size(m) == 2) & F.map_contains_key(m, seal), F.get(F.map_values(m), F.lit(0)))), F.lit(0))
 
 
 def parse_object(text: Column) -> Column:

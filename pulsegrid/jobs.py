@@ -1,7 +1,6 @@
 """Command-line entry points of the production jobs.
 
-    python -m pulsegrid.jobs route --changes <archive> --store <folder> --facts <folder> --rejects <folder> \
-        [--dim-tables user_info,sku_info,base_province]
+    python -m pulsegrid.jobs route --changes <archive> --root <folder> [--dim-tables user_info,sku_info,base_province]
     python -m pulsegrid.jobs route-stream --changes <archive or folder> --root <folder> [--once]
     python -m pulsegrid.jobs dau --log <archive> --out <folder> --rejects <folder> [--zone UTC]
     python -m pulsegrid.jobs ingest --log <archive> --events <folder> --rejects <folder> --audit <folder> \
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.envelope import DIM_TABLES
 from pulsegrid.functions.timefmt import local_day_hour
-from pulsegrid.operators import activity, cdc, offsets, stores
+from pulsegrid.operators import activity, offsets, routed, stores
 from pulsegrid.session import build_session
 from pulsegrid.sinks.topics import write_topic_folders
 from pulsegrid.sources.database import read_table_in_ranges
@@ -40,20 +39,12 @@ def _tables(text: str) -> tuple[str, ...]:
 
 
 def route(args, spark) -> None:
-    """Change archive to the dimension store, per-topic fact rows and quarantined envelopes.
+    """New changes of an archive to the dimension store, fact rows per topic and quarantined envelopes.
 
-    The store keeps the image with the latest source position per key, so a
-    repeated or older batch leaves it as it is. Fact rows and rejects are appended.
+    A run reads what lies behind the offsets saved by the last one, and saves outputs and offsets
+    together, so a repeated or broken-off run neither loses nor doubles a row.
     """
-    messages, dim_tables = read_topic_archive(spark, args.changes), _tables(args.dim_tables)
-    routed = cdc.route_changes(messages, dim_tables).persist()
-    try:
-        stores.refresh_dim_store_folder(args.store, routed.where(F.col("kind") == "dim").withColumnRenamed("target", "store_key"))
-        write_topic_folders(routed.where(F.col("kind") == "fact").select(
-            F.col("target").alias("topic"), F.lit(None).cast("string").alias("key"), "value"), args.facts)
-        cdc.rejects(messages, dim_tables).write.mode("append").parquet(args.rejects)
-    finally:
-        routed.unpersist()
+    routed.route_new_changes(args.root, read_topic_archive(spark, args.changes), {}, _tables(args.dim_tables))
 
 
 def route_stream(args, spark) -> None:
@@ -120,9 +111,7 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="job", required=True)
     p = sub.add_parser("route")
     p.add_argument("--changes", required=True)
-    p.add_argument("--store", required=True)
-    p.add_argument("--facts", required=True)
-    p.add_argument("--rejects", required=True)
+    p.add_argument("--root", required=True)
     p.add_argument("--dim-tables", default=",".join(DIM_TABLES))
     p.set_defaults(run=route)
     p = sub.add_parser("route-stream")

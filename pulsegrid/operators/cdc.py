@@ -146,7 +146,12 @@ def store_refresh(store: DataFrame, latest: DataFrame) -> DataFrame:
 
 def route_changes(messages: DataFrame, dim_tables: tuple[str, ...] = env.DIM_TABLES) -> DataFrame:
     """Both outputs of the router: latest dimension images and routed fact rows."""
-    e = envelopes(messages).where(F.col("is_object") & env.has_table())
+    return routed(envelopes(messages), dim_tables)
+
+
+def routed(e: DataFrame, dim_tables: tuple[str, ...] = env.DIM_TABLES) -> DataFrame:
+    """The router's outputs for parsed envelopes."""
+    e = e.where(F.col("is_object") & env.has_table())
     dims = latest_images(dim_images(e, dim_tables)).select(
         F.lit("dim").alias("kind"), F.col("store_key").alias("target"), "value",
         "src_partition", "src_offset", "row_pos")
@@ -157,7 +162,11 @@ def route_changes(messages: DataFrame, dim_tables: tuple[str, ...] = env.DIM_TAB
 
 def rejects(messages: DataFrame, dim_tables: tuple[str, ...] = env.DIM_TABLES) -> DataFrame:
     """Envelopes and dimension images the router cannot use, with a reason."""
-    e = envelopes(messages)
+    return rejected(envelopes(messages), dim_tables)
+
+
+def rejected(e: DataFrame, dim_tables: tuple[str, ...] = env.DIM_TABLES) -> DataFrame:
+    """The rejects among parsed envelopes."""
     is_dim = env.is_dim_table(dim_tables=dim_tables)
     is_dml = env.op_code().isNotNull()
     pk_missing = F.coalesce(F.size("pk_names"), F.lit(0)) <= 0

@@ -11,3 +11,15 @@ WHERE NOT EXISTS (SELECT 1 FROM docs d WHERE d.index_name = s.index_name AND d.d
 UNION ALL
 SELECT * FROM docs
 """
+
+INDEX_FOLDER_MERGE_SQL = PAGE_EVENTS_CTE + """
+, docs AS (
+  SELECT DISTINCT 'dau_info' || dt AS index_name, mid AS doc_id, 1 AS is_new FROM firsts
+), both_sides AS (
+  SELECT index_name, coalesce(is_old, 0) = 1 AS is_stored, coalesce(is_new, 0) = 1 AS is_new
+  FROM (SELECT index_name, doc_id, 1 AS is_old FROM dau_store) s FULL JOIN docs USING (index_name, doc_id)
+)
+SELECT index_name, count(*) FILTER (is_stored) AS stored, count(*) FILTER (is_new AND NOT is_stored) AS added,
+  count(*) FILTER (is_new AND is_stored) AS replaced, count(*) AS documents, bool_or(is_new) AS rewritten
+FROM both_sides GROUP BY index_name
+"""

@@ -2,14 +2,14 @@
 
 Each micro-batch is routed with the batch operators (the batch is a static
 DataFrame inside ``foreachBatch``): the latest dimension images are upserted into
-the bucketed store folder, fact rows go to one folder per fact topic, unusable
-envelopes to quarantine. Offsets are checkpointed, so a restart resumes after the
+the bucketed store, fact rows go to one folder per fact topic, unusable
+envelopes to quarantine. All three become visible together with the batch's number, so a
+batch replayed after a failure is left out. Offsets are checkpointed, and a restart resumes after the
 last committed batch.
 
 The store holds one row per key, the image with the greatest ``(partition, offset,
-row_pos)``, so a batch replayed after a failure leaves it as it is. Fact topics
-are at-least-once; their view counts each source row once. Should the process die
-while it replaces bucket folders, build the store anew under a fresh ``root``.
+row_pos)``. A message that a producer delivers again in a later batch repeats its fact rows; the view
+of the fact topics counts each source row once.
 """
 
 from __future__ import annotations
@@ -18,25 +18,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.functions import envelope as env
-from pulsegrid.operators import cdc, stores
+from pulsegrid.operators import cdc, routed, stores
+from pulsegrid.operators.folders import FolderTables
 from pulsegrid.streaming import runs
 
 
 def route_batch(batch: DataFrame, batch_id: int, root: str, dim_tables: tuple[str, ...] = env.DIM_TABLES) -> None:
-    """Routes one micro-batch of change messages to store, fact topics and quarantine.
-
-    The batch and its routed rows are cached, so it is read and routed once for all writes.
-    """
-    batch.persist()
-    routed = cdc.route_changes(batch, dim_tables).persist()
+    """Routes one micro-batch of change messages to store, fact topics and quarantine; it is read and parsed once."""
+    tables = FolderTables(batch.sparkSession, root)
+    if tables.manifest()["notes"].get("batch", -1) >= batch_id:
+        return
+    parsed = cdc.envelopes(batch).persist()
     try:
-        stores.refresh_dim_store_folder(f"{root}/dim_store", routed.where("kind = 'dim'").withColumnRenamed("target", "store_key"))
-        facts = routed.where("kind = 'fact'").withColumnRenamed("target", "topic").drop("kind")
-        runs.append_batch(facts, batch_id, f"{root}/fact_topics", ["topic"])
-        runs.append_batch(cdc.rejects(batch, dim_tables), batch_id, f"{root}/rejects")
+        routed.store_routed(tables, parsed, dim_tables, {"batch": batch_id})
     finally:
-        routed.unpersist()
-        batch.unpersist()
+        parsed.unpersist()
 
 
 def start_router(messages: DataFrame, root: str, available_now: bool = False,
@@ -48,13 +44,13 @@ def start_router(messages: DataFrame, root: str, available_now: bool = False,
 
 def store_view(spark: SparkSession, root: str) -> DataFrame:
     """Dimension store: per key the image with the greatest change order, whatever its type."""
-    return stores.read_dim_store(spark, f"{root}/dim_store")
+    return stores.read_dim_store(spark, root)
 
 
 def fact_view(spark: SparkSession, root: str) -> DataFrame:
     """Fact topic rows, each source row once however often it was delivered."""
-    rows = spark.read.parquet(f"{root}/fact_topics")
-    return rows.dropDuplicates(["topic", "src_partition", "src_offset", "row_pos"]).drop("batch_id")
+    rows = FolderTables(spark, root).read(routed.FACTS, routed.FACT_SCHEMA)
+    return rows.dropDuplicates(["topic", "src_partition", "src_offset", "row_pos"])
 
 
 def routed_view(spark: SparkSession, root: str) -> DataFrame:

@@ -7,21 +7,25 @@ import os
 import pyarrow.parquet as pq
 
 from pulsegrid import jobs
+from pulsegrid.operators import routed, stores
+from pulsegrid.operators.folders import FolderTables
 from pulsegrid.plans import activity, cdc, offsets
 
 
 def test_route_job_writes_store_and_fact_topics(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.01")
-    args = argparse.Namespace(changes=os.path.join(folder, "change_log.parquet"), store=str(tmp_path / "store"),
-                              facts=str(tmp_path / "facts"),
-                              rejects=str(tmp_path / "rejects"), dim_tables="user_info,sku_info,base_province")
+    args = argparse.Namespace(changes=os.path.join(folder, "change_log.parquet"), root=str(tmp_path / "routed"), dim_tables="user_info,sku_info,base_province")
     jobs.route(args, spark)
-    routed = cdc.cdc_route_changes(spark, folder)
-    assert pq.read_table(args.store).num_rows == routed.where("kind = 'dim'").count()
-    facts = pq.read_table(args.facts)
-    assert facts.num_rows == routed.where("kind = 'fact'").count()
-    topics = {r.target for r in routed.where("kind = 'fact'").select("target").distinct().collect()}
-    assert {d.split("=", 1)[1] for d in os.listdir(args.facts) if d.startswith("topic=")} == topics
+    want = cdc.cdc_route_changes(spark, folder)
+    assert stores.read_dim_store(spark, args.root).count() == want.where("kind = 'dim'").count()
+    tables = FolderTables(spark, args.root)
+    columns = ["src_partition", "src_offset", "row_pos"]
+    rows = lambda: sorted(tuple(r) for r in tables.read(routed.FACTS, routed.FACT_SCHEMA).select("topic", *columns).collect())
+    assert rows() == sorted(tuple(r) for r in want.where("kind = 'fact'").select("target", *columns).collect())
+    before = rows()
+    jobs.route(args, spark)
+    assert rows() == before
+    assert set(tables.folders(routed.FACTS)) == {f"topic={r.target}" for r in want.where("kind = 'fact'").select("target").distinct().collect()}
 
 
 def test_route_job_keeps_one_row_per_key_and_ignores_an_older_batch(spark, data_root, tmp_path):
@@ -29,10 +33,9 @@ def test_route_job_keeps_one_row_per_key_and_ignores_an_older_batch(spark, data_
     log = spark.read.parquet(os.path.join(folder, "change_log.parquet"))
     middle = log.selectExpr("percentile_approx(offset, 0.5)").first()[0]
     log.where(log["offset"] <= middle).write.parquet(str(tmp_path / "older"))
-    args = argparse.Namespace(changes=os.path.join(folder, "change_log.parquet"), store=str(tmp_path / "store"),
-                              facts=str(tmp_path / "facts"), rejects=str(tmp_path / "rejects"),
+    args = argparse.Namespace(changes=os.path.join(folder, "change_log.parquet"), root=str(tmp_path / "routed"),
                               dim_tables="user_info,sku_info,base_province")
-    stored = lambda: sorted(zip(*[pq.read_table(args.store).column(c).to_pylist() for c in ("key", "value")]))
+    stored = lambda: sorted(tuple(r) for r in stores.read_dim_store(spark, args.root).select("key", "value").collect())
     jobs.route(args, spark)
     first = stored()
     assert len({k for k, _ in first}) == len(first) > 0
@@ -41,16 +44,14 @@ def test_route_job_keeps_one_row_per_key_and_ignores_an_older_batch(spark, data_
     args.changes = str(tmp_path / "older")
     jobs.route(args, spark)
     assert stored() == first
-    assert spark.read.parquet(args.rejects).where("reason is null").count() == 0
+    assert FolderTables(spark, args.root).read(routed.REJECTS, routed.REJECT_SCHEMA).where("reason is null").count() == 0
 
 
 def test_route_job_takes_the_dimension_table_list(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.01")
-    args = argparse.Namespace(changes=os.path.join(folder, "change_log.parquet"), store=str(tmp_path / "store"),
-                              facts=str(tmp_path / "facts"),
-                              rejects=str(tmp_path / "rejects"), dim_tables="base_province")
+    args = argparse.Namespace(changes=os.path.join(folder, "change_log.parquet"), root=str(tmp_path / "routed"), dim_tables="base_province")
     jobs.route(args, spark)
-    keys = [k for k in pq.read_table(args.store).column("key").to_pylist()]
+    keys = [r.key for r in stores.read_dim_store(spark, args.root).collect()]
     assert keys and all(k.startswith("MID:BASE_PROVINCE:") for k in keys)
 
 
@@ -60,7 +61,7 @@ def test_dau_job_writes_one_folder_per_index(spark, data_root, tmp_path):
                               rejects=str(tmp_path / "rejects"), zone="UTC")
     jobs.daily_devices(args, spark)
     days = {r.dt for r in activity.dau_daily_devices(spark, folder).select("dt").distinct().collect()}
-    assert {d for d in os.listdir(args.out) if d.startswith("index_name=")} == {f"index_name=dau_info{d}" for d in days}
+    assert set(FolderTables(spark, args.out).folders(stores.DOCUMENTS)) == {f"index_name=dau_info{d}" for d in days}
 
 
 def test_ingest_job_writes_events_by_day_rejects_and_audit(spark, data_root, tmp_path):

@@ -11,6 +11,8 @@ GOOD = '{"common":{"mid":"a"},"page":{"page_id":"home"},"ts":1772323200000}'
 TEXTS = {
     GOOD: None, f" {GOOD} ": None, "": "malformed_json", " ": "malformed_json", f"{GOOD} x": "malformed_json",
     f"{GOOD}{GOOD}": "malformed_json", f"{GOOD},{GOOD}": "malformed_json", f"{GOOD}]": "malformed_json",
+    f"{GOOD},{{}}]": "malformed_json", f"{GOOD},{{}}] x": "malformed_json", f"{GOOD}}} x": "malformed_json",
+    f'{GOOD},"":{GOOD}': "malformed_json", f'{GOOD},"x":null}} x': "malformed_json", f'{GOOD},"x":null': "malformed_json",
     GOOD.replace('"', "'"): "malformed_json", "[]": "malformed_json", "5": "malformed_json", GOOD[:-1]: "malformed_json",
     "{}": "missing_mid", '{"common":"x","ts":5}': "missing_mid", '{"common":{"mid":"a"}}': "missing_ts",
     '{"common":{"mid":"a"},"ts":null}': "missing_ts", '{"common":{"mid":"a"},"ts":"5"}': None,
@@ -32,7 +34,8 @@ def test_page_log_reasons(spark):
 
 
 @pytest.mark.parametrize("text, table", [
-    ('{"table":"t","type":"INSERT"}', "t"), ('{"table":5,"type":"INSERT"}', None), ("", "-"), ('{"table":"t"} x', "-")])
+    ('{"table":"t","type":"INSERT"}', "t"), ('{"table":5,"type":"INSERT"}', None), ("", "-"), ('{"table":"t"} x', "-"), ('{"table":"t"},{}]', "-"),
+    ('{"table":"t"},{}] x', "-"), ('{"table":"t"}} x', "-")])
 def test_envelope_tables(spark, text, table):
     row = envelope_columns(messages(spark, [text])).first()
     assert (row.table_name if row.is_object else "-") == table

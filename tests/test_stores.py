@@ -4,6 +4,7 @@ import datetime
 import decimal
 import json
 import os
+import zlib
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ import pytest
 from helpers import assert_same, duck
 from pulsegrid.operators import cdc as cdc_ops, stores
 from pulsegrid.operators.activity import with_index_routing
+from pulsegrid.operators.folders import FolderTables, added
 from pulsegrid.plans import activity, stores as store_jobs, stores_sql
 from pulsegrid.plans.cdc import change_log
 from pulsegrid.sources.tables import read_table
@@ -115,23 +117,24 @@ def test_snapshot_envelopes_hold_at_most_max_rows_in_key_order(spark, folder):
         assert ids == sorted(ids)
 
 
-def _bucket_files(path):
-    out = {}
-    for entry in sorted(os.listdir(path)):
-        if entry.startswith(stores.STORE_BUCKET + "="):
-            folder = os.path.join(path, entry)
-            out[entry] = sorted((f, os.path.getmtime(os.path.join(folder, f))) for f in os.listdir(folder))
-    return out
+def _files(spark, path, table):
+    """Per partition folder of a table, the files its readers see, with their times."""
+    return {name: sorted((p, f, os.path.getmtime(os.path.join(path, "data", p, f))) for p in paths for f in os.listdir(os.path.join(path, "data", p)))
+            for name, paths in FolderTables(spark, path).folders(table).items()}
+
+
+def _bucket_files(spark, path):
+    return _files(spark, path, stores.STORE_ROWS)
 
 
 def test_store_folder_refresh_rewrites_only_touched_buckets(spark, folder, tmp_path):
     path = str(tmp_path / "dim_store")
     store = read_table(spark, folder, "dim_store")
     stores.write_dim_store(store, path, buckets=256)
-    before = _bucket_files(path)
+    before = _bucket_files(spark, path)
     latest = cdc_ops.dim_latest_state(change_log(spark, folder))
     touched = stores.refresh_dim_store_folder(path, latest, buckets=256)
-    after = _bucket_files(path)
+    after = _bucket_files(spark, path)
     assert touched, "the change feed writes dimension keys"
     untouched = [e for e in before if int(e.split("=", 1)[1]) not in touched]
     assert untouched, "some stored buckets receive no keys"
@@ -140,35 +143,29 @@ def test_store_folder_refresh_rewrites_only_touched_buckets(spark, folder, tmp_p
         if bucket not in touched:
             assert after.get(entry) == files, entry
     want = sorted(tuple(r) for r in cdc_ops.store_refresh(store, latest).collect())
-    got = sorted(tuple(r) for r in spark.read.parquet(path).select("key", "value").collect())
+    got = sorted(tuple(r) for r in stores.read_dim_store(spark, path).select("key", "value").collect())
     assert got == want
     stores.refresh_dim_store_folder(path, latest, buckets=256)
-    again = sorted(tuple(r) for r in spark.read.parquet(path).select("key", "value").collect())
+    again = sorted(tuple(r) for r in stores.read_dim_store(spark, path).select("key", "value").collect())
     assert again == want
 
 
-def _index_files(path):
-    out = {}
-    for entry in sorted(os.listdir(path)):
-        if entry.startswith("index_name="):
-            folder = os.path.join(path, entry)
-            out[entry[len("index_name="):]] = sorted(
-                (f, os.path.getmtime(os.path.join(folder, f))) for f in os.listdir(folder))
-    return out
+def _index_files(spark, path):
+    return {name.removeprefix("index_name="): files for name, files in _files(spark, path, stores.DOCUMENTS).items()}
 
 
 def _store_rows(spark, path):
-    return sorted((tuple(r) for r in spark.read.parquet(path).select(*stores.STORE_COLUMNS).collect()), key=repr)
+    return sorted((tuple(r) for r in stores.read_indexes(spark, path).select(*stores.STORE_COLUMNS).collect()), key=repr)
 
 
 def test_index_folder_merge_rewrites_only_receiving_indexes(spark, folder, tmp_path):
     path = str(tmp_path / "dau_store")
     store = read_table(spark, folder, "dau_store")
     stores.write_indexes(store.select(*stores.STORE_COLUMNS), path)
-    before = _index_files(path)
+    before = _index_files(spark, path)
     new = with_index_routing(activity.dau_daily_devices(spark, folder))
     touched = stores.merge_into_index_folder(path, new)
-    after = _index_files(path)
+    after = _index_files(spark, path)
     assert set(touched) == {r.index_name for r in new.select("index_name").distinct().collect()}
     untouched = [i for i in before if i not in touched]
     assert untouched, "some stored indexes receive no documents"
@@ -179,20 +176,20 @@ def test_index_folder_merge_rewrites_only_receiving_indexes(spark, folder, tmp_p
     assert _store_rows(spark, path) == want
     assert stores.merge_into_index_folder(path, new) == touched
     assert _store_rows(spark, path) == want
-    settled = _index_files(path)
+    settled = _index_files(spark, path)
     assert stores.merge_into_index_folder(path, new.limit(0)) == []
-    assert _index_files(path) == settled
+    assert _index_files(spark, path) == settled
 
 
 def test_index_folder_backfill_rewrites_only_repaired_indexes(spark, folder, tmp_path):
     path = str(tmp_path / "dau_store")
     store = read_table(spark, folder, "dau_store").select(*stores.STORE_COLUMNS)
     stores.write_indexes(store, path)
-    before = _index_files(path)
+    before = _index_files(spark, path)
     broken = {r.index_name for r in store.where("dt IS NULL OR hr IS NULL").select("index_name").distinct().collect()}
     touched = stores.backfill_index_folder(spark, path)
     assert set(touched) == broken
-    after = _index_files(path)
+    after = _index_files(spark, path)
     for index in before:
         if index not in broken:
             assert after[index] == before[index], index
@@ -200,4 +197,52 @@ def test_index_folder_backfill_rewrites_only_repaired_indexes(spark, folder, tmp
                    .select(*stores.STORE_COLUMNS).collect()), key=repr)
     assert _store_rows(spark, path) == want
     assert stores.backfill_index_folder(spark, path) == sorted(
-        {r.index_name for r in spark.read.parquet(path).where("dt IS NULL OR hr IS NULL").collect()})
+        {r.index_name for r in stores.read_indexes(spark, path).where("dt IS NULL OR hr IS NULL").collect()})
+
+
+def test_a_break_before_the_switch_loses_no_row(spark, folder, tmp_path, monkeypatch):
+    path = str(tmp_path / "store")
+    stores.write_dim_store(read_table(spark, folder, "dim_store"), path)
+    rows = lambda: sorted(tuple(r) for r in stores.read_dim_store(spark, path).select("key", "value").collect())
+    before, latest = rows(), cdc_ops.dim_latest_state(read_table(spark, folder, "change_batch"))
+
+    def broken(*_):
+        raise OSError("the process dies here")
+
+    with monkeypatch.context() as m:
+        m.setattr(FolderTables, "_publish", broken)
+        with pytest.raises(OSError):
+            stores.refresh_dim_store_folder(path, latest)
+    assert rows() == before
+    assert stores.refresh_dim_store_folder(path, latest, buckets=7)  # the store's own bucket count holds
+    want = sorted(tuple(r) for r in cdc_ops.store_refresh(read_table(spark, folder, "dim_store"), latest).collect())
+    assert rows() == want
+
+
+def test_writers_that_meet_both_keep_their_change(spark, tmp_path):
+    tables = FolderTables(spark, str(tmp_path / "tables"))
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "n int, dt string")
+    staged, other, calls = tables.stage(rows, "dt"), tables.stage(rows, "dt"), []
+
+    def change(manifest):
+        if not calls:
+            tables.commit(lambda m: added(m, "t", other))
+        calls.append(1)
+        added(manifest, "t", staged)
+
+    tables.commit(change)
+    assert len(calls) == 2
+    assert sorted(tuple(r) for r in tables.read("t", "n int, dt string").collect()) == [(1, "a"), (1, "a"), (2, "b"), (2, "b")]
+
+
+def test_bucket_refresh_names_the_buckets_rewritten(spark, folder):
+    rows = store_jobs.dim_store_bucket_refresh(spark, folder).collect()
+    images = {r.store_key: r.value for r in cdc_ops.dim_latest_state(read_table(spark, folder, "change_batch")).collect()}
+    old = {r.key: r.value for r in read_table(spark, folder, "dim_store").collect()}
+    buckets = {zlib.crc32(k.encode()) % 64 for k in images}
+    assert sorted(tuple(r) for r in rows) == sorted((b := zlib.crc32(k.encode()) % 64, k, v, b in buckets) for k, v in (old | images).items())
+    assert 0 < len(buckets) < 64
+
+
+def test_index_merge_report_matches_reference_sql(spark, folder):
+    assert_same(store_jobs.dau_index_folder_merge(spark, folder), duck(folder), stores_sql.INDEX_FOLDER_MERGE_SQL)

@@ -13,6 +13,7 @@ from helpers import assert_same, duck
 from pulsegrid.operators.activity import DAU_COLUMNS, entry_event_records
 from pulsegrid.plans import activity, cdc, streams, streams_sql
 from pulsegrid.sources.topics import replay_topic_archive
+from pulsegrid.operators.folders import FolderTables
 from pulsegrid.streaming import cdc as cdc_stream
 from pulsegrid.streaming import dau, runs
 
@@ -118,7 +119,7 @@ def test_router_restart_equals_batch_routing(spark, data_root, tmp_path):
     for f in files:
         os.rename(f, inbox / os.path.basename(f))
         runs.run_to_end(cdc_stream.start_router(replay_topic_archive(spark, str(inbox)), root, available_now=True))
-    stored = spark.read.parquet(f"{root}/dim_store")
+    stored = cdc_stream.store_view(spark, root)
     assert stored.count() == stored.select("key").distinct().count()
     got = cdc_stream.routed_view(spark, root)
     want = cdc.cdc_route_changes(spark, folder)
@@ -132,15 +133,16 @@ def test_router_survives_failure_between_sink_writes(spark, data_root, tmp_path,
     inbox.mkdir()
     _split_archive(os.path.join(folder, "change_log.parquet"), str(inbox), 4)
     root = str(tmp_path / "router")
-    append = runs.append_batch
+    publish, calls = FolderTables._publish, []
 
-    def fail_in_second_batch(df, batch_id, path, partition_by=None):
-        # The dimension rows of the batch are stored by now, its fact rows aren't.
-        if batch_id == 1:
-            raise OSError("made-up failure between two writes")
-        append(df, batch_id, path, partition_by)
+    def fail_in_second_batch(self, number, text):
+        # All outputs of the batch are written by now, but readers haven't been switched.
+        calls.append(number)
+        if len(calls) == 2:
+            raise OSError("made-up failure before the switch")
+        return publish(self, number, text)
 
-    monkeypatch.setattr(runs, "append_batch", fail_in_second_batch)
+    monkeypatch.setattr(FolderTables, "_publish", fail_in_second_batch)
     source = replay_topic_archive(spark, str(inbox), max_files_per_trigger=1)
     with pytest.raises(Exception, match="made-up failure"):
         runs.run_to_end(cdc_stream.start_router(source, root, available_now=True))
