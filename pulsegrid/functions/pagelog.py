@@ -49,13 +49,14 @@ def integer_text_to_long(raw: Column) -> Column:
     return F.when(raw.rlike(r"^-?[0-9]+$"), raw.try_cast("bigint"))
 
 
-def parse_page_log(messages: DataFrame) -> DataFrame:
+def parse_page_log(messages: DataFrame, *more_fields: T.StructField) -> DataFrame:
     """Adds ``j`` (the parsed value), ``is_object``, ``ts`` (BIGINT or null) and ``reason``.
 
     ``reason`` is null for valid messages, else the first rejection reason
-    that applies: malformed_json, missing_mid, missing_ts, bad_ts.
+    that applies: malformed_json, missing_mid, missing_ts, bad_ts. ``more_fields`` are read besides the declared ones.
     """
-    df = evaluate_once(messages.withColumn("j", json_value(F.col("value"), PAGE_LOG_SCHEMA)), ["j"])
+    schema = T.StructType([*PAGE_LOG_SCHEMA.fields, *more_fields])
+    df = evaluate_once(messages.withColumn("j", json_value(F.col("value"), schema)), ["j"])
     is_obj = F.col("j").isNotNull()
     ts_raw = F.try_variant_get("j.ts", "$", "string")
     digits = F.when((F.schema_of_variant("j.ts") == "BIGINT") | ts_raw.rlike(r"^[0-9]+\z"), ts_raw)

@@ -14,6 +14,7 @@ import json
 import uuid
 from collections.abc import Callable
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -57,16 +58,36 @@ class FolderTables:
 
     def read(self, table: str, schema: str, folders: list[str] | None = None) -> DataFrame:
         """The table's rows, or those of some partition folders, with the columns of a DDL ``schema``; a table never written is empty."""
-        paths = [f"{self.root}/data/{p}" for name, own in self.folders(table).items() if folders is None or name in folders for p in own]
+        listed = self.folders(table)
+        return self.read_folders(listed if folders is None else {name: listed[name] for name in folders if name in listed}, schema)
+
+    def read_folders(self, listed: Folders, schema: str) -> DataFrame:
+        paths = [f"{self.root}/data/{p}" for own in listed.values() for p in own]
         if not paths:
             return self.spark.createDataFrame([], schema)
         rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/data").parquet(*paths)
         return rows.select(*T.StructType.fromDDL(schema).names)
 
-    def stage(self, df: DataFrame, by: str) -> Folders:
-        """Writes rows to new folders, one per value of ``by``, which no reader sees before a commit."""
+    def files(self, table: str) -> dict[str, list[int]]:
+        """The sizes of the data files that readers see, per partition folder."""
+        files = self._hadoop.Path(self.root).getFileSystem(self._conf)
+        listed = lambda path: files.listStatus(self._hadoop.Path(f"{self.root}/data/{path}"))
+        return {name: [s.getLen() for p in paths for s in listed(p) if not s.getPath().getName().startswith(("_", "."))]
+                for name, paths in self.folders(table).items()}
+
+    @staticmethod
+    def value(folder: str) -> str | None:
+        """The partition value a folder name stands for."""
+        text = unquote(folder.split("=", 1)[1])
+        return None if text == "__HIVE_DEFAULT_PARTITION__" else text
+
+    def stage(self, df: DataFrame, by: str, together: bool = True) -> Folders:
+        """Writes rows to new folders, one per value of ``by``, which no reader sees before a commit.
+
+        Rows are first brought ``together`` by folder, large ones in several tasks, so a folder gets few files.
+        """
         version = f"version={uuid.uuid4().hex}"
-        df.write.partitionBy(by).parquet(f"{self.root}/data/{version}")
+        (df.hint("rebalance", by) if together else df).write.partitionBy(by).parquet(f"{self.root}/data/{version}")
         return {name: [f"{version}/{name}"] for name in self._names(f"{self.root}/data/{version}") if name.startswith(f"{by}=")}
 
     def commit(self, change: Callable[[dict[str, Any]], None]) -> None:

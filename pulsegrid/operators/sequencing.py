@@ -33,3 +33,18 @@ def running_count(df: DataFrame, keys: list[str], order: list[str], chunk: Colum
 def row_numbers(df: DataFrame, keys: list[str], order: list[str], chunk: Column, out: str) -> DataFrame:
     """1-based position of each row within its key in ``order``."""
     return running_count(df.withColumn("_one", F.lit(True)), keys, order, chunk, "_one", out).drop("_one")
+
+
+def greatest_before(df: DataFrame, keys: list[str], order: list[str], chunk: Column, value: Column, out: str) -> DataFrame:
+    """Adds ``out`` = the greatest ``value`` among the key's earlier rows, null for its first.
+
+    With the order columns leading a struct ``value``, this is the row before. ``order`` and
+    ``chunk`` are as in :func:`running_count`.
+    """
+    marked = df.withColumn("_chunk", chunk).withColumn("_value", value)
+    local = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    carried = marked.groupBy(*keys, "_chunk").agg(F.max("_value").alias("_top"))
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = carried.withColumn("_carried", F.max("_top").over(before)).drop("_top")
+    return (marked.withColumn("_local", F.max("_value").over(local)).join(carried, [*keys, "_chunk"])
+            .withColumn(out, F.greatest("_local", "_carried")).drop("_chunk", "_value", "_local", "_carried"))

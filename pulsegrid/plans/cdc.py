@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pulsegrid.operators import cdc
+from pulsegrid.operators import cdc, changelog, offsets, routed
+from pulsegrid.operators.folders import FolderTables
+from pulsegrid.session import scratch_path
 from pulsegrid.sources.tables import read_table, table_path
 from pulsegrid.sources.topics import read_topic_archive
 
@@ -56,3 +61,20 @@ def cdc_dim_store_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cdc_route_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return cdc.route_changes(change_log(spark, base_dir))
+
+
+def cdc_incremental_runs(spark: SparkSession, base_dir: str, topic: str = "ODS_BASE_DB_C", group: str = "cdc_router") -> DataFrame:
+    """Routes the change topic in runs that go on from the group's saved offsets: the archive, the next batch, and nothing new."""
+    log = change_log(spark, base_dir)
+    grown = log.unionByName(read_topic_archive(spark, table_path(base_dir, "change_batch")))
+    ends = {r.partition: r.end for r in log.where(F.col("topic") == topic).groupBy("partition").agg((F.max("offset") + 1).alias("end")).collect()}
+    saved = offsets.group_positions(read_table(spark, base_dir, "consumer_offsets"), topic, group).collect()
+    root = scratch_path(spark, f"routed-{uuid.uuid4().hex}")
+    for seen in (log, grown, grown):
+        routed.route_new_changes(root, seen.where(F.col("topic") == topic), ends | {r.partition: r.next_offset for r in saved})
+    return FolderTables(spark, root).read(routed.RUNS, routed.RUN_SCHEMA)
+
+
+def dim_store_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The key-value store's versions, rebuilt from the log of its writes."""
+    return changelog.store_versions(read_table(spark, base_dir, "store_writes"))

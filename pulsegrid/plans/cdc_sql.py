@@ -126,3 +126,48 @@ SELECT d."partition", d."offset", d.row_pos::INTEGER, 'missing_key_value'
 FROM dim_imgs d JOIN msg m USING ("partition", "offset")
 WHERE m.reason IS NULL AND d.pk IS NULL
 """
+
+INCREMENTAL_RUNS_SQL = ENVELOPES_CTE.replace("FROM change_log", """FROM (
+    SELECT topic, "partition", "offset", "timestamp", "value" FROM change_log UNION SELECT topic, "partition", "offset", "timestamp", "value" FROM change_batch
+  ) WHERE topic = 'ODS_BASE_DB_C'""") + """
+, ends AS (
+  SELECT "partition", max("offset") + 1 AS log_end FROM change_log WHERE topic = 'ODS_BASE_DB_C' GROUP BY 1
+), saved AS (
+  SELECT "partition", arg_max(next_offset, (committed_at, next_offset)) AS saved_at
+  FROM consumer_offsets WHERE topic = 'ODS_BASE_DB_C' AND group_id = 'cdc_router' GROUP BY 1
+), starts AS (
+  SELECT "partition", coalesce(saved_at, log_end, 0) AS first_at, log_end
+  FROM (SELECT DISTINCT "partition" FROM msgs) LEFT JOIN ends USING ("partition") LEFT JOIN saved USING ("partition")
+), counted AS (
+  SELECT "partition", "offset",
+    (SELECT count(*) FROM dim_keyed d WHERE d."partition" = c."partition" AND d."offset" = c."offset") AS dims,
+    CASE WHEN branch = 'fact' AND op_code IS NOT NULL THEN row_count ELSE 0 END AS facts
+  FROM cls c
+), in_log AS (SELECT DISTINCT "partition", "offset", true AS old FROM change_log WHERE topic = 'ODS_BASE_DB_C'
+), first_run AS (
+  SELECT 1 AS run, "partition", first_at AS from_offset, max("offset") + 1 AS until_offset, count(*) AS messages, sum(dims)::BIGINT AS dim_images, sum(facts)::BIGINT AS fact_rows
+  FROM counted JOIN starts USING ("partition") JOIN in_log USING ("partition", "offset") WHERE "offset" >= first_at GROUP BY ALL
+), second_run AS (
+  SELECT 2 AS run, "partition", coalesce(f.until_offset, first_at) AS from_offset, max("offset") + 1 AS until_offset, count(*) AS messages,
+    sum(dims)::BIGINT AS dim_images, sum(facts)::BIGINT AS fact_rows
+  FROM counted JOIN starts USING ("partition") LEFT JOIN (SELECT "partition", until_offset FROM first_run) f USING ("partition")
+  WHERE "offset" >= coalesce(f.until_offset, first_at) GROUP BY ALL
+)
+SELECT * FROM first_run UNION ALL SELECT * FROM second_run
+"""
+
+STORE_CHANGELOG_SQL = """
+WITH w AS (
+  SELECT *, (src_partition, src_offset, row_pos) AS pos, row_number() OVER o AS n, lag((src_partition, src_offset, row_pos)) OVER o AS before
+  FROM store_writes WINDOW o AS (PARTITION BY key ORDER BY written_at, write_id)
+), v AS (
+  SELECT *, count(*) FILTER (before IS DISTINCT FROM pos) OVER (PARTITION BY key ORDER BY n) AS version FROM w
+), g AS (
+  SELECT key, version, any_value(src_partition) AS src_partition, any_value(src_offset) AS src_offset, any_value(row_pos) AS row_pos, any_value(pos) AS pos,
+    first("value" ORDER BY n) AS "value", min(written_at) AS valid_from, count(*) AS writes, count(DISTINCT run_started) AS runs
+  FROM v GROUP BY key, version
+)
+SELECT key, version, src_partition, src_offset, row_pos, "value", valid_from, lead(valid_from) OVER o AS valid_to, writes, runs,
+  coalesce(max(pos) OVER (PARTITION BY key ORDER BY version ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > pos, false) AS rolled_back
+FROM g WINDOW o AS (PARTITION BY key ORDER BY version)
+"""

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the order queries."""
 
+from pulsegrid.plans.activity_sql import PAGE_EVENTS_CTE
 from pulsegrid.plans.cdc_sql import ENVELOPES_CTE
 
 ORDER_IMAGES_CTE = ENVELOPES_CTE + """
@@ -60,3 +61,40 @@ LEFT JOIN user_info u ON u.id = ol.user_id
 LEFT JOIN base_province p ON p.id = ol.province_id
 WHERE ol.op_type <> 'DELETE'
 """
+
+PAYMENT_RECONCILIATION_SQL = ENVELOPES_CTE + """
+, last AS (
+  SELECT lower(table_name) AS t, TRY_CAST(image->>'$.id' AS BIGINT) AS id, image, op_type
+  FROM imgs WHERE is_obj AND op_code IS NOT NULL AND lower(table_name) IN ('order_info', 'payment_info') AND TRY_CAST(image->>'$.id' AS BIGINT) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY lower(table_name), TRY_CAST(image->>'$.id' AS BIGINT) ORDER BY "partition" DESC, "offset" DESC, row_pos DESC) = 1
+), live_orders AS (
+  SELECT id AS order_id, true AS found, image->>'$.order_status' AS order_status, TRY_CAST(image->>'$.total_amount' AS DECIMAL(38,2)) AS order_amount
+  FROM last WHERE t = 'order_info' AND op_type <> 'DELETE'
+), paid_orders AS (
+  SELECT TRY_CAST(image->>'$.order_id' AS BIGINT) AS order_id, count(*) AS payments, sum(TRY_CAST(image->>'$.total_amount' AS DECIMAL(38,2)))::DECIMAL(38,2) AS paid_amount
+  FROM last WHERE t = 'payment_info' AND op_type <> 'DELETE' AND image->>'$.payment_status' = '1602' AND TRY_CAST(image->>'$.order_id' AS BIGINT) IS NOT NULL GROUP BY 1
+)
+SELECT order_id, order_status, order_amount, coalesce(payments, 0) AS payments, paid_amount,
+  CASE WHEN found IS NULL THEN 'no_order'
+       WHEN order_status IN ('1002', '1004') AND payments IS NULL THEN 'not_paid'
+       WHEN coalesce(order_status, '') NOT IN ('1002', '1004') AND payments IS NOT NULL THEN 'unexpected_payment'
+       WHEN payments IS NOT NULL AND order_amount IS DISTINCT FROM paid_amount THEN 'amount_differs'
+       WHEN payments IS NOT NULL AND order_amount IS NULL THEN 'amount_differs' ELSE 'ok' END AS result
+FROM live_orders FULL JOIN paid_orders USING (order_id)
+"""
+
+SHOPPING_FUNNEL_SQL = PAGE_EVENTS_CTE + """
+, views AS (
+  SELECT dt, uid AS account, bool_or(list_contains(coalesce(CAST(json_extract_string(jv, '$.actions[*].action_id') AS VARCHAR[]), []), 'cart_add')) AS carted
+  FROM v WHERE reason IS NULL AND uid IS NOT NULL AND page_id = 'good_detail' GROUP BY ALL
+), order_rows AS (
+  """ + ENVELOPES_CTE + """
+  SELECT op_type, image->>'$.id' AS id, image->>'$.user_id' AS account, substr(image->>'$.create_time', 1, 10) AS dt, image->>'$.order_status' AS status
+  FROM imgs WHERE is_obj AND lower(table_name) = 'order_info'
+), placed AS (
+  SELECT dt, account, bool_or(id IN (SELECT id FROM order_rows WHERE op_type = 'UPDATE' AND status = '1002' AND id IS NOT NULL)) AS paid
+  FROM order_rows WHERE op_type = 'INSERT' GROUP BY ALL
+)
+SELECT views.dt, count(*) AS viewed, count(*) FILTER (carted) AS carted, count(placed.account) AS ordered, count(*) FILTER (paid) AS paid
+FROM views LEFT JOIN placed USING (dt, account) GROUP BY 1
+"""

@@ -14,6 +14,7 @@ from pulsegrid.operators.activity import DAU_COLUMNS, entry_event_records
 from pulsegrid.plans import activity, cdc, streams, streams_sql
 from pulsegrid.sources.topics import replay_topic_archive
 from pulsegrid.operators.folders import FolderTables
+from pulsegrid.streaming import documents, late, once, orders
 from pulsegrid.streaming import cdc as cdc_stream
 from pulsegrid.streaming import dau, runs
 
@@ -90,7 +91,7 @@ def test_dau_stream_restart_emits_each_device_day_once(spark, data_root, tmp_pat
     assert view.count() == view.select("dt", "mid").distinct().count()
     batch = activity.dau_daily_devices(spark, os.path.join(data_root, "sf0.01"))
     assert sorted(view.select("dt", "mid").collect()) == sorted(batch.select("dt", "mid").collect())
-    rejects = spark.read.parquet(job.rejects_path)
+    rejects = job.rejects_view()
     assert rejects.count() == rejects.select("partition", "offset").distinct().count()
     assert rejects.count() == activity.page_log_rejects(spark, os.path.join(data_root, "sf0.01")).count()
 
@@ -189,3 +190,59 @@ def test_fast_clock_does_not_make_others_late(spark, tmp_path):
     for query in job.start(available_now=True):
         runs.run_to_end(query)
     assert {r.mid for r in job.store_view().collect()} == {"fast", "a", "b", "c", "d"}
+
+
+def _parts(spark, rows, folder, cut):
+    """The rows as two files, those before the cut first."""
+    for name, part in (("0", rows.where(cut)), ("1", rows.where(~cut))):
+        part.coalesce(1).write.parquet(str(folder / name))
+    files = [next((folder / n).glob("part-*.parquet")) for n in "01"]
+    inbox = folder / "inbox"
+    inbox.mkdir()
+    for i, f in enumerate(files):
+        yield os.rename(f, inbox / f"{i}.parquet") or str(inbox)
+
+
+def test_lines_wait_for_their_order_across_a_restart(spark, folder, tmp_path):
+    log = spark.read.parquet(os.path.join(folder, "change_log.parquet"))
+    products, root = spark.read.parquet(os.path.join(folder, "sku_info.parquet")), str(tmp_path / "job")
+    ckpt, out = runs.job_folders(root)
+    seen = []
+    for inbox in _parts(spark, log, tmp_path, F.coalesce(~F.lower("value").contains("order_info"), F.lit(False))):
+        stream = orders.wide_records(replay_topic_archive(spark, inbox), products)
+        runs.run_to_end(runs.start(stream, ckpt, path=out, available_now=True))
+        seen.append(orders.wide_view(spark.read.parquet(out)).count())
+    assert seen[0] == 0 < seen[1]
+    records = spark.read.parquet(out)
+    assert records.count() == records.select("detail_id", "line_at", "order_at").distinct().count()
+    assert_same(orders.wide_view(records), duck(folder), streams_sql.ORDER_WIDE_SQL)
+
+
+@pytest.mark.parametrize("handle, view, sql", [
+    (late.account_for_batch, late.lost_device_days, streams_sql.LATE_EVENTS_SQL),
+    (documents.store_first_visits, documents.stored_documents, streams_sql.DOCUMENT_STREAM_SQL)], ids=["late", "documents"])
+def test_entry_streams_survive_a_restart_and_a_batch_run_again(spark, folder, tmp_path, handle, view, sql):
+    entries, root = spark.read.parquet(os.path.join(folder, "entry_arrivals.parquet")), str(tmp_path / "job")
+    middle = entries.selectExpr("percentile_approx(unix_seconds(batch_at), 0.5)").first()[0]
+
+    def twice(df, i):
+        handle(df, i, root)
+        handle(df, i, root)
+
+    for inbox in _parts(spark, entries, tmp_path, F.unix_seconds("batch_at") <= middle):
+        stream = spark.readStream.schema(late.ARRIVALS).parquet(inbox)
+        runs.run_to_end(runs.start(stream, f"{root}/checkpoint", on_batch=twice, available_now=True))
+    assert_same(view(spark, root), duck(folder), sql)
+
+
+def test_message_memory_grows_with_gaps_only(spark, tmp_path):
+    def batch(offsets):
+        return spark.createDataFrame([("t", p, o, f"v{o}") for p in (0, 1) for o in offsets], "topic string, partition int, offset long, value string")
+
+    root, tables = str(tmp_path / "job"), FolderTables(spark, str(tmp_path / "job"))
+    remembered = []
+    for i, offsets in enumerate([range(0, 500), [*range(400, 150_000)], [149_999, *range(150_010, 150_020)], range(150_000, 150_012)]):
+        once.process_once(batch(offsets), i, root, {"messages": lambda new: new})
+        remembered.append(len(tables.manifest()["notes"]["seen"]))
+    assert remembered == [2, 2, 4, 2]
+    assert sorted(tuple(r) for r in tables.read("messages", "partition int, offset long").collect()) == [(p, o) for p in (0, 1) for o in range(150_020)]
