@@ -182,6 +182,25 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(ends, links)
 
 
+def _one_set_per_node(docs: DataFrame, rows: DataFrame, sketch: DataFrame, width: int) -> DataFrame:
+    """``node, size, shingles`` of each node in ``rows`` (node, doc_id), taken from the text of one of its rows.
+
+    A row whose id occurs once is fetched by its id. Nodes that have only repeated ids are
+    fetched with all rows of one id and then reduced, so repeated rows count once.
+    """
+    again = sketch.groupBy("doc_id").count().where("count > 1").withColumnRenamed("doc_id", "again")
+    marked = rows.join(again, F.col("doc_id").eqNullSafe(F.col("again")), "left").withColumn("repeated", F.col("count").isNotNull())
+    chosen = stored(marked.groupBy("node").agg(F.min(F.struct("repeated", "doc_id")).alias("row")).select("node", "row.*"), "near-wanted")
+
+    def fetched(repeated: bool) -> DataFrame:
+        wanted = chosen.where(F.col("repeated") == repeated)
+        texts = docs.join(wanted.select(F.col("doc_id").alias("wanted")).distinct(), F.col("doc_id").eqNullSafe(F.col("wanted"))).select("text")
+        return texts.mapInArrow(_sets(width), "node long, size long, shingles binary")
+
+    only_repeated = chosen.where("repeated").select("node")
+    return fetched(False).unionAll(fetched(True).join(only_repeated, "node", "left_semi").dropDuplicates(["node"]))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` of every row of ``docs`` (doc_id, text).
 
@@ -199,9 +218,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     hubs = in_buckets.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
     stars = stored(in_buckets.join(hubs, "band").where("node != hub").select("hub", "node").distinct(), "near-stars")
     met = stars.select("node").unionByName(stars.select(F.col("hub").alias("node"))).distinct()
-    wanted = sketch.join(met, "node").groupBy("node").agg(F.min("doc_id").alias("wanted")).select("wanted").distinct()
-    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted"))).select("text")
-    sets = stored(texts.mapInArrow(_sets(shingle_words), "node long, size long, shingles binary"), "near-sets")
+    sets = stored(_one_set_per_node(docs, sketch.join(met, "node").select("node", "doc_id"), sketch, shingle_words), "near-sets")
 
     hub_rows = stars.select("hub", F.col("hub").alias("node")).distinct()
     to_hub = stored(_compare(hub_rows, stars, sets, percent), "near-hub-links")

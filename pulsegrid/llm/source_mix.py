@@ -4,12 +4,12 @@ A source's size is its number of words. Sources share the corpus size by
 weight, but none is repeated more than ``max_repeats`` times: what a capped source
 can't use is shared among the others by weight until no target exceeds its cap.
 A document is then taken ``floor(rate)`` times, plus once more with the remaining
-fraction as probability, drawn from a hash of its id and text, so a rerun
-takes the same copies.
+fraction as probability. The extra copies are drawn evenly along each source's documents in order of size,
+from a start seeded by a hash, so small sources meet their target too and a rerun takes the same copies.
 
 Defined results: null and wordless texts have size 0 and count for nothing;
 documents without a source form the last source; without any words all targets
-are 0.
+are 0. Rows equal in id, text and source are drawn alike.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.tables import content_key, stored
+from pulsegrid.operators.sequencing import row_numbers
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -51,19 +52,23 @@ def mix(docs: DataFrame, max_repeats: int = 3, weights=cycling_weights) -> DataF
     sized = stored(docs.select("doc_id", "source", content_key().alias("key"),
                                F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "mix-sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sources, max_repeats, weights).withColumnRenamed("source", "mixed")
+    targets = source_targets(sources, max_repeats, weights).withColumn("number", F.xxhash64("source", F.col("source").isNull()))
     rate = F.least(F.col("target") / F.greatest("source_size", F.lit(1)), F.lit(float(max_repeats)))
-    draw = F.pmod(F.xxhash64("key", F.lit("copy")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    copies = F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)
-    return sized.join(targets, F.col("source").eqNullSafe(F.col("mixed"))).select(
-        "doc_id", "source", "key", "size", "source_size", "target", copies.cast("long").alias("copies"))
+    targets = targets.select(F.col("source").alias("mixed"), "source_size", "target", "number", rate.alias("rate"))
+    rows = sized.join(targets, F.col("source").eqNullSafe(F.col("mixed"))).drop("mixed")
+    # Ranks are taken per size and share of the keys, so that no task ranks a whole source.
+    place = F.xxhash64("key", F.lit("place"))
+    drawn = rows.select("number", "rate", "size", "key").distinct().withColumn("place", place)
+    drawn = row_numbers(drawn, ["number"], ["size", "place", "key"], F.struct("size", F.shiftright("place", 58)), "rank")
+    fraction, start = F.col("rate") - F.floor("rate"), F.pmod(F.xxhash64("number", F.lit("copy")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    extra = F.floor(F.col("rank") * fraction + start) - F.floor((F.col("rank") - 1) * fraction + start)
+    drawn = drawn.select("number", "key", (F.floor("rate") + extra).cast("long").alias("copies"))
+    return rows.join(drawn, ["number", "key"]).select("doc_id", "source", "key", "size", "source_size", "target", "copies")
 
 
 def mixed_documents(docs: DataFrame, max_repeats: int = 3, weights=cycling_weights) -> DataFrame:
-    """The mixture itself: each row of ``docs`` as often as it is taken, columns unchanged.
-
-    Rows equal in id and text are drawn alike.
-    """
-    copies = mix(docs, max_repeats, weights).where("copies > 0").select("key", "copies").distinct()
-    rows = docs.select(F.struct("*").alias("row"), content_key().alias("key")).join(copies, "key")
-    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select("row.*")
+    """The mixture itself: each row of ``docs`` as often as it is taken, columns unchanged."""
+    copies = mix(docs, max_repeats, weights).where("copies > 0").select("key", F.col("source").alias("mixed"), "copies").distinct()
+    rows = docs.select(F.struct("*").alias("row"), content_key().alias("key"))
+    taken = rows.join(copies, (rows["key"] == copies["key"]) & F.col("row.source").eqNullSafe(F.col("mixed")))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select("row.*")

@@ -61,11 +61,12 @@ def with_grams(urls: DataFrame, lengths: tuple[int, ...] = (3, 4, 5)) -> DataFra
 
 
 def fit(labelled: DataFrame, max_rows: int = 20_000, features: int = 1 << 14) -> PipelineModel | str:
-    """A model from ``labelled`` (host, path, verdict), on about ``max_rows`` of its rows; one verdict alone is returned as it is."""
+    """A model from ``labelled`` (host, path, verdict), on about ``max_rows`` of its distinct URLs, each verdict alike; one verdict alone is returned as it is."""
+    labelled = labelled.select("host", "path", "verdict").distinct()
     counts = {r["verdict"]: r["count"] for r in labelled.groupBy("verdict").count().collect()}
     if len(counts) < 2:
         return next(iter(counts), "allow")
-    share = max_rows / sum(counts.values())
+    share = F.create_map(*[F.lit(x) for verdict, n in counts.items() for x in (verdict, max_rows / len(counts) / n)])[F.col("verdict")]
     draw = F.pmod(F.xxhash64("host", "path"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     sample = with_grams(labelled.where(draw < share)).withColumn("label", (F.col("verdict") == "block").cast("double"))
     stages = [HashingTF(inputCol="grams", outputCol="features", numFeatures=features, binary=True),

@@ -84,3 +84,16 @@ def test_dropping_goes_by_row_where_ids_are_missing_or_reused(spark):
     left = [(r["doc_id"], r["text"]) for r in kept]
     assert sorted(left, key=str) == sorted([(1, a), (None, b), (2, c), *[r for r in left if r[1] in (d, rows[7][1])], (3, e), (None, None), (None, None)], key=str)
     assert sum(text in (d, rows[7][1]) for _, text in left) == 1
+
+
+def test_repeated_rows_cost_one_set_each(spark):
+    rng = random.Random(11)
+    a = prose(rng, 120)
+    b = edited(rng, a, 1)
+    docs = spark.createDataFrame([(1, a), (2, b)] * 400 + [(3, a), (3, b)], "doc_id long, text string")
+    sketch = docs.mapInArrow(near_dedup._sketch(2), "doc_id long, n_shingles long, node long, bands array<long>")
+    for rows in (docs, docs.where("doc_id <> 3")):
+        own = sketch.join(rows.select("doc_id").distinct(), "doc_id").select("node", "doc_id")
+        sets = near_dedup._one_set_per_node(rows, own, sketch, 2)
+        assert sets.count() == sets.select("node").distinct().count() == 2
+    assert {r["component_id"] for r in near_dedup.near_duplicates(docs, shingle_words=2).collect()} == {1}

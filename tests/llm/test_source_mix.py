@@ -40,7 +40,7 @@ def test_taken_words_come_near_the_targets(spark):
     assert all(0 <= r["copies"] <= 3 for r in rows)
     for source in {r["source"] for r in rows}:
         own = [r for r in rows if r["source"] == source]
-        assert sum(r["size"] * r["copies"] for r in own) == pytest.approx(own[0]["target"], rel=0.1)
+        assert sum(r["size"] * r["copies"] for r in own) == pytest.approx(own[0]["target"], abs=61)  # the longest document
     emitted = source_mix.mixed_documents(docs)
     assert emitted.columns == docs.columns
     assert emitted.count() == sum(r["copies"] for r in rows)
@@ -50,3 +50,10 @@ def test_taken_words_come_near_the_targets(spark):
 
 def test_empty_table(spark):
     assert source_mix.mix(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_repeated_rows_are_drawn_alike_and_not_multiplied(spark):
+    docs = spark.createDataFrame([(i % 7, f"some words {i % 7} " * (i % 7 + 1), ["a", "b", None][i % 3]) for i in range(210)], "doc_id long, text string, source string")
+    copies = source_mix.mix(docs).collect()
+    assert len(copies) == 210
+    assert source_mix.mixed_documents(docs).count() == sum(r["copies"] for r in copies)

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from pulsegrid.llm.url_filter import Rule, fit, judge, with_parts
 
 RULES = [Rule("net/", "block"), Rule("example.net/en/", "allow"), Rule("org/fr/", "allow")]
@@ -38,3 +40,10 @@ def test_missing_labels_and_empty_tables(spark):
     urls = with_parts(table(spark, ["http://a.b/c"])).selectExpr("host", "path", "'block' as verdict")
     assert fit(urls) == "block" and fit(urls.limit(0)) == "allow"
     assert judge(table(spark, ["x"]).limit(0), RULES, "allow").count() == 0
+
+
+def test_two_urls_repeated_without_end_still_make_a_model(spark):
+    urls = with_parts(spark.range(300_000).selectExpr("if(id % 2 = 0, 'http://good.com/a', 'http://bad.com/b') as url"))
+    model = fit(urls.withColumn("verdict", F.when(F.col("host") == "bad.com", "block").otherwise("allow")))
+    found = judge(table(spark, ["http://good.com/a", "http://bad.com/b"]), [], model).orderBy("page_id").collect()
+    assert [r["verdict"] for r in found] == ["allow", "block"]
