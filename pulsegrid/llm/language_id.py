@@ -35,7 +35,8 @@ UNDETERMINED = "und"
 COMMON_WORDS = 200_000
 _WORD = re.compile(r"[^\W\d_]+")
 _LONGEST = 5
-_HELD = 300_000
+_HELD = 200_000
+_WORDS_AT_ONCE = 2000
 _SCALE = 1 << 24
 
 
@@ -72,27 +73,28 @@ def _grams(word: str) -> list[str]:
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers: dict[str, int] = {}
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+    total = None
 
     def flush() -> pa.RecordBatch:
-        at, counts = (np.concatenate(c) for c in zip(*held))
-        total = np.zeros((len(numbers), counts.shape[1]), np.int64)
-        np.add.at(total, at, counts)
-        sums = pa.ListArray.from_arrays(pa.array(np.arange(len(total) + 1, dtype=np.int32) * total.shape[1]), pa.array(total.ravel()))
-        out = pa.RecordBatch.from_arrays([pa.array(list(numbers), pa.string()), sums], ["part", "counts"])
-        numbers.clear()
-        held.clear()
-        return out
+        sums = total[:len(numbers)]
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sums) + 1, dtype=np.int32) * sums.shape[1]), pa.array(sums.ravel()))
+        return pa.RecordBatch.from_arrays([pa.array(list(numbers), pa.string()), lists], ["part", "counts"])
 
     for batch in batches:
-        if batch.num_rows:
-            grams = [_grams(word) for word in batch.column("part").to_pylist()]
-            at = np.fromiter((numbers.setdefault(g, len(numbers)) for g in chain.from_iterable(grams)), np.int64)
-            counts = batch.column("counts").flatten().to_numpy().reshape(batch.num_rows, -1)
-            held.append((at, np.repeat(counts, [len(g) for g in grams], axis=0)))
-            if len(numbers) > _HELD or sum(len(a) for a, _ in held) > 10 * _HELD:
+        for at in range(0, batch.num_rows, _WORDS_AT_ONCE):
+            some = batch.slice(at, _WORDS_AT_ONCE)
+            grams = [_grams(word) for word in some.column("part").to_pylist()]
+            rows = np.fromiter((numbers.setdefault(g, len(numbers)) for g in chain.from_iterable(grams)), np.int64)
+            counts = some.column("counts").flatten().to_numpy().reshape(some.num_rows, -1)
+            total = np.zeros((_HELD, counts.shape[1]), np.int64) if total is None else total
+            if len(numbers) > len(total):
+                total = np.vstack([total, np.zeros((len(numbers) - len(total), total.shape[1]), np.int64)])
+            np.add.at(total, rows, np.repeat(counts, [len(g) for g in grams], axis=0))
+            if len(numbers) > _HELD:
                 yield flush()
-    if held:
+                numbers.clear()
+                total = None
+    if numbers:
         yield flush()
 
 
