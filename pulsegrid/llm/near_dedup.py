@@ -194,7 +194,8 @@ def _one_set_per_node(docs: DataFrame, rows: DataFrame, sketch: DataFrame, width
 
     def fetched(repeated: bool) -> DataFrame:
         wanted = chosen.where(F.col("repeated") == repeated)
-        texts = docs.join(wanted.select(F.col("doc_id").alias("wanted")).distinct(), F.col("doc_id").eqNullSafe(F.col("wanted"))).select("text")
+        ids = wanted.select(F.col("doc_id").alias("wanted")).distinct().hint("merge")  # of no bounded size, so never broadcast
+        texts = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted"))).select("text")
         return texts.mapInArrow(_sets(width), "node long, size long, shingles binary")
 
     only_repeated = chosen.where("repeated").select("node")
