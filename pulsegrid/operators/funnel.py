@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulsegrid.functions import envelope as env
 from pulsegrid.functions.pagelog import is_valid, parse_page_log
 from pulsegrid.functions.timefmt import local_day
 from pulsegrid.operators import cdc
