@@ -1,19 +1,19 @@
 """Repeated passages found with a sparse, distributed suffix array.
 
-Suffixes are kept only at minimisers: word positions whose four-word hash is
-the least of some ``window`` consecutive ones. Two copies of a passage choose the same
-positions, whatever surrounds them. The kept suffixes are sorted by their first
-words, so equal beginnings are neighbours, and each is compared with the one
-before it. A match is then extended over the ``window - 1`` words on either side, which
-are carried along as one-byte fingerprints (an end may take in one word too many
-in 1 of 256 cases).
-
-Every repeat of at least ``min_words`` words is found, and whatever is found repeats at
-least ``min_words - window + 1`` words. The occurrence with the least document id,
+Suffixes are kept only at minimisers: of every ``min_words`` consecutive words,
+the place in their first ``window`` whose four-word hash is the least. Two copies of a passage choose the same
+places, whatever surrounds them. The kept suffixes are sorted by their first words, then by
+document, so copies are neighbours with the earliest first. Each suffix carries a hash of every
+stretch of ``min_words`` words that chose it. These reach left and right of the shared beginning, and
+a match is extended to all those that an earlier neighbour has too.
+
+So exactly those words go that lie in a stretch of ``min_words`` words with an earlier occurrence
+(but for hash collisions: one in 2^32 for two stretches with the same suffix). The occurrence with the least document id,
 then the first in the text, stays.
 
 Defined results: null and short texts are returned unchanged; rows equal in id
-and text count as one document; rows without an id come last.
+and text count as one document; rows without an id come last; where a repeat overlaps its own first
+occurrence, as in one word said over and over, the words of both go but for those before the repeat.
 """
 
 from __future__ import annotations
@@ -27,28 +27,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.tables import content_key, stored
-from pulsegrid.llm.tokens import LOWER, Words, find_words, hash_spans, hash_windows, signed, slices, text_bytes
+from pulsegrid.llm.tokens import LOWER, Words, find_words, hash_spans, mix, signed, slices, text_bytes
 
 _GRAM = 4
-
-
-def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """``pick`` over each ``width`` consecutive values."""
+_HALF = np.uint64(32)
+
+
+def minimisers(words: Words, min_words: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(starts, places)``: where ``min_words`` words of one text begin, and which of their first ``window`` places they choose."""
+    count = len(words.hashes)
+    starts = np.arange(count)
+    starts = starts[starts + min_words <= np.repeat(words.rows[1:], np.diff(words.rows))]
+    if not len(starts):
+        return starts, starts
+    at = np.arange(count - _GRAM + 1)
+    # the place in the lower half settles ties for the first
+    least = hash_spans(words.hashes, at, at + _GRAM) >> _HALF << _HALF | at.astype(np.uint64)
     done = 1
-    while done < width:
-        step = min(done, width - done)
-        values, done = pick(values[:-step], values[step:]), done + step
-    return values
-
-
-def minimisers(words: Words, window: int) -> np.ndarray:
-    """Word positions whose four-word hash is the least of some ``window`` consecutive ones of the text."""
-    starts, hashes = hash_windows(words.hashes, words.rows, _GRAM)
-    ranks = np.full(len(words.hashes) + 2 * window, np.iinfo(np.uint64).max)
-    ranks[starts + window] = hashes
-    least = _sliding(np.minimum, ranks, window)
-    own = ranks[window - 1:len(ranks) - window + 1]
-    return np.flatnonzero((_sliding(np.maximum, least, window) == own) & (own < np.iinfo(np.uint64).max)) - 1
+    while done < window:
+        step = min(done, window - done)
+        least, done = np.minimum(least[:-step], least[step:]), done + step
+    return starts, (least[starts] & np.uint64(2 ** 32 - 1)).astype(np.int64)
 
 
 def _suffixes(min_words: int, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -58,92 +57,76 @@ def _suffixes(min_words: int, window: int) -> Callable[[Iterator[pa.RecordBatch]
         for part in slices(batches, "text"):
             data, bounds = text_bytes(part.column("text"))
             words = find_words(LOWER[data], bounds)
-            at = minimisers(words, window)
-            row = np.searchsorted(words.rows, at, "right") - 1
-            inside = at + prefix <= words.rows[row + 1]
-            at, row = at[inside], row[inside]
-            marks = np.concatenate([words.hashes, np.zeros(1, np.uint64)]).astype(np.uint8)
-            near = np.arange(1, window)
-            left, right = at[:, None] - near, at[:, None] + prefix - 1 + near
-            context = np.concatenate([np.where(left >= words.rows[row][:, None], left, -1),
-                                      np.where(right < words.rows[row + 1][:, None], right, -1)], axis=1)
-            bytes_ = np.ascontiguousarray(marks[context])
-            fixed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * window - 2), len(at), [None, pa.py_buffer(bytes_)])
+            starts, places = minimisers(words, min_words, window)
+            first = np.flatnonzero(np.diff(places, prepend=-1))  # stretches that chose one place follow each other
+            begin, at = starts[first], places[first]
+            row = np.searchsorted(words.rows, begin, "right") - 1
+            stretches = (hash_spans(words.hashes, starts, starts + min_words) >> _HALF).astype(np.uint32)
+            sizes = np.append(first, len(starts)).astype(np.int32) * 4
+            carried = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(sizes), pa.py_buffer(stretches)])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(signed(hash_spans(words.hashes, at, at + prefix))), part.column("no_id").take(pa.array(row)),
                  part.column("doc_id").take(pa.array(row)), part.column("key").take(pa.array(row)),
-                 pa.array((at - words.rows[row]).astype(np.int32)),
-                 pa.array((words.rows[row + 1] - words.rows[row]).astype(np.int32)), fixed.cast(pa.binary())],
-                ["prefix", "no_id", "doc_id", "key", "at", "n_words", "context"])
+                 pa.array((begin - words.rows[row]).astype(np.int32)), carried],
+                ["prefix", "no_id", "doc_id", "key", "at", "stretches"])
     return run
 
 
-def _matched(rows: pa.Table, prefix: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(row, begin, end)`` of rows whose prefix equals that of the row before, extended to both sides.
+def _neighbours(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Spans that repeat a neighbour of the same batch.
 
-    The same place of the same document, from a repeated row, is no match.
+    Suffixes with the beginning of the batch's first or last one may have neighbours outside. The first occurrences
+    among them are returned with the hash of their stretch, to be compared across batches.
     """
-    prefixes, keys, at, n_words = (rows[c].to_numpy() for c in ("prefix", "key", "at", "n_words"))
-    contexts = np.frombuffer(b"".join(rows["context"].to_pylist()), np.uint8).reshape(len(rows), 2 * window - 2)
-    again = (keys[1:] == keys[:-1]) & (at[1:] == at[:-1])
-    row = np.flatnonzero((prefixes[1:] == prefixes[:-1]) & ~again) + 1
-    same = contexts[row] == contexts[row - 1]
-    reach = window - 1
-    left = np.logical_and.accumulate(same[:, :reach], axis=1).sum(axis=1)
-    right = np.logical_and.accumulate(same[:, reach:], axis=1).sum(axis=1)
-    left, right = np.minimum(left, np.minimum(at[row], at[row - 1])), np.minimum(
-        right, np.minimum(n_words[row] - at[row], n_words[row - 1] - at[row - 1]) - prefix)
-    return row, at[row] - left, at[row] + prefix + right
-
-
-_PLACE = {"prefix": pa.int64(), "at": pa.int32(), "n_words": pa.int32(), "context": pa.binary()}
-
-
-def _neighbours(prefix: int, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def edge(row: pa.Table, name: str) -> pa.RecordBatch:
-        blank = {"begin": pa.nulls(1, pa.int32()), "end": pa.nulls(1, pa.int32()), "edge": pa.array([name])}
-        return pa.table({"key": row["key"]} | blank | {c: row[c] for c in _PLACE}).combine_chunks().to_batches()[0]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Spans of repeated suffixes; also the partition's first and last row, to compare across partitions."""
-        last = None
         for batch in batches:
+            prefixes, keys, at = (batch.column(c).to_numpy() for c in ("prefix", "key", "at"))
+            again = (prefixes[1:] == prefixes[:-1]) & (keys[1:] == keys[:-1]) & (at[1:] == at[:-1])
+            batch = batch.filter(pa.array(np.append(True, ~again)[:batch.num_rows]))  # the same place, from a repeated row
             if not batch.num_rows:
                 continue
-            rows = pa.Table.from_batches([batch.select(["key", *_PLACE])])
-            if last is None:
-                yield edge(rows.slice(0, 1), "first")
-            joined = rows if last is None else pa.concat_tables([last, rows])
-            row, begin, end = _matched(joined, prefix, window)
+            prefixes, at = batch.column("prefix").to_numpy(), batch.column("at").to_numpy()
+            carried = batch.column("stretches").to_pylist()
+            sizes = np.array([len(c) // 4 for c in carried])
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            begin = at[row] + np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            stretch = mix(prefixes.view(np.uint64)[row] ^ mix(np.frombuffer(b"".join(carried), np.uint32).astype(np.uint64)))
+            first = np.zeros(len(row), bool)
+            first[np.unique(stretch, return_index=True)[1]] = True
+            outside = (prefixes[row] == prefixes[0]) | (prefixes[row] == prefixes[-1])
+            # the repeated stretches of one suffix overlap, so they are one span
+            repeats = np.flatnonzero(~first)
+            opens = np.flatnonzero(np.diff(row[repeats], prepend=-1))
+            closes = np.append(opens[1:], len(repeats))[:len(opens)] - 1
+            open_ = np.flatnonzero(first & outside)
+            of = pa.array(np.append(row[repeats[opens]], row[open_]))
             yield pa.RecordBatch.from_arrays(
-                [joined["key"].combine_chunks().take(pa.array(row)), pa.array(begin.astype(np.int32)),
-                 pa.array(end.astype(np.int32)), pa.nulls(len(row), pa.string()),
-                 *(pa.nulls(len(row), t) for t in _PLACE.values())], ["key", "begin", "end", "edge", *_PLACE])
-            last = rows.slice(len(rows) - 1)
-        if last is not None:
-            yield edge(last, "last")
+                [batch.column("no_id").take(of), batch.column("doc_id").take(of), batch.column("key").take(of),
+                 pa.array(np.append(begin[repeats[opens]], begin[open_]).astype(np.int32)),
+                 pa.array((np.append(begin[repeats[closes]], begin[open_]) + min_words).astype(np.int32)),
+                 pa.array(np.append(np.zeros(len(opens), np.int64), signed(stretch[open_])),
+                          mask=np.arange(len(of)) < len(opens))],
+                ["no_id", "doc_id", "key", "begin", "end", "stretch"])
     return run
 
 
 def repeated_spans(docs: DataFrame, min_words: int = 50, window: int = 16) -> DataFrame:
     """``key, begin, end``: word spans of ``docs`` (doc_id, text) that repeat an earlier passage."""
-    prefix = min_words - window + 1
+    if min_words < window + _GRAM - 1:
+        raise ValueError(f"min_words must be {window + _GRAM - 1} or more for a window of {window}")
     keyed = docs.select(F.col("doc_id").isNull().alias("no_id"), "doc_id", content_key().alias("key"), "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"prefix long, no_id boolean, doc_id {id_type}, key long, at int, n_words int, context binary"
     order = ["prefix", "no_id", "doc_id", "key", "at"]
-    ordered = keyed.mapInArrow(_suffixes(min_words, window), schema).repartitionByRange(*order).sortWithinPartitions(*order)
-    found = stored(ordered.mapInArrow(_neighbours(prefix, window), "key long, begin int, end int, edge string, prefix long, "
-                                      "at int, n_words int, context binary")
-                   .withColumn("partition", F.spark_partition_id()), "suffix-spans")
-    spans = found.where("edge is null").select("key", "begin", "end")
-    # Two rows per partition, whatever the number of rows: the last of one is the neighbour of the next one's first.
-    edges = sorted(found.where("edge is not null").collect(), key=lambda r: (r["partition"], r["edge"]))
-    kinds = {"key": pa.int64(), **_PLACE}
-    places = pa.table({name: pa.array([r[name] for r in edges], kind) for name, kind in kinds.items()})
-    across = [(edges[row]["key"], int(begin), int(end)) for row, begin, end in zip(*_matched(places, prefix, window))
-              if edges[row]["edge"] == "first"]
-    return spans.unionByName(docs.sparkSession.createDataFrame(across, "key long, begin int, end int"))
+    ordered = keyed.mapInArrow(_suffixes(min_words, window), f"prefix long, no_id boolean, doc_id {id_type}, key long, at int, "
+                               "stretches binary").repartitionByRange(*order).sortWithinPartitions(*order)
+    found = stored(ordered.mapInArrow(_neighbours(min_words), f"no_id boolean, doc_id {id_type}, key long, begin int, end int, "
+                                      "stretch long"), "suffix-spans")
+    place = F.struct("no_id", "doc_id", "key", "begin")
+    across = found.where("stretch is not null")
+    firsts = across.groupBy("stretch").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    later = across.join(firsts.select("stretch", F.col("first.key").alias("first_key"), F.col("first.begin").alias("first_begin")),
+                        "stretch").where("key != first_key or begin != first_begin")
+    return found.where("stretch is null").select("key", "begin", "end").unionByName(later.select("key", "begin", "end"))
 
 
 def cut_words(text: str, spans: list) -> tuple[str, int]:

@@ -26,27 +26,43 @@ def repeated(texts, length):
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_finds_every_long_repeat_and_nothing_shorter(spark, partitions):
+def test_equals_a_plain_search_for_repeats(spark, partitions):
     rng = random.Random(12)
     passages = [prose(rng, n) for n in (20, 26, 40, 70)]
     texts = [" ".join([prose(rng, rng.randint(0, 30)), rng.choice(passages), prose(rng, 9), rng.choice(passages)])
              for _ in range(40)]
-    texts += [edited(rng, texts[0], 3), texts[1].upper()] + ODD_TEXTS[:-1]
+    texts += [edited(rng, texts[0], 3), texts[1].upper()] + ODD_TEXTS
     docs = documents(spark, texts).repartition(partitions)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", str(partitions == 1))
     try:
         rows = {r["row"]["doc_id"]: r for r in drop_repeated_passages(docs, min_words=24, window=8).collect()}
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    sure, possible = repeated(texts, 24), repeated(texts, 17)
+    gone = repeated(texts, 24)
     for i, text in enumerate(texts):
-        assert len(sure[i]) <= rows[i]["removed_words"] <= len(possible[i]) + 4
-        left = [w for k, w in enumerate(words(text)) if k not in sure[i]]
-        assert len(words(rows[i]["text"])) == len(words(text)) - rows[i]["removed_words"] <= len(left)
-        if not possible[i]:
+        assert words(rows[i]["text"]) == [w for k, w in enumerate(words(text)) if k not in gone[i]]
+        assert rows[i]["removed_words"] == len(gone[i])
+        if not gone[i]:
             assert rows[i]["text"] == text
 
 
+@pytest.mark.parametrize("batch_rows", [3, 10_000])
+def test_partial_copies_between_full_ones_and_short_repeats(spark, batch_rows):
+    rng = random.Random(5)
+    own = lambda count: " ".join(f"v{rng.randrange(10 ** 9)}" for _ in range(count))
+    passages, short = [own(60) for _ in range(30)], [own(49) for _ in range(30)]
+    texts = [f"{own(9)} {p} {own(4)} {s}" for p, s in zip(passages, short)]
+    texts += [f"{own(20)} {' '.join(p.split()[8:50])} {own(20)}" for p in passages]
+    texts += [f"{own(i)} {p} {s} {own(30)}" for i, (p, s) in enumerate(zip(passages, short))]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    try:
+        rows = {r["row"]["doc_id"]: r for r in drop_repeated_passages(documents(spark, texts)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [rows[i]["removed_words"] for i in range(90)] == [0] * 60 + [60] * 30
+    assert all(passages[i] not in rows[60 + i]["text"] and short[i] in rows[60 + i]["text"] for i in range(30))
+
+
 def test_very_repetitive_text_and_odd_tables(spark):
     docs = documents(spark, ["w1 " * 5000, prose(random.Random(1), 80)])
     rows = {r["row"]["doc_id"]: r["removed_words"] for r in drop_repeated_passages(docs.unionByName(docs)).collect()}
