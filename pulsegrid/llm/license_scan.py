@@ -1,10 +1,10 @@
-"""Licence notices in documents, confirmed by their exact wording and ranked by how well a template explains them.
+"""Licence notices in documents, ranked by how well a template explains them and confirmed by their exact wording.
 
-In a block around licence cues, the words of every template are aligned with the
-block's wherever a part of the template stands, and the missing and inserted words
-are listed. Places with few enough differences are notices. Where several templates
-claim the same words, these are compressed alone and with each template as a zstandard raw
-dictionary, and the template that saves the most bytes is reported.
+The text around licence cues is a candidate block. It is compressed alone and with each template as a
+zstandard raw dictionary, and the templates are ranked by the bytes they save. Those that save any are
+aligned with the block's words, and the missing and inserted words are listed: places with few enough differences are
+notices. Where several templates claim the same words, these are ranked anew by themselves. What is left
+before, between and after the notices found is a block again, until no template is confirmed.
 
 Defined results: null and empty texts have no notices; repeated notices are
 reported at each place, and so are different notices that stand close together; what is left of a block
@@ -26,25 +26,58 @@ from pulsegrid.llm.tokens import slices
 
 # Wording of common licence notices.
 TEMPLATES = {
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files"],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "it under the terms of the GNU General Public License as published by the Free Software Foundation, "
-                "either version 3 of the License"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.",
-                "it under the terms of the GNU General Public License as published by the Free Software Foundation; "
-                "either version 2 of the License"],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-            "that the following conditions are met"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "MIT": [
+        "Released under the MIT License.",
+        "Licensed under the MIT License.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+        "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, "
+        "merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
+        "furnished to do so, subject to the following conditions"],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies."],
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0.",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
+        "\"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "GPL-3.0": [
+        "This work is licensed under the GNU General Public License, version 3.",
+        "it under the terms of the GNU General Public License as published by the Free Software Foundation, "
+        "either version 3 of the License"],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "it under the terms of the GNU General Public License as published by the Free Software Foundation; "
+        "either version 2 of the License"],
+    "LGPL-3.0": [
+        "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
+        "either version 3 of the License"],
+    "AGPL-3.0": [
+        "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+        "either version 3 of the License"],
+    "BSD": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+        "that the following conditions are met",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain."],
+    "CC-BY-4.0": [
+        "Licensed under CC BY 4.0.",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "CC-BY-SA-4.0": [
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "CC-BY-NC-4.0": [
+        "Licensed under CC BY-NC 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
 }
-_CUES = re.compile(r"licen[cs]e|public domain|permission is hereby|redistribution and use|all rights reserved", re.I)
+_CUES = re.compile(r"licen[cs]e|public domain|permission is hereby|permission to use|redistributions? (?:and use|of source)|"
+                   r"all rights reserved", re.I)
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
-_BEFORE, _AFTER = 120, 240
+_BEFORE, _AFTER = 120, 280  # with these, the text around a template's cues holds all of the template
 _LEVEL = 3
 
 
@@ -61,7 +94,7 @@ def _alone() -> zstandard.ZstdCompressor:
 
 
 def blocks(text: str) -> Iterator[tuple[int, int]]:
-    """Spans around licence cues; spans that overlap are one block, cut at word boundaries."""
+    """Spans around licence cues; spans that overlap are one block."""
     begin = end = None
     for cue in _CUES.finditer(text):
         if end is not None and cue.start() - _BEFORE <= end:
@@ -112,15 +145,16 @@ def places(wording: list[str], words: list[str], at: dict[str, list[int]], allow
                     yield first + same[0].b, first + same[-1].b + same[-1].size, found
 
 
-def notices(block: str) -> Iterator[tuple[int, int, str | None, int, list[str]]]:
-    """``(begin, end, licence, bytes saved, differences)`` of each notice in a block and of unexplained rests with cues."""
+def _confirmed(block: str) -> list[tuple[int, int, str, int, list[str]]]:
+    """``(begin, end, licence, bytes saved, differences)`` of the notices whose templates save bytes and are confirmed."""
+    ranked = [number for number, saved in enumerate(savings(block)) if saved > 0]
     spans = [m.span() for m in _WORD.finditer(block)]
     words = [block[a:b].lower() for a, b in spans]
     at: dict[str, list[int]] = {}
     for i, word in enumerate(words):
         at.setdefault(word, []).append(i)
-    claims = sorted({(begin, end, number, tuple(found)) for number, (_, wording, _) in enumerate(_templates())
-                     for begin, end, found in places(wording, words, at)})
+    claims = sorted({(begin, end, number, tuple(found)) for number in ranked
+                     for begin, end, found in places(_templates()[number][1], words, at)})
     taken, next_ = [], 0
     while next_ < len(claims):
         first, reach = next_, 0  # claims that overlap are settled together
@@ -134,13 +168,23 @@ def notices(block: str) -> Iterator[tuple[int, int, str | None, int, list[str]]]
             if all(end <= a or b <= begin for a, b in held):
                 held.append((begin, end))
                 taken.append((spans[begin][0], spans[end - 1][1], _templates()[number][0], max(0, saved[number]), list(found)))
-    done = 0
-    for notice in [*sorted(taken), (len(block), len(block), None, 0, [])]:
-        if _CUES.search(block, done, notice[0]):
-            yield done, notice[0], None, max(0, *savings(block[done:notice[0]])), []
-        if notice[2]:
-            yield notice
-        done = notice[1]
+    return sorted(taken)
+
+
+def notices(block: str) -> Iterator[tuple[int, int, str | None, int, list[str]]]:
+    """``(begin, end, licence, bytes saved, differences)`` of each notice in a block and of unexplained rests with cues."""
+    taken, rests = [], [(0, len(block))]
+    while rests:
+        begin, end = rests.pop()
+        if not _CUES.search(block, begin, end):
+            continue
+        found = [(begin + a, begin + b, *rest) for a, b, *rest in _confirmed(block[begin:end])]
+        if found:
+            taken += found
+            rests += zip([begin, *(f[1] for f in found)], [*(f[0] for f in found), end])
+        else:
+            taken.append((begin, end, None, max(0, *savings(block[begin:end])), []))
+    yield from sorted(taken, key=lambda n: n[:2])
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

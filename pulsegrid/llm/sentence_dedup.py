@@ -2,7 +2,7 @@
 
 A sentence ends at a word that ends in ``.``, ``!`` or ``?``, or at a line
 break. From every sentence on, the fewest sentences that are at least ``run_sentences`` and
-have ``min_words`` words are a run; a sentence of half a passage (``passage_words``) is one alone.
+have ``min_words`` words are a run, so shorter formulas that many texts share stay; a sentence of half a passage (``passage_words``) is one alone.
 Where sentences are so long that half a passage holds no run, stretches of that many words are
 runs too. They are chosen by winnowing (Schleimer, Wilkerson and Aiken, 2003): of all stretches
 that begin in one passage, the one with the least hash. The choice depends on the passage's own words
@@ -105,7 +105,7 @@ def _cut(text: str, spans: list[list[int]]) -> tuple[str, int]:
     return data[np.repeat(~gone, np.diff(edges))].tobytes().decode(), int(gone.sum())
 
 
-def repeated_runs(docs: DataFrame, run_sentences: int = 2, min_words: int = 10, passage_words: int = 50) -> DataFrame:
+def repeated_runs(docs: DataFrame, run_sentences: int = 2, min_words: int = 20, passage_words: int = 50) -> DataFrame:
     """``key, spans``: for each document with repeats, the words (begin, end) of its non-first runs."""
     keyed = docs.select("doc_id", content_key().alias("key"), "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -120,7 +120,7 @@ def repeated_runs(docs: DataFrame, run_sentences: int = 2, min_words: int = 10,
     return later.groupBy("key").agg(F.collect_set(F.array(begin, F.col("at") + F.col("words"))).alias("spans"))
 
 
-def drop_repeated_sentences(docs: DataFrame, run_sentences: int = 2, min_words: int = 10, passage_words: int = 50) -> DataFrame:
+def drop_repeated_sentences(docs: DataFrame, run_sentences: int = 2, min_words: int = 20, passage_words: int = 50) -> DataFrame:
     """``row, text, removed_words``: every row of ``docs`` as a struct, its remaining text and the words removed."""
     @F.pandas_udf("text string, removed_words long")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -134,7 +134,7 @@ def drop_repeated_sentences(docs: DataFrame, run_sentences: int = 2, min_words:
                        F.col("cut.removed_words").alias("removed_words"))
 
 
-def without_repeated_sentences(docs: DataFrame, run_sentences: int = 2, min_words: int = 10, passage_words: int = 50) -> DataFrame:
+def without_repeated_sentences(docs: DataFrame, run_sentences: int = 2, min_words: int = 20, passage_words: int = 50) -> DataFrame:
     """``docs`` with its own columns, repeated passages cut from ``text``; a document left without words goes."""
     cut = drop_repeated_sentences(docs, run_sentences, min_words, passage_words)
     cut = cut.where("removed_words = 0 or text rlike '[^ \\\\x09-\\\\x0D]'")

@@ -26,6 +26,13 @@ def test_differences_list_missing_and_inserted_words():
     assert license_scan.differences(wording, ["other"]) == [f"-{w}" for w in wording]
 
 
+def test_every_template_lies_in_the_block_of_its_own_cues():
+    for texts in license_scan.TEMPLATES.values():
+        for text in texts:
+            padded = "x " * 300 + text + " y" * 300
+            assert any(a <= 600 and b >= 600 + len(text) for a, b in license_scan.blocks(padded)), text
+
+
 def test_blocks_join_where_they_overlap():
     text = "license " + "x " * 50 + "license " + "y " * 400 + "license"
     assert len(list(license_scan.blocks(text))) == 2

@@ -1,6 +1,7 @@
 import random
 import re
 
+import pytest
 from texts import ODD_TEXTS, documents, prose
 
 from pulsegrid.llm.sentence_dedup import drop_repeated_sentences, without_repeated_sentences
@@ -20,7 +21,7 @@ def sentences(text):
     return out
 
 
-def expected(texts, run=2, min_words=10, alone=25):
+def expected(texts, min_words, run=2, alone=25):
     """Remaining words of every text after removing runs of sentences seen before."""
     seen, gone = set(), [set() for _ in texts]
     for i, text in enumerate(texts):
@@ -46,10 +47,11 @@ def shared_texts():
     return texts + ODD_TEXTS[:-1] + [passages[0] + "\n" + passages[0]]
 
 
-def test_repeated_passages_go_and_the_rest_stays(spark):
+@pytest.mark.parametrize("min_words", [10, 20])
+def test_repeated_passages_go_and_the_rest_stays(spark, min_words):
     texts = shared_texts()
-    rows = {r["row"]["doc_id"]: r for r in drop_repeated_sentences(documents(spark, texts)).collect()}
-    want = expected(texts)
+    rows = {r["row"]["doc_id"]: r for r in drop_repeated_sentences(documents(spark, texts), min_words=min_words).collect()}
+    want = expected(texts, min_words)
     for i, text in enumerate(texts):
         left = re.findall(r"[^\x20\x09-\x0D]+", rows[i]["text"] or "")
         assert left == want[i]
@@ -96,3 +98,10 @@ def test_every_shared_passage_of_fifty_words_is_found(spark):
 def test_overlapping_repeats_keep_the_first(spark):
     row = drop_repeated_sentences(documents(spark, ["w1 " * 3000])).first()
     assert row["text"].split() == ["w1"] * 25
+
+
+def test_short_formulas_stay(spark):
+    rng = random.Random(8)
+    formula = "Thank you for reading this page. See you soon, all the best!"
+    texts = [f"{prose(rng, 60, 10 ** 6)}\n{formula}" for _ in range(5)]
+    assert [r["removed_words"] for r in drop_repeated_sentences(documents(spark, texts)).collect()] == [0] * 5
