@@ -98,3 +98,29 @@ SHOPPING_FUNNEL_SQL = PAGE_EVENTS_CTE + """
 SELECT views.dt, count(*) AS viewed, count(*) FILTER (carted) AS carted, count(placed.account) AS ordered, count(*) FILTER (paid) AS paid
 FROM views LEFT JOIN placed USING (dt, account) GROUP BY 1
 """
+
+CUSTOMER_VALUE_SCORES_SQL = ORDER_IMAGES_CTE + """
+, buyers AS (
+  SELECT user_id, count(*) AS orders, sum(coalesce(total_amount, 0))::DECIMAL(38,2) AS amount, max(substr(create_time_text, 1, 10)) AS last_day
+  FROM ol WHERE op_type <> 'DELETE' AND coalesce(order_status, '') <> '1003' AND user_id IS NOT NULL GROUP BY user_id
+)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY last_day NULLS FIRST) - 1) // count(*) OVER () AS recency,
+  1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS frequency,
+  1 + 5 * (rank() OVER (ORDER BY amount) - 1) // count(*) OVER () AS monetary
+FROM buyers
+"""
+
+ORDER_CHANNEL_ATTRIBUTION_SQL = PAGE_EVENTS_CTE + """
+, views AS (
+  SELECT uid, ts, "partition", "offset", ch, mid, page_id FROM v WHERE reason IS NULL AND uid IS NOT NULL AND has_page
+), placed AS (
+  """ + ENVELOPES_CTE + """
+  SELECT TRY_CAST(image->>'$.id' AS BIGINT) AS order_id, image->>'$.user_id' AS user_id,
+         TRY_CAST(image->>'$.total_amount' AS DECIMAL(38,2)) AS total_amount, es AS ordered_ms
+  FROM imgs WHERE is_obj AND lower(table_name) = 'order_info' AND op_type = 'INSERT' AND es IS NOT NULL AND TRY_CAST(image->>'$.id' AS BIGINT) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY TRY_CAST(image->>'$.id' AS BIGINT) ORDER BY "partition", "offset", row_pos) = 1
+)
+SELECT order_id, user_id, total_amount, ordered_ms, ch AS channel, mid, page_id, ts AS view_ms
+FROM placed LEFT JOIN views ON uid = user_id AND ts <= ordered_ms
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ts DESC NULLS LAST, "partition" DESC, "offset" DESC) = 1
+"""
