@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.tables import content_key
+from pulsegrid.llm.tables import content_key, stored
 from pulsegrid.llm.tokens import LOWER, Words, find_words, hash_spans, signed, slices, text_bytes
 
 _STOPS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
@@ -112,10 +112,11 @@ def repeated_runs(docs: DataFrame, run_sentences: int = 2, min_words: int = 20,
     runs = keyed.mapInArrow(_runs(run_sentences, min_words, passage_words),
                             f"run long, doc_id {id_type}, key long, at int, words int")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "at")
-    firsts = (runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where("first != last")
-              .select("run", F.col("first.key").alias("first_key"), F.col("first.at").alias("first_at")))
-    later = runs.join(firsts, "run").where("key != first_key or at != first_at")
+    # Kept as a table, so that the join deals both sides anew and Spark can split a run that very many texts share.
+    firsts = stored(runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                    .where("first != last")
+                    .select("run", F.col("first.key").alias("first_key"), F.col("first.at").alias("first_at")), "first-runs")
+    later = runs.join(firsts.hint("merge"), "run").where("key != first_key or at != first_at")
     begin = F.when(F.col("key") == F.col("first_key"), F.greatest("at", F.col("first_at") + F.col("words"))).otherwise(F.col("at"))
     return later.groupBy("key").agg(F.collect_set(F.array(begin, F.col("at") + F.col("words"))).alias("spans"))
 
