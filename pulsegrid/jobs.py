@@ -8,6 +8,7 @@
     python -m pulsegrid.jobs dau-stream --log <archive or folder> --root <folder> [--bounded "25 hours"] [--once]
     python -m pulsegrid.jobs bootstrap (--tables <data folder> | --jdbc-url <url> [--jdbc-driver <class>]
         [--jdbc-user <name>] [--jdbc-password-env <variable>] [--ranges 8]) --out <folder> [--max-rows 1000]
+    python -m pulsegrid.jobs erase --log <archive> --changes <archive> --root <folder>
 
 Batch jobs write Parquet (documents by index, dimension images by key, fact
 rows by topic). Streaming jobs keep their checkpoints under ``--root`` and run
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.envelope import DIM_TABLES
 from pulsegrid.functions.timefmt import local_day_hour
-from pulsegrid.operators import activity, offsets, routed, stores
+from pulsegrid.operators import activity, erasure, offsets, routed, stores
+from pulsegrid.operators.folders import FolderTables
 from pulsegrid.session import build_session
 from pulsegrid.sinks.topics import write_topic_folders
 from pulsegrid.sources.database import read_table_in_ranges
@@ -106,6 +108,11 @@ def bootstrap(args, spark) -> None:
     write_topic_folders(out.select("topic", F.lit(None).cast("string").alias("key"), "value"), args.out)
 
 
+def erase(args, spark) -> None:
+    """Both archives anew, without the personal data of deleted accounts, as tables below ``--root``."""
+    erasure.erase_deleted_accounts(FolderTables(spark, args.root), read_topic_archive(spark, args.log), read_topic_archive(spark, args.changes))
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="pulsegrid.jobs")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -152,6 +159,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--dim-tables", default=",".join(DIM_TABLES))
     p.add_argument("--max-rows", type=int, default=1000)
     p.set_defaults(run=bootstrap)
+    p = sub.add_parser("erase")
+    p.add_argument("--log", required=True)
+    p.add_argument("--changes", required=True)
+    p.add_argument("--root", required=True)
+    p.set_defaults(run=erase)
     args = parser.parse_args(argv)
     spark = build_session(f"pulsegrid-{args.job}")
     try:

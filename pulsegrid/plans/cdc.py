@@ -7,11 +7,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.operators import cdc, changelog, offsets, routed
+from pulsegrid.operators import cdc, changelog, erasure, offsets, routed
 from pulsegrid.operators.folders import FolderTables
 from pulsegrid.session import scratch_path
 from pulsegrid.sources.tables import read_table, table_path
-from pulsegrid.sources.topics import read_topic_archive
+from pulsegrid.sources.topics import MESSAGE_ID, distinct_messages, read_topic_archive
 
 
 def change_log(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,3 +78,12 @@ def cdc_incremental_runs(spark: SparkSession, base_dir: str, topic: str = "ODS_B
 def dim_store_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """The key-value store's versions, rebuilt from the log of its writes."""
     return changelog.store_versions(read_table(spark, base_dir, "store_writes"))
+
+
+def account_erasure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the page log and the change feed anew without the personal data of deleted accounts; returns the messages changed."""
+    changes = change_log(spark, base_dir).unionByName(read_topic_archive(spark, table_path(base_dir, "change_batch")))
+    tables = FolderTables(spark, scratch_path(spark, f"erased-{uuid.uuid4().hex}"))
+    erasure.erase_deleted_accounts(tables, read_topic_archive(spark, table_path(base_dir, "page_log")), changes)
+    written = [tables.read(name, erasure.ARCHIVE_SCHEMA) for name in (erasure.PAGES, erasure.CHANGES)]
+    return distinct_messages(written[0].unionByName(written[1]).where("erased").select(*MESSAGE_ID, "value"))
