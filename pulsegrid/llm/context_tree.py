@@ -8,16 +8,18 @@ depths: a node's own estimate weighs as much as it explains the training counts
 better than its longer contexts do. The tree is learnt from counts over all
 training texts and then stays fixed, so every text is scored alike.
 
-The tree travels to every executor, so each of its tiers holds the commonest
-contexts, with ``max_grams`` grams at most. Counts after rarer contexts aren't
-lost: they pass to a shorter context, where they weigh as one more branch.
+No machine holds the tree, which grows with the corpus. All nodes with the same two
+bytes before the decision lie in one task, and only what these branches sum up to at
+the nodes of a single byte, 65,280 at most, is brought together. Each distinct gram (a byte
+led by its context) is scored once, where its nodes are. Texts then look up their grams: the
+commonest travel to the executors as a bounded table, and all others are joined, so the
+table's size changes no score.
 
 Texts are followed by an end byte that UTF-8 never uses, which makes the scores of
 all texts add up to one.
 
 A word-level unigram baseline comes with it. Its counts cover all training
-texts as well; the commonest words travel to the executors as a bounded table, and all
-others are joined.
+texts as well; common and other words are looked up as grams are.
 
 Defined results: a null text counts as empty, which is an end and nothing else;
 repeated rows are each learnt from and scored; without training
@@ -29,6 +31,7 @@ from __future__ import annotations
 import functools
 import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,15 +43,15 @@ from pulsegrid.llm.tables import stored
 from pulsegrid.llm.tokens import LOWER, find_words, signed, slices, text_bytes
 
 DEPTH = 6
-_TIERS = (6, 4, 2)  # context depths at which rare contexts are shortened
+_TOGETHER = 2  # context bytes that bring nodes into one task
 END = 0xFF
 _GRAM, _WORD = 0, 1
 _BUFFERED = {_GRAM: 1 << 23, _WORD: 1 << 21}  # values sorted and counted at a time
 _BATCH_ROWS = 1 << 17
 _SLICE_BYTES = 1 << 19
+_TREE_GRAMS = 1 << 18  # grams whose nodes are worked out at a time, or all of one context
 _BEYOND = np.uint64(2 ** 64 - 1)  # ends sorted lists, so that every lookup has a place
-# how many bits of a byte two grams of one context decide at the same nodes, by the bytes' XOR; 256: another context
-_DECISIONS = np.array([8] + [9 - apart.bit_length() for apart in range(1, 257)])
+_LOG_HALF = math.log(0.5)
 
 
 def byte_grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,206 +122,234 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return series - sum(np.log(x + i) for i in range(8))
 
 
+_SMALL = np.arange(1 << 12)
+_SMALL_HALF, _SMALL_WHOLE = _log_gamma(_SMALL + 0.5), _log_gamma(_SMALL + 1.0)
+
+
 def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability the Krichevsky-Trofimov estimator gives any sequence with these counts."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
+    both = zeros + ones
+    held = np.minimum(both, len(_SMALL) - 1)
+    found = _SMALL_HALF[np.minimum(zeros, held)] + _SMALL_HALF[np.minimum(ones, held)] - _SMALL_WHOLE[held]
+    large = np.flatnonzero(both >= len(_SMALL))
+    found[large] = _log_gamma(zeros[large] + 0.5) + _log_gamma(ones[large] + 0.5) - _log_gamma(both[large] + 1.0)
+    return found - math.log(math.pi)
 
 
-def _last(grams: np.ndarray, depth: int) -> np.ndarray:
-    """Each gram's last byte with only ``depth`` bytes before it."""
-    return grams & np.uint64((1 << 8 * (depth + 1)) - 1)
+def _merged(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys in order, each key's place among them, and the values summed per distinct key."""
+    distinct, place = np.unique(keys, return_inverse=True)
+    return distinct, place, *(np.bincount(place, v, len(distinct)).astype(v.dtype) for v in values)
 
 
-class ContextTree:
-    """The weighted tree, worked out at its first use, so that only the grams' counts travel to the executors."""
+class Branch(NamedTuple):
+    """Nodes of one context depth."""
+    chance: np.ndarray  # of a one, by the node's own counts
+    share: np.ndarray  # of the probability that longer contexts would else have
+    known: np.ndarray
+    place: np.ndarray  # of the node above each node, or gram, one byte longer
 
-    def __init__(self, grams: dict[int, tuple[np.ndarray, np.ndarray]]):
-        """``grams``: by context depth, 64-bit values of a byte led by its context, with their counts."""
-        self.grams = grams
 
-    @functools.cached_property
-    def levels(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """By context depth, from none on: the sorted grams, and per bit the log odds of a one where each gram decides it.
-
-        The odds hold where no longer context is known; they mix the estimates of the node and all shorter contexts.
-        """
-        counted = []
-        held, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for depth in range(DEPTH, -1, -1):
-            more, n = self.grams.get(depth, (held[:0], counts[:0]))
-            held, place = np.unique(np.concatenate([_last(held, depth), more]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([counts, n]), len(held)).astype(np.int64)
-            counted.append((held, counts))
-        odds = [np.zeros((8, len(held)), np.float32) for held, _ in reversed(counted)]
+def _climb(nodes: np.ndarray, place: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray | None,
+           depths: range) -> tuple[list[Branch], tuple[np.ndarray, ...]]:
+    """Weighs nodes of the first depth and all above them; returns the branches and the nodes that follow the last depth.
+
+    A node's number is its context, then a byte of a one and the bits decided before. ``longer`` is what the longer contexts of each
+    node sum up to. Nodes are given and returned as ``nodes, place, zeros, ones, longer``.
+    """
+    branches = []
+    for depth in depths:
+        weighted, share = _log_kt(zeros, ones), np.ones(len(nodes))
+        if longer is not None:
+            own, weighted = weighted, _LOG_HALF + np.logaddexp(weighted, longer)
+            share = np.exp(own - weighted + _LOG_HALF)
+        branches.append(Branch((ones + 0.5) / (zeros + ones + 1), share, zeros + ones > 0, place))
+        nodes, place, zeros, ones, longer = _merged(nodes & np.uint64((1 << 8 * depth) - 1), zeros, ones, weighted)
+    return branches, (nodes, place, zeros, ones, longer)
+
+
+class Said(NamedTuple):
+    """What the contexts up to some depth say about each node one byte longer."""
+    one: np.ndarray  # the probability they give to a one
+    left: np.ndarray  # the probability they leave to longer contexts
+    chance: np.ndarray  # of a one, where no longer context is known
+
+    def at(self, place: np.ndarray) -> Said:
+        return Said(*(values[place] for values in self))
+
+
+def _descend(branches: list[Branch], said: Said) -> Said:
+    """Mixes the estimates from the shortest context on, down to the nodes or grams that the longest branch was built from."""
+    for own in reversed(branches):
+        chance = np.where(own.known, said.one + said.left * own.chance, said.chance)
+        said = Said(said.one + said.left * own.share * own.chance, said.left * (1 - own.share), chance).at(own.place)
+    return said
+
+
+def _decisions(grams: np.ndarray, counts: np.ndarray, bit: int) -> tuple[np.ndarray, list[Branch], tuple[np.ndarray, ...]]:
+    """Whether ``bit`` of each gram's last byte is one, and the nodes that decide it, down to the depth that tasks share."""
+    byte = grams & np.uint64(0xFF)
+    one = (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
+    nodes, place, zeros, ones = _merged(grams ^ byte | np.uint64(1 << bit) | byte >> np.uint64(8 - bit), counts * ~one, counts * one)
+    return one, *_climb(nodes, place, zeros, ones, None, range(DEPTH, _TOGETHER - 1, -1))
+
+
+def _whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Grams and counts in parts that hold all grams of their contexts; rows come ordered by ``context``."""
+    held: list[pa.RecordBatch] = []
+    size, enough = 0, _TREE_GRAMS
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= enough:
+            rows = pa.Table.from_batches(held)
+            context = rows["context"].to_numpy()
+            whole = int(np.searchsorted(context, context[-1]))  # the last context may go on
+            if whole:
+                yield rows["value"].to_numpy()[:whole].astype(np.uint64), rows["n"].to_numpy()[:whole]
+                held = rows.slice(whole).to_batches()
+            size -= whole
+            enough = max(_TREE_GRAMS, 2 * size)
+    if size:
+        rows = pa.Table.from_batches(held)
+        yield rows["value"].to_numpy().astype(np.uint64), rows["n"].to_numpy()
+
+
+def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the tasks' nodes sum up to at the nodes of a single context byte."""
+    for grams, counts in _whole_contexts(batches):
         for bit in range(8):
-            for level, found in zip(odds, self._odds(counted, bit)):
-                level[bit] = found
-        return [(held, level) for (held, _), level in zip(reversed(counted), odds)]
-
-    @classmethod
-    def _odds(cls, counted: list[tuple[np.ndarray, np.ndarray]], bit: int) -> Iterator[np.ndarray]:
-        """The log odds of one bit for each gram of each depth, from no context on; ``counted`` begins with the longest."""
-        built = []
-        nodes = zeros = ones = weighted = None
-        for depth, (grams, counts) in zip(range(DEPTH, -1, -1), counted):
-            below, below_zeros, below_ones, below_weighted = nodes, zeros, ones, weighted
-            ids, one = cls._node(grams, depth, bit)  # in order, as the grams are
-            nodes, first = np.unique(ids, return_index=True)
-            ones = np.add.reduceat(counts * one, first) if len(first) else counts
-            zeros = (np.add.reduceat(counts, first) if len(first) else counts) - ones
-            own = weighted = _log_kt(zeros, ones)
-            share, parent = np.ones(len(nodes)), None
-            if below is not None:
-                parent = np.searchsorted(nodes, _last(below, depth)).astype(np.int32)
-                total = lambda values: np.bincount(parent, values, len(nodes))
-                shortened = _log_kt(zeros - total(below_zeros), ones - total(below_ones))
-                weighted = math.log(0.5) + np.logaddexp(own, total(below_weighted) + shortened)
-                share = np.exp(own - weighted + math.log(0.5))
-            built.append((np.diff(first, append=len(grams)), (ones + 0.5) / (zeros + ones + 1), share, parent))
-        # what shorter contexts say, and how much they leave to longer ones
-        said_zero, said_one, left = np.zeros(1), np.zeros(1), np.ones(1)
-        longer = None
-        while built:
-            grams_each, one, share, parent = built.pop()
-            at = np.zeros(len(one), np.int32) if longer is None else longer
-            said_zero, said_one, left, longer = said_zero[at], said_one[at], left[at], parent
-            yield np.repeat(np.log(said_one + left * one) - np.log(said_zero + left * (1 - one)), grams_each)
-            said_zero, said_one, left = said_zero + left * share * (1 - one), said_one + left * share * one, left * (1 - share)
+            nodes, _, zeros, ones, longer = _decisions(grams, counts, bit)[2]
+            yield pa.RecordBatch.from_arrays([pa.array(nodes.astype(np.int64)), pa.array(zeros), pa.array(ones), pa.array(longer)],
+                                             ["node", "zeros", "ones", "longer"])
+
+
+def _score_grams(top: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, said = top.value
+        for grams, counts in _whole_contexts(batches):
+            total = np.zeros(len(grams))
+            for bit in range(8):
+                one, branches, (nodes, place, *_) = _decisions(grams, counts, bit)
+                chance = _descend(branches, said.at(np.searchsorted(known, nodes)[place])).chance
+                total += np.log10(np.where(one, chance, 1 - chance))
+            for begin in range(0, len(grams), _BATCH_ROWS):
+                part = slice(begin, begin + _BATCH_ROWS)
+                yield pa.RecordBatch.from_arrays([pa.array(grams[part].astype(np.int64)), pa.array(counts[part]), pa.array(total[part])],
+                                                 ["value", "n", "score"])
+    return run
 
-    @staticmethod
-    def _node(grams: np.ndarray, depth: int, bit: int) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the nodes that decide ``bit`` of each gram's last byte, and whether the bit is one.
 
-        A node's number is its context of ``depth`` bytes, then a one and the bits decided before.
-        """
-        byte = grams & np.uint64(0xFF)
-        context = _last(grams, depth) ^ byte
-        return (context | np.uint64(1 << bit) | byte >> np.uint64(8 - bit),
-                (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(bool))
+def gram_scores(counts: DataFrame) -> DataFrame:
+    """Adds to distinct grams (value, n) the log10 probability (score) of the last byte after its context; n is 0 for unlearnt ones."""
+    context = F.shiftright("value", 8).bitwiseAND(F.lit((1 << 8 * _TOGETHER) - 1))
+    placed = counts.select(context.alias("context"), "value", "n").repartition("context").sortWithinPartitions("context")
+    sums = placed.mapInArrow(_sum_up, "node long, zeros long, ones long, longer double").groupBy("node").agg(
+        F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("longer").alias("longer")).orderBy("node").toArrow()
+    nodes, zeros, ones, longer = (sums[c].to_numpy() for c in ("node", "zeros", "ones", "longer"))
+    nodes = nodes.astype(np.uint64)
+    branches, _ = _climb(nodes, np.arange(len(nodes)), zeros, ones, longer, range(_TOGETHER - 1, -1, -1))
+    roots = len(branches[-1].chance)
+    said = _descend(branches, Said(np.zeros(roots), np.ones(roots), np.full(roots, 0.5)))
+    top = counts.sparkSession.sparkContext.broadcast((nodes, said))
+    return placed.mapInArrow(_score_grams(top), "value long, n long, score double")
+
+
+class Common:
+    """Values of common keys. Most lookups end in the slot of the key's hash, all others in a sorted list."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        """``keys`` come in order of how common they are, the commonest last."""
+        self.keys, self.values = np.concatenate([[_BEYOND], keys]).astype(np.uint64), np.concatenate([[0.0], values])
 
     @functools.cached_property
-    def met(self) -> tuple[np.ndarray, np.ndarray]:
-        """Grams scored before and their scores, each pair in the slot of its gram's hash."""
-        return np.zeros(1 << 22, np.uint64), np.full(1 << 22, np.nan, np.float32)
-
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        """Log10 probability of each gram's last byte after the bytes before it.
-
-        Each bit is decided where the longest context knows the bits before it. Of
-        all known grams, a neighbour in sorted order shares the most bits with the wanted one.
-        """
-        total, decided = np.zeros(len(grams)), np.zeros(len(grams), np.int64)
-        open_ = np.arange(len(grams))
-        for depth in range(DEPTH, -1, -1):
-            known, odds = self.levels[depth]
-            if not len(known):
-                continue
-            wanted = _last(grams[open_], depth)
-            after = np.searchsorted(known, wanted)
-            before, after = np.maximum(after - 1, 0), np.minimum(after, len(known) - 1)
-            near = np.where(known[before] ^ wanted < known[after] ^ wanted, before, after)
-            reach = _DECISIONS[np.minimum(known[near] ^ wanted, np.uint64(256)).astype(np.int64)]
-            for bit in range(8):
-                now = np.flatnonzero((decided[open_] <= bit) & (bit < reach))
-                one = (wanted[now] >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
-                ahead = odds[bit, near[now]].astype(np.float64)
-                total[open_[now]] -= np.logaddexp(0, np.where(one, -ahead, ahead))
-            decided[open_] = np.maximum(decided[open_], reach)
-            open_ = open_[decided[open_] < 8]
-        return total / math.log(10) - (8 - decided) * math.log10(2)
-
-    def score(self, grams: np.ndarray) -> np.ndarray:
-        """As ``log10``, but grams met before are looked up."""
-        slots, kept = self.met
-        slot = lambda values: values * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(42)
-        at = slot(grams)
-        scores = kept[at].astype(np.float64)
-        new = np.flatnonzero((slots[at] != grams) | np.isnan(scores))
-        values, place = np.unique(grams[new], return_inverse=True)
-        found = self.log10(values)
-        scores[new] = found[place]
-        at = slot(values)
-        slots[at] = values
-        mine = slots[at] == values  # where two share a slot, one of them stays
-        kept[at[mine]] = found[mine]
-        return scores
+    def ordered(self) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(self.keys)
+        return self.keys[order], self.values[order]
+
+    @functools.cached_property
+    def slots(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, values = np.full(1 << 22, _BEYOND), np.zeros(1 << 22)
+        at = self._slot(self.keys)
+        keys[at], values[at] = self.keys, self.values  # of keys that share a slot, the last one stays
+        return keys, values
+
+    @staticmethod
+    def _slot(keys: np.ndarray) -> np.ndarray:
+        return keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(42)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's value, 0 if it isn't common, and whether it is."""
+        slots, kept = self.slots
+        at = self._slot(keys)
+        found, values = slots[at] == keys, kept[at]
+        open_ = np.flatnonzero(~found)
+        ordered, kept = self.ordered
+        at = np.searchsorted(ordered, keys[open_])
+        found[open_] = ordered[at] == keys[open_]
+        values[open_] = np.where(found[open_], kept[at], 0.0)
+        return values, found
 
 
 def _score(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, known, log_known = shared.value
         random = np.random.default_rng()
         for part in slices(batches, "text", _SLICE_BYTES):
             data, bounds = text_bytes(part.column("text"))
             data = LOWER[data]
-            grams, rows = byte_grams(data, bounds)
-            sums = np.concatenate([[0], np.cumsum(tree.score(grams))])
             words = find_words(data, bounds)
-            at = np.searchsorted(known, words.hashes)
-            common = known[np.minimum(at, len(known) - 1)] == words.hashes
-            base = np.concatenate([[0.0], np.cumsum(np.where(common, log_known[np.minimum(at, len(known) - 1)], 0.0))])
-            found = np.concatenate([[0], np.cumsum(common)])
-            rare = np.concatenate([[0], np.cumsum(~common)]).astype(np.int32)
-            per_row = lambda totals: totals[words.rows[1:]] - totals[words.rows[:-1]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(random.integers(-2 ** 63, 2 ** 63 - 1, part.num_rows)), part.column("doc_id"), part.column("held_out"),
-                 pa.array(np.diff(words.rows) + 1), pa.array(per_row(found)), pa.array(per_row(base)),
-                 pa.array(sums[rows[1:]] - sums[rows[:-1]]),
-                 pa.ListArray.from_arrays(pa.array(rare[words.rows]), pa.array(signed(words.hashes[~common])))],
-                ["row", "doc_id", "held_out", "n_tokens", "n_common", "common_score", "score", "rare"])
+            columns = [pa.array(random.integers(-2 ** 63, 2 ** 63 - 1, part.num_rows)), part.column("doc_id"), part.column("held_out"),
+                       pa.array(np.diff(words.rows) + 1), pa.array(np.diff(bounds) + 1)]
+            for common, (keys, rows) in zip(shared.value, (byte_grams(data, bounds), (words.hashes, words.rows))):
+                values, found = common.find(keys)
+                sums, rare = np.concatenate([[0.0], np.cumsum(values)]), np.concatenate([[0], np.cumsum(~found)]).astype(np.int32)
+                columns += [pa.array(sums[rows[1:]] - sums[rows[:-1]]), pa.ListArray.from_arrays(pa.array(rare[rows]), pa.array(signed(keys[~found])))]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "held_out", "n_tokens", "n_bytes", "score", "rare_grams", "base_score", "rare_words"])
     return run
 
 
-def fit_tree(counts: DataFrame, max_grams: int) -> ContextTree:
-    """The tree of all byte grams in ``counts`` (value, n)."""
-    def gathered(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        rows = rows.toArrow()
-        return rows["value"].to_numpy().astype(np.uint64), rows["n"].to_numpy()
-
-    grams, rest = {}, counts
-    for depth, shorter in zip(_TIERS, (*_TIERS[1:], 0)):
-        contexts = stored(rest.groupBy(F.shiftright("value", 8).alias("context")).agg(
-            F.sum("n").alias("n"), F.count("*").alias("size"), F.collect_list(F.struct("value", "n")).alias("grams")), "contexts")
-        least = least_count(contexts, max_grams)
-        grams[depth] = gathered(contexts.where(F.col("n") >= least).select(F.inline("grams")))
-        tail = F.col("value").bitwiseAND(F.lit((1 << 8 * (shorter + 1)) - 1))
-        rest = (contexts.where(F.col("n") < least).select(F.inline("grams"))
-                .groupBy(tail.alias("value")).agg(F.sum("n").alias("n")))
-    return ContextTree(grams | {0: gathered(rest)})
-
-
-def score(docs: DataFrame, max_grams: int = 1_000_000, max_common_words: int = 1_000_000) -> DataFrame:
+def score(docs: DataFrame, max_common_grams: int = 2_000_000, max_common_words: int = 1_000_000) -> DataFrame:
     """Scores every row of ``docs`` (doc_id, text, held_out), learning from those that aren't held out.
 
-    Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``, scores as log10 probabilities.
+    Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte``: scores as log10 probabilities, and
+    the model's code length, the end counted as a byte.
     """
     spark = docs.sparkSession
+    count = lambda rows: rows.select("text").mapInArrow(_count, "kind int, value long, n long")
     train = docs.where("not held_out")
-    counts = stored(train.select("text").mapInArrow(_count, "kind int, value long, n long")
+    counts = stored(count(train).unionByName(count(docs.where("held_out")).withColumn("n", F.lit(0).cast("long")))
                     .groupBy("kind", "value").agg(F.sum("n").alias("n")), "text-counts")
     ends = train.count()
-    words = counts.where(F.col("kind") == _WORD).select("value", "n")
+    words = counts.where((F.col("kind") == _WORD) & (F.col("n") > 0)).select("value", "n")
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
     tokens, vocabulary = totals["n"] + ends, totals["words"] + (ends > 0)
     below = tokens + 0.1 * (vocabulary + 1)
+    words = words.withColumn("score", F.log10((F.col("n") + 0.1) / F.lit(below)))
+    grams = stored(gram_scores(counts.where(F.col("kind") == _GRAM).select("value", "n")), "gram-scores")
 
-    tree = fit_tree(counts.where(F.col("kind") == _GRAM).select("value", "n"), max_grams)
-    least = least_count(words.withColumn("size", F.lit(1)), max_common_words)
-    common = words.where(F.col("n") >= least).toArrow()
-    hashes = np.append(common["value"].to_numpy().view(np.uint64), _BEYOND)
-    order = np.argsort(hashes)
-    log_known = np.log10((np.append(common["n"].to_numpy(), 0) + 0.1) / below)
-    shared = spark.sparkContext.broadcast((tree, hashes[order], log_known[order]))
+    tables, rare = [], []
+    for table, limit in ((grams, max_common_grams), (words, max_common_words)):
+        least = least_count(table.select("n", F.lit(1).alias("size")), limit)
+        common = table.where(F.col("n") >= least).toArrow().sort_by("n")
+        tables.append(Common(common["value"].to_numpy().view(np.uint64), common["score"].to_numpy()))
+        rare.append(table.where(F.col("n") < least))
+    shared = spark.sparkContext.broadcast(tables)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = stored(docs.select("doc_id", "text", "held_out").mapInArrow(
-        _score(shared), f"row long, doc_id {id_type}, held_out boolean, n_tokens long, n_common long, common_score double, "
-                        "score double, rare array<long>"), "text-scores")
-    rare = scored.select("row", F.explode("rare").alias("value")).join(words.where(F.col("n") < least), "value", "left")
-    rest = rare.groupBy("row").agg(F.count("n").alias("n_rare"), F.sum(
-        F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(below))).alias("rare_score"))
-    end = math.log10((ends + 0.1) / below)
-    return scored.join(rest, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + int(ends > 0)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0)) + end).alias("base_score"), "score")
+        _score(shared), f"row long, doc_id {id_type}, held_out boolean, n_tokens long, n_bytes long, score double, rare_grams array<long>, "
+                        "base_score double, rare_words array<long>"), "text-scores")
+
+    def looked_up(column: str, table: DataFrame, unknown: float) -> DataFrame:
+        found = scored.select("row", F.explode(column).alias("value")).join(table, "value", "left")
+        return found.groupBy("row").agg(F.sum(F.coalesce("score", F.lit(unknown))).alias(f"{column}_score"),
+                                        F.count_if(F.col("n").isNull()).alias(f"{column}_unknown"))
+
+    rest = scored.join(looked_up("rare_grams", rare[0], 0.0), "row", "left").join(
+        looked_up("rare_words", rare[1], math.log10(0.1 / below)), "row", "left")
+    total = F.col("score") + F.coalesce("rare_grams_score", F.lit(0.0))
+    unknown = F.coalesce("rare_words_unknown", F.lit(0)) + int(not ends)
+    return rest.select(
+        "doc_id", "held_out", "n_tokens", (F.col("n_tokens") - unknown).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("base_score") + F.coalesce("rare_words_score", F.lit(0.0)) + math.log10((ends + 0.1) / below)).alias("base_score"),
+        total.alias("score"), (-total * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"))

@@ -65,25 +65,46 @@ def plain_tree(counts):
     return score
 
 
-def test_tree_equals_the_definition_and_sums_to_one():
+def tree_scores(spark, counts, unlearnt=()):
+    rows = list({**dict.fromkeys(unlearnt, 0), **counts}.items())
+    return {r["value"]: r["score"] for r in context_tree.gram_scores(spark.createDataFrame(rows, "value long, n long")).collect()}
+
+
+def test_tree_equals_the_definition_and_sums_to_one(spark):
     texts = ["Abba ab", "abc", "", "bab é"]
     grams, rows = grams_of(texts)
     assert [grams[a:b].tolist() for a, b in zip(rows, rows[1:])] == [plain_grams(t) for t in texts]
-    values, counts = np.unique(grams, return_counts=True)
-    tree, plain = context_tree.ContextTree({DEPTH: (values, counts)}), plain_tree(dict(zip(values.tolist(), counts.tolist())))
-    probes = np.array(values.tolist() + plain_grams("bca ab ñ"), np.uint64)
-    assert tree.score(probes) == pytest.approx([plain(g) for g in probes.tolist()], abs=1e-5)
-    for context in (b"\xff" * DEPTH, b"\xffabba ", b"zzzzzz"):
-        every = np.arange(256, dtype=np.uint64) | np.uint64(int.from_bytes(context + b"\0", "big"))
-        assert (10.0 ** tree.score(every)).sum() == pytest.approx(1, abs=1e-4)
+    counts = dict(Counter(grams.tolist()))
+    plain = plain_tree(counts)
+    contexts = [[int.from_bytes(context + bytes([last]), "big") for last in range(256)]
+                for context in (b"\xff" * DEPTH, b"\xffabba ", b"zzzzzz")]
+    found = tree_scores(spark, counts, plain_grams("bca ab ñ") + sum(contexts, []))
+    for gram in [*counts, *plain_grams("bca ab ñ")]:
+        assert found[gram] == pytest.approx(plain(gram), abs=1e-7)
+    for every in contexts:
+        assert sum(10.0 ** found[gram] for gram in every) == pytest.approx(1, abs=1e-7)
+
+
+def test_parts_of_the_tree_hold_whole_contexts(monkeypatch):
+    monkeypatch.setattr(context_tree, "_TREE_GRAMS", 5)
+    context = np.repeat(np.arange(6), [1, 3, 17, 1, 2, 9])
+    table = pa.table({"context": context, "value": np.arange(len(context)), "n": np.ones(len(context), np.int64)})
+    parts = [values.tolist() for values, _ in context_tree._whole_contexts(iter(table.to_batches(2)))]
+    assert sum(parts, []) == list(range(len(context))) and len(parts) > 2
+    assert all(context[a[-1]] != context[b[0]] for a, b in zip(parts, parts[1:]))
 
 
 @pytest.mark.parametrize("common", [1_000_000, 20, 0])
 def test_scores_and_baseline_over_whole_texts(spark, common):
     rng = random.Random(2)
-    texts = [prose(rng, rng.randint(1, 80), 60) for _ in range(60)] + ODD_TEXTS[:-1]
+    texts = [prose(rng, rng.randint(1, 80), 60) for _ in range(60)] + ODD_TEXTS
     docs = documents(spark, texts).selectExpr("doc_id", "text", "doc_id % 4 = 0 as held_out")
-    rows = {r["doc_id"]: r for r in context_tree.score(docs, max_common_words=common).collect()}
+    rows = {r["doc_id"]: r for r in context_tree.score(docs, max_common_grams=common, max_common_words=common).collect()}
+    counts = Counter(g for i, t in enumerate(texts) if i % 4 for g in plain_grams(t))
+    tree = tree_scores(spark, counts, {g for t in texts for g in plain_grams(t)})
+    for i, t in enumerate(texts):
+        assert rows[i]["score"] == pytest.approx(sum(tree[g] for g in plain_grams(t)))
+        assert rows[i]["bits_per_byte"] == pytest.approx(-rows[i]["score"] / math.log10(2) / len(plain_grams(t)))
     tokens = [re.findall(r"[^\x20\x09-\x0D]+", lowered(t)) + ["\n"] for t in texts]
     counts = Counter(t for i, ts in enumerate(tokens) if i % 4 for t in ts)
     total, below = sum(counts.values()), sum(counts.values()) + .1 * (len(counts) + 1)
@@ -94,18 +115,6 @@ def test_scores_and_baseline_over_whole_texts(spark, common):
     assert all(r["score"] > -1.0 * len(lowered(texts[r["doc_id"]])) for r in held)  # far better than the 2.4 digits of a blind guess
 
 
-def test_rare_contexts_are_shortened_without_losing_counts(spark):
-    rng = random.Random(3)
-    texts = [prose(rng, 60, 40) for _ in range(40)]
-    values, counts = np.unique(grams_of(texts)[0], return_counts=True)
-    table = spark.createDataFrame(list(zip(values.astype(np.int64).tolist(), counts.tolist())), "value long, n long")
-    whole, small = context_tree.fit_tree(table, 10 ** 6), context_tree.fit_tree(table, 200)
-    assert len(small.levels[DEPTH][0]) < len(whole.levels[DEPTH][0]) / 2
-    unseen = np.unique(grams_of([prose(rng, 300, 40)])[0])
-    assert small.score(unseen).sum() > 1.1 * whole.score(unseen).sum()  # both are negative: little is lost
-    assert (10.0 ** small.score(np.arange(256, dtype=np.uint64) | values[:1] & ~np.uint64(255))).sum() == pytest.approx(1, abs=1e-4)
-
-
 def test_empty_and_untrained_tables(spark):
     docs = documents(spark, ["a b"]).selectExpr("doc_id", "text", "true as held_out")
     assert context_tree.score(docs.limit(0)).count() == 0
