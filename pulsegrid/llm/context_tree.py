@@ -256,23 +256,20 @@ def gram_scores(counts: DataFrame) -> DataFrame:
 
 
 class Common:
-    """Values of common keys. Most lookups end in the slot of the key's hash, all others in a sorted list."""
+    """Values of common keys, in the keys' order. Most lookups find their place in the slot of the key's hash, all others by search."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         """``keys`` come in order of how common they are, the commonest last."""
-        self.keys, self.values = np.concatenate([[_BEYOND], keys]).astype(np.uint64), np.concatenate([[0.0], values])
+        order = np.argsort(keys)
+        self.keys, self.values = np.append(keys[order], _BEYOND), np.append(values[order], 0.0)
+        self.ranked = np.empty(len(keys), np.int32)  # the place of each key, the commonest last
+        self.ranked[order] = np.arange(len(keys), dtype=np.int32)
 
     @functools.cached_property
-    def ordered(self) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(self.keys)
-        return self.keys[order], self.values[order]
-
-    @functools.cached_property
-    def slots(self) -> tuple[np.ndarray, np.ndarray]:
-        keys, values = np.full(1 << 22, _BEYOND), np.zeros(1 << 22)
-        at = self._slot(self.keys)
-        keys[at], values[at] = self.keys, self.values  # of keys that share a slot, the last one stays
-        return keys, values
+    def slots(self) -> np.ndarray:
+        places = np.zeros(1 << 22, np.int32)
+        places[self._slot(self.keys[self.ranked])] = self.ranked  # of keys that share a slot, the last one stays
+        return places
 
     @staticmethod
     def _slot(keys: np.ndarray) -> np.ndarray:
@@ -280,15 +277,11 @@ class Common:
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each key's value, 0 if it isn't common, and whether it is."""
-        slots, kept = self.slots
-        at = self._slot(keys)
-        found, values = slots[at] == keys, kept[at]
-        open_ = np.flatnonzero(~found)
-        ordered, kept = self.ordered
-        at = np.searchsorted(ordered, keys[open_])
-        found[open_] = ordered[at] == keys[open_]
-        values[open_] = np.where(found[open_], kept[at], 0.0)
-        return values, found
+        place = self.slots[self._slot(keys)]
+        open_ = np.flatnonzero(self.keys[place] != keys)
+        place[open_] = np.searchsorted(self.keys, keys[open_])
+        found = self.keys[place] == keys
+        return np.where(found, self.values[place], 0.0), found
 
 
 def _score(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
