@@ -246,3 +246,16 @@ def test_message_memory_grows_with_gaps_only(spark, tmp_path):
         remembered.append(len(tables.manifest()["notes"]["seen"]))
     assert remembered == [2, 2, 4, 2]
     assert sorted(tuple(r) for r in tables.read("messages", "partition int, offset long").collect()) == [(p, o) for p in (0, 1) for o in range(150_020)]
+
+
+def test_scattered_offsets_are_not_listed_in_the_manifest(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(once, "_PIECES", 2)
+    root, tables = str(tmp_path / "job"), FolderTables(spark, str(tmp_path / "job"))
+    # Every fifth offset per micro-batch, each delivered again with the next one.
+    for i in range(6):
+        batch = spark.range(30_000).where(F.col("id") % 5 <= i).where(F.col("id") % 5 >= i - 1)
+        batch = batch.select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.concat(F.lit("v"), "id").alias("value"))
+        once.process_once(batch.unionByName(batch), i, root, {"messages": lambda new: new})
+        assert len(tables.manifest()["notes"]["seen"]) <= once.LISTED_RANGES
+        assert len(tables.folders(once.SCATTERED)) <= 2
+    assert sorted(r.offset for r in tables.read("messages", "offset long").collect()) == list(range(30_000))
