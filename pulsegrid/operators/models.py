@@ -57,21 +57,26 @@ def device_day_features(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     """One row per device and event day with activity counts.
 
     ``active_hours`` is the number of distinct hours with a message, from a
-    bitwise OR of one bit per hour; ``distinct_pages`` is a HyperLogLog
-    estimate. Both merge partial results, so the grouping stays map-side
-    combined.
+    bitwise OR of one bit per hour. Messages are first grouped by page too,
+    so ``distinct_pages`` is an exact count of small rows and no device-day
+    carries a sketch of its pages. Both steps stay map-side combined.
     """
     ev = _valid_events(messages, zone)
-    return ev.groupBy("mid", "dt").agg(
+    per_page = ev.groupBy("mid", "dt", "page_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("is_entry"), 1)).alias("entries"),
         F.count(F.when(F.col("has_page"), 1)).alias("page_views"),
         F.count(F.when(F.col("has_err"), 1)).alias("errors"),
         F.count(F.when(F.col("is_start"), 1)).alias("starts"),
         F.bit_or(_hour_bit(F.col("hr"))).alias("_hours"),
-        F.approx_count_distinct("page_id", 0.02).alias("distinct_pages"),
         F.max(F.col("has_uid").cast("int")).alias("logged_in"),
-        ((F.max("ts") - F.min("ts")) / F.lit(60_000.0)).alias("span_minutes"),
+        F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+    return per_page.groupBy("mid", "dt").agg(
+        *[F.sum(c).alias(c) for c in ("messages", "entries", "page_views", "errors", "starts")],
+        F.bit_or("_hours").alias("_hours"),
+        F.count("page_id").alias("distinct_pages"),
+        F.max("logged_in").alias("logged_in"),
+        ((F.max("_last") - F.min("_first")) / F.lit(60_000.0)).alias("span_minutes"),
     ).withColumn("active_hours", F.bit_count("_hours").cast("long")).drop("_hours")
 
 

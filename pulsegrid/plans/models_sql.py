@@ -18,7 +18,7 @@ _VALID = PAGE_EVENTS_CTE + """
 )
 """
 
-# Exact device-day features (the distinct page count is estimated in Spark).
+# Device-day features.
 DEVICE_DAY_FEATURES_SQL = _VALID + """
 SELECT mid, dt,
        count(*) AS messages,
@@ -28,7 +28,8 @@ SELECT mid, dt,
        count(*) FILTER (WHERE is_start) AS starts,
        count(DISTINCT hr) AS active_hours,
        max(CAST(uid IS NOT NULL AS INTEGER)) AS logged_in,
-       (max(ts) - min(ts)) / 60000.0 AS span_minutes
+       (max(ts) - min(ts)) / 60000.0 AS span_minutes,
+       count(DISTINCT page_id) AS distinct_pages
 FROM valid GROUP BY mid, dt
 """
 

@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import duck
 from pulsegrid.operators import models as model_ops
@@ -37,12 +38,20 @@ def test_device_day_features_are_exact(spark, folder):
     got = {(r.mid, r.dt): r for r in model_ops.device_day_features(activity.page_log(spark, folder)).collect()}
     want = duck(folder).execute(models_sql.DEVICE_DAY_FEATURES_SQL).fetchall()
     assert len(got) == len(want)
-    for mid, dt, messages, entries, views, errors, starts, hours, logged_in, span in want:
+    for mid, dt, messages, entries, views, errors, starts, hours, logged_in, span, pages in want:
         r = got[(mid, dt)]
         assert (r.messages, r.entries, r.page_views, r.errors, r.starts, r.active_hours, r.logged_in) == \
                (messages, entries, views, errors, starts, hours, logged_in)
         assert _close(r.span_minutes, span)
-        assert 0 <= r.distinct_pages <= views
+        assert 0 <= r.distinct_pages == pages <= views
+
+
+def test_distinct_pages_are_counted_not_estimated(spark):
+    # One made-up device opens 3,000 pages in a day, each twice.
+    value = F.format_string('{"common":{"mid":"m"},"page":{"page_id":"p%d"},"ts":1772323200000}', F.col("id") % 3000)
+    log = spark.range(6000).select(F.lit(None).cast("string").alias("key"), value.alias("value"), F.lit("log").alias("topic"), F.lit(0).alias("partition"),
+                                   F.col("id").alias("offset"), F.timestamp_millis(F.lit(1772323200000)).alias("timestamp"))
+    assert [(r.messages, r.page_views, r.distinct_pages) for r in model_ops.device_day_features(log).collect()] == [(6000, 6000, 3000)]
 
 
 def test_return_labels_match_brute_force(spark, folder):
