@@ -1,6 +1,10 @@
 """Merging small archive files: the same rows, fewer files, whatever happens meanwhile."""
 
 import datetime
+import json
+import os
+import subprocess
+import sys
 
 import pytest
 
@@ -74,3 +78,30 @@ def test_a_merge_that_breaks_off_changes_nothing(tables, monkeypatch):
     assert rows(tables) == before and tables.files(archives.ARCHIVE) == files
     merge(tables)
     assert rows(tables) == before
+
+
+MERGE = """
+import sys
+from pulsegrid.operators import archives
+from pulsegrid.operators.folders import FolderTables
+from pulsegrid.session import build_session
+
+events, root = sys.argv[1:]
+spark = build_session(master="local[2]", conf={"spark.eventLog.enabled": "true", "spark.eventLog.dir": f"file://{events}", "spark.eventLog.compress": "false",
+                                               "spark.eventLog.rolling.enabled": "false"})
+for i in range(2):
+    archives.archive_batch(spark.range(9).selectExpr("'k' AS key", "'v' AS value", "'log' AS topic", "0 AS partition", "id AS offset",
+                                                     "timestamp_seconds(1772323200 + id * 40000) AS timestamp"), i, root)
+assert archives.merge_small_files(FolderTables(spark, root), archives.ARCHIVE, archives.ARCHIVE_SCHEMA, archives.DAY)
+spark.stop()
+"""
+
+
+def test_a_merge_holds_no_files_in_memory_to_sort_them(tmp_path):
+    (tmp_path / "events").mkdir()
+    subprocess.run([sys.executable, "-c", MERGE, str(tmp_path / "events"), str(tmp_path / "job")], check=True, timeout=120,
+                   env=os.environ | {"PYTHONPATH": os.path.dirname(os.path.dirname(os.path.abspath(__file__)))})
+    log = [json.loads(line) for file in (tmp_path / "events").iterdir() for line in file.read_text().splitlines()]
+    plans = [e["physicalPlanDescription"] for e in log if e["Event"].endswith("SparkListenerSQLExecutionStart")]
+    writes = [p for p in plans if "WriteFiles" in p]
+    assert len(writes) == 3 and "Sort" in writes[0] and "Sort" not in writes[-1]
